@@ -38,3 +38,6 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Col
     sign = F.signum(n) * F.signum(d)
     value = (magnitude.cast(_WIDE) * sign.cast(_WIDE)) / _wide(10**scale)
     return F.when(d != 0, value.cast("double"))
+
+
+__all__ = ["rounded_ratio"]

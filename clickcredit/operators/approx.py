@@ -19,9 +19,9 @@ from clickcredit.functions.channels import ORGANIC
 from clickcredit.operators.reports import LEAD_LAG_SHARE, lagged_leads
 from clickcredit.operators.traffic import TRAFFIC_KEYS, traffic_groups
 
-# Relative standard deviation of the distinct-count sketches: about 98% of
-# estimates fall within 2% of the exact count.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: about 95% of
+# estimates fall within 4% of the exact count.
+DISTINCT_RSD = 0.02
 
 # Quantile summary accuracy: rank error at most 1/ACCURACY of the rows.
 PERCENTILE_ACCURACY = 10_000

@@ -36,7 +36,16 @@ def daily_outcomes(
     organic: str = ORGANIC,
 ) -> DataFrame:
     """Visitors, leads, purchases and revenue per click day and UTM triple, before spend."""
-    clicks = last_paid_sessions_any_medium(sessions, organic)
+    return outcomes_of_clicks(last_paid_sessions_any_medium(sessions, organic), leads, purchase_status)
+
+
+def outcomes_of_clicks(clicks: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS) -> DataFrame:
+    """Roll winning visits and their credited leads up by click day and UTM triple.
+
+    ``clicks`` holds the winning visits (visitor_id, visit_date, source,
+    medium, campaign), as from
+    :func:`clickcredit.operators.clicks.last_paid_sessions_any_medium`.
+    """
     credited = credit_leads(clicks, leads)
     return credited.groupBy(
         F.to_date("visit_date").alias("visit_date"),

@@ -74,19 +74,30 @@ def last_paid_sessions_any_medium(sessions: DataFrame, organic: str = ORGANIC) -
 
     The paid winners come from :func:`last_paid_sessions`; organic and
     NULL-medium visits at the same instant are added by an equi-join on
-    (visitor_id, visit_date). Columns as in :func:`last_paid_sessions`.
+    (visitor_id, visit_date) with the per-visitor maximum, a hash aggregate
+    that needs no second sort. Columns as in :func:`last_paid_sessions`.
     """
     paid = last_paid_sessions(sessions, organic)
-    instants = paid.select(
-        F.col("visitor_id").alias("_visitor"), F.col("visit_date").alias("_instant")
-    ).distinct()
-    unpaid = _known_visits(sessions).where(~is_paid("medium", organic)).select(*_VISIT_COLUMNS)
-    unpaid_ties = unpaid.join(
-        instants,
-        (unpaid["visitor_id"] == instants["_visitor"]) & (unpaid["visit_date"] == instants["_instant"]),
+    instants = last_paid_time(_known_visits(sessions), organic)
+    unpaid = _known_visits(sessions).where(~is_paid("medium", organic))
+    return paid.unionByName(visits_at(unpaid, instants))
+
+
+def visits_at(sessions: DataFrame, instants: DataFrame) -> DataFrame:
+    """Visits whose (visitor_id, visit_date) equals a (visitor_id, last_paid_click_date) of ``instants``.
+
+    The equi-join is keyed on both columns, so its shuffle spreads a visitor
+    with many visits over all partitions.
+    """
+    keyed = instants.where(F.col("visitor_id").isNotNull() & F.col("last_paid_click_date").isNotNull()).select(
+        F.col("visitor_id").alias("_visitor"), F.col("last_paid_click_date").alias("_instant")
+    )
+    visits = sessions.select(*_VISIT_COLUMNS)
+    return visits.join(
+        keyed,
+        (visits["visitor_id"] == keyed["_visitor"]) & (visits["visit_date"] == keyed["_instant"]),
         "inner",
     ).select(*_VISIT_COLUMNS)
-    return paid.unionByName(unpaid_ties)
 
 
 def credit_leads(clicks: DataFrame, leads: DataFrame) -> DataFrame:
