@@ -52,3 +52,19 @@ def ingest_leads(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     paths = {platform: [table_path(folder, name)] for name, platform in PLATFORMS.items()}
     return load_ad_spend(spark, paths, tables_root(spark, folder)).table
+
+
+INGEST_SESSIONS_SQL = "SELECT visitor_id, visit_date, landing_page, source, medium, campaign, content FROM sessions"
+
+INGEST_LEADS_SQL = (
+    "SELECT lead_id, visitor_id, created_at, amount, closing_reason, status_id, learning_format FROM leads"
+)
+
+_SPEND_COLUMNS = (
+    "ad_id, campaign_id, campaign_name, utm_source, utm_medium, utm_campaign, utm_content, campaign_date, daily_spent"
+)
+
+INGEST_AD_SPEND_SQL = (
+    f"SELECT 'vk' AS platform, {_SPEND_COLUMNS} FROM vk_ads "
+    f"UNION ALL SELECT 'ya' AS platform, {_SPEND_COLUMNS} FROM ya_ads"
+)
