@@ -67,11 +67,17 @@ def keys_filter(col: Column, keys: Sequence[str]) -> Column:
 
 
 def store_parts(
-    store: StoredTable, df: DataFrame, key: Column, replaced: Sequence[str] | None, base: Manifest | None
-) -> None:
+    store: StoredTable,
+    df: DataFrame,
+    key: Column,
+    replaced: Sequence[str] | None,
+    base: Manifest | None,
+    note: dict | None = None,
+) -> int:
     """Publish ``df`` split by ``key``: its parts replace ``replaced`` keys of ``base``.
 
-    With ``replaced=None`` the new version holds only ``df``.
+    With ``replaced=None`` the new version holds only ``df``. Returns the
+    published version number.
     """
     # One write task per part: daily aggregates and click buckets are small
     # next to the inputs, and one file per part keeps reads of a day cheap.
@@ -84,7 +90,7 @@ def store_parts(
     for name in list_names(store.spark, folder):
         if name.startswith(prefix):
             parts[name[len(prefix) :]] = f"{folder}/{name}"
-    store.commit(Manifest(parts=parts, schema=df.schema.json()))
+    return store.commit(Manifest(parts=parts, schema=df.schema.json(), note=note or {}))
 
 
 # Daily traffic -----------------------------------------------------------------
@@ -142,11 +148,18 @@ def build_daily_campaigns(
 ) -> DataFrame:
     """Store the daily campaign table and the per-visitor click times under ``root``."""
     spark = sessions.sparkSession
-    store_parts(
+    clicks_version = store_parts(
         StoredTable(spark, f"{root}/clicks"), _click_times(sessions), bucket_key(F.col("visitor_id")), None, None
     )
     daily = StoredTable(spark, f"{root}/daily")
-    store_parts(daily, ops.daily_campaigns(sessions, leads, *ad_tables), day_key(F.col("visit_date")), None, None)
+    store_parts(
+        daily,
+        ops.daily_campaigns(sessions, leads, *ad_tables),
+        day_key(F.col("visit_date")),
+        None,
+        None,
+        note={"clicks_version": clicks_version},
+    )
     return daily.read()
 
 
@@ -163,6 +176,11 @@ def upsert_daily_campaigns(
 
     ``sessions``, ``leads`` and ``ad_tables`` hold all rows now present; the
     ``new_*`` frames hold the rows that arrived since the last build or update.
+
+    The daily table records the version of the click-time table it was built
+    from, and an update always starts from that version. An update that
+    stopped between its two commits is therefore simply redone: the click
+    times it published but the daily table never used are ignored.
     """
     spark: SparkSession = sessions.sparkSession
     clicks_store = StoredTable(spark, f"{root}/clicks")
@@ -177,7 +195,9 @@ def upsert_daily_campaigns(
         .where(F.col("visitor_id").isNotNull())
         .distinct()
     )
-    stored_clicks = clicks_store.read()
+    clicks_version = base.note.get("clicks_version")
+    clicks_base = clicks_store.manifest(clicks_version)
+    stored_clicks = clicks_store.read_manifest(clicks_base)
     old_times = stored_clicks.join(visitors, "visitor_id", "left_semi")
     new_times = (
         old_times.unionByName(_click_times(new_sessions))
@@ -194,16 +214,14 @@ def upsert_daily_campaigns(
         return daily_store.read()
 
     if buckets:
-        in_buckets = bucket_key(F.col("visitor_id")).isin(buckets)
-        kept = stored_clicks.where(in_buckets).join(visitors, "visitor_id", "left_anti")
-        store_parts(
-            clicks_store,
-            kept.unionByName(new_times),
-            bucket_key(F.col("visitor_id")),
-            buckets,
-            clicks_store.manifest(),
+        kept = stored_clicks.where(bucket_key(F.col("visitor_id")).isin(buckets)).join(
+            visitors, "visitor_id", "left_anti"
         )
-    if days:
-        recomputed = _daily_for_days(sessions, leads, ad_tables, clicks_store.read(), days)
-        store_parts(daily_store, recomputed, day_key(F.col("visit_date")), days, base)
+        clicks_version = store_parts(
+            clicks_store, kept.unionByName(new_times), bucket_key(F.col("visitor_id")), buckets, clicks_base
+        )
+    recomputed = _daily_for_days(sessions, leads, ad_tables, clicks_store.read(clicks_version), days)
+    store_parts(
+        daily_store, recomputed, day_key(F.col("visit_date")), days, base, note={"clicks_version": clicks_version}
+    )
     return daily_store.read()

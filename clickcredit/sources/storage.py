@@ -164,22 +164,28 @@ class StoredTable:
         versions = self._versions()
         return versions[-1] if versions else None
 
-    def manifest(self) -> Manifest | None:
-        """The live manifest: the one with the highest version number."""
-        v = self.version()
+    def manifest(self, version: int | None = None) -> Manifest | None:
+        """The manifest of ``version``, by default the live one (highest number)."""
+        v = self.version() if version is None else version
         if v is None:
             return None
-        return Manifest.from_json(read_text(self.spark, f"{self.manifest_folder}/{v:010d}.json"))
+        text = read_text(self.spark, f"{self.manifest_folder}/{v:010d}.json")
+        return None if text is None else Manifest.from_json(text)
 
     def exists(self) -> bool:
         return self.manifest() is not None
 
-    def read(self) -> DataFrame:
-        m = self.manifest()
+    def read(self, version: int | None = None, keys: list[str] | None = None) -> DataFrame:
+        """Rows of ``version`` (default: live), optionally only of the parts ``keys``."""
+        m = self.manifest(version)
         if m is None:
             raise FileNotFoundError(f"no stored table at {self.root}")
+        return self.read_manifest(m, keys)
+
+    def read_manifest(self, m: Manifest, keys: list[str] | None = None) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(m.schema)) if m.schema else None
-        folders = sorted(set(m.parts.values()))
+        chosen = m.parts if keys is None else {k: v for k, v in m.parts.items() if k in set(keys)}
+        folders = sorted(set(chosen.values()))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
