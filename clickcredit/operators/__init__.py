@@ -21,6 +21,7 @@ from clickcredit.operators.clicks import (
 )
 from clickcredit.operators.metrics import (
     campaign_metrics,
+    daily_payback,
     daily_spend_by_source,
     funnel,
     payback,
@@ -66,6 +67,7 @@ __all__ = [
     "daily_campaigns",
     "daily_leads",
     "daily_outcomes",
+    "daily_payback",
     "daily_spend_by_source",
     "daily_traffic",
     "funnel",

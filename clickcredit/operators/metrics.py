@@ -78,6 +78,11 @@ def payback(daily: DataFrame) -> DataFrame:
     return unit_economics(daily, [])
 
 
+def daily_payback(daily: DataFrame) -> DataFrame:
+    """Unit economics per click day, for the payback-over-time chart."""
+    return unit_economics(daily, ["visit_date"])
+
+
 def _stage_rows(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unpivot stage totals into (counting, group_names) rows.
 
@@ -208,6 +213,7 @@ def _campaigns_sql() -> str:
 CAMPAIGN_METRICS_SQL = _economics_sql(UTM, _campaigns_sql())
 SOURCE_METRICS_SQL = _economics_sql(["utm_source"], _campaigns_sql())
 PAYBACK_SQL = _economics_sql([], _campaigns_sql())
+DAILY_PAYBACK_SQL = _economics_sql(["visit_date"], _campaigns_sql())
 
 FUNNEL_SQL = f"""
 WITH daily AS ({_campaigns_sql()}),

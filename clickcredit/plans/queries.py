@@ -140,6 +140,10 @@ def payback(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payback(_daily(spark, folder))
 
 
+def daily_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.daily_payback(_daily(spark, folder))
+
+
 def funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.funnel(_daily(spark, folder))
 

@@ -125,7 +125,8 @@ def ingest_files(
             continue
         qualified = qualified_path(spark, spark.read.parquet(path).inputFiles()[0])
         fp = file_fingerprint(spark, qualified)
-        if prints.get(qualified) == fp and qualified in parts and exists(spark, parts[qualified]):
+        already = prints.get(qualified) == fp and qualified in parts and exists(spark, parts[qualified])
+        if already or qualified in accepted:
             skipped.append(path)
             continue
         accepted.append(qualified)

@@ -85,3 +85,6 @@ def ads_df(spark, rows):
 
 def inputs(spark):
     return sessions_df(spark), leads_df(spark), [ads_df(spark, VK_ADS), ads_df(spark, YA_ADS)]
+
+# Spend that arrives late, on a day that already has clicks.
+ADS_ROWS_LATE = [(day("01-02"), "vk", "cpc", "x", 7), (day("01-06"), "vk", "cpc", "z", 3)]

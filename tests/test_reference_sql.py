@@ -34,6 +34,7 @@ REFERENCE_SQL = {
     "campaign_metrics": metrics.CAMPAIGN_METRICS_SQL,
     "source_metrics": metrics.SOURCE_METRICS_SQL,
     "payback": metrics.PAYBACK_SQL,
+    "daily_payback": metrics.DAILY_PAYBACK_SQL,
     "funnel": metrics.FUNNEL_SQL,
     "source_funnel": metrics.SOURCE_FUNNEL_SQL,
     "spend_by_campaign": metrics.SPEND_BY_CAMPAIGN_SQL,
