@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS
-from clickcredit.operators.clicks import credit_leads, last_paid_sessions_any_medium
+from clickcredit.operators.clicks import credit_leads, last_paid_sessions_any_medium, last_paid_time
 from clickcredit.operators.spend import combined_spend
 from clickcredit.schemas import DAILY_CAMPAIGN_COLUMNS, UTM
 
@@ -36,17 +36,26 @@ def daily_outcomes(
     organic: str = ORGANIC,
 ) -> DataFrame:
     """Visitors, leads, purchases and revenue per click day and UTM triple, before spend."""
-    return outcomes_of_clicks(last_paid_sessions_any_medium(sessions, organic), leads, purchase_status)
+    known = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    instants = last_paid_time(known, organic)
+    clicks = last_paid_sessions_any_medium(sessions, organic)
+    return outcomes_of_clicks(clicks, leads, purchase_status, instants)
 
 
-def outcomes_of_clicks(clicks: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS) -> DataFrame:
+def outcomes_of_clicks(
+    clicks: DataFrame,
+    leads: DataFrame,
+    purchase_status: int = PURCHASE_STATUS,
+    instants: DataFrame | None = None,
+) -> DataFrame:
     """Roll winning visits and their credited leads up by click day and UTM triple.
 
     ``clicks`` holds the winning visits (visitor_id, visit_date, source,
     medium, campaign), as from
-    :func:`clickcredit.operators.clicks.last_paid_sessions_any_medium`.
+    :func:`clickcredit.operators.clicks.last_paid_sessions_any_medium`, and
+    ``instants`` the per-visitor click times they were chosen by.
     """
-    credited = credit_leads(clicks, leads)
+    credited = credit_leads(clicks, leads, instants)
     return credited.groupBy(
         F.to_date("visit_date").alias("visit_date"),
         F.col("source").alias("utm_source"),

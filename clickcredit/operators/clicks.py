@@ -18,10 +18,12 @@ Scale notes
 * ``last_paid_sessions_any_medium`` adds the unpaid visits at the winning
   instant with an equi-join on (visitor, time). Keying the shuffle on both
   columns spreads a hot visitor's visits over all partitions.
-* ``credit_leads`` streams leads through a sort-merge join against the clicks
-  (few rows per visitor), so memory per task never depends on how many leads
-  one visitor has; clicks without a qualifying lead come from a per-visitor
-  latest-lead aggregate instead of an outer join that would buffer leads.
+* ``credit_leads`` streams leads through one inner sort-merge join against
+  the clicks (few rows per visitor), so memory per task never depends on how
+  many leads one visitor has. Clicks without a qualifying lead meet a marker
+  row made from the per-visitor click time and latest lead time (two hash
+  aggregates), instead of an outer join that would buffer all of a visitor's
+  leads, and the clicks themselves are computed once.
 """
 
 from __future__ import annotations
@@ -100,7 +102,7 @@ def visits_at(sessions: DataFrame, instants: DataFrame) -> DataFrame:
     ).select(*_VISIT_COLUMNS)
 
 
-def credit_leads(clicks: DataFrame, leads: DataFrame) -> DataFrame:
+def credit_leads(clicks: DataFrame, leads: DataFrame, instants: DataFrame | None = None) -> DataFrame:
     """Pair each click with every lead of its visitor created at or after it.
 
     ``clicks`` needs ``visitor_id`` and ``visit_date`` (the click instant) and
@@ -108,30 +110,46 @@ def credit_leads(clicks: DataFrame, leads: DataFrame) -> DataFrame:
     row (repeats included), or one row with NULL lead columns when there is
     none. Lead columns added: lead_id, created_at, amount, closing_reason,
     status_id.
+
+    ``instants`` (visitor_id, last_paid_click_date) names each visitor's click
+    instant; every click of a visitor must be at that instant. Passing it lets
+    the clicks be read once: visitors whose latest lead is older than their
+    click (or who have no lead) get one marker row built from ``instants``,
+    and a single inner join, with the lead rows streamed and the few clicks
+    per visitor buffered, yields both kinds of output row.
     """
-    lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
-        F.col("visitor_id").alias("_lead_visitor"), *_LEAD_COLUMNS
+    if instants is None:
+        instants = clicks.select(
+            "visitor_id", F.col("visit_date").alias("last_paid_click_date")
+        ).distinct()
+    known_leads = leads.where(F.col("visitor_id").isNotNull())
+    lead_types = {f.name: f.dataType for f in leads.schema.fields}
+    lead_rows = known_leads.select(
+        F.col("visitor_id").alias("_lead_visitor"), F.lit(False).alias("_no_lead"), *_LEAD_COLUMNS
     )
-    matched = lead_rows.join(
-        clicks,
-        (lead_rows["_lead_visitor"] == clicks["visitor_id"])
-        & (lead_rows["created_at"] >= clicks["visit_date"]),
-        "inner",
-    ).drop("_lead_visitor")
-
-    latest_lead = (
-        leads.where(F.col("visitor_id").isNotNull())
-        .groupBy(F.col("visitor_id").alias("_lead_visitor"))
-        .agg(F.max("created_at").alias("_latest_lead"))
+    latest_lead = known_leads.groupBy(F.col("visitor_id").alias("_lead_visitor")).agg(
+        F.max("created_at").alias("_latest_lead")
     )
-    lead_types = {f.name: f.dataType for f in leads.schema.fields}
-    unmatched = (
-        clicks.join(latest_lead, clicks["visitor_id"] == latest_lead["_lead_visitor"], "left")
-        .where(F.col("_latest_lead").isNull() | (F.col("_latest_lead") < F.col("visit_date")))
-        .drop("_lead_visitor", "_latest_lead")
-        .select("*", *[F.lit(None).cast(lead_types[c]).alias(c) for c in _LEAD_COLUMNS])
+    markers = (
+        instants.where(F.col("visitor_id").isNotNull() & F.col("last_paid_click_date").isNotNull())
+        .join(latest_lead, F.col("visitor_id") == F.col("_lead_visitor"), "left")
+        .where(F.col("_latest_lead").isNull() | (F.col("_latest_lead") < F.col("last_paid_click_date")))
+        .select(
+            F.col("visitor_id").alias("_lead_visitor"),
+            F.lit(True).alias("_no_lead"),
+            *[F.lit(None).cast(lead_types[c]).alias(c) for c in _LEAD_COLUMNS],
+        )
+    )
+    candidates = lead_rows.unionByName(markers)
+    return (
+        candidates.join(
+            clicks,
+            (candidates["_lead_visitor"] == clicks["visitor_id"])
+            & (candidates["_no_lead"] | (candidates["created_at"] >= clicks["visit_date"])),
+            "inner",
+        )
+        .drop("_lead_visitor", "_no_lead")
     )
-    return matched.unionByName(unmatched)
 
 
 def attribute_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
@@ -148,7 +166,8 @@ def attribute_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANI
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
     )
-    return credit_leads(clicks, leads).select(*ATTRIBUTION_COLUMNS)
+    instants = last_paid_time(_known_visits(sessions), organic)
+    return credit_leads(clicks, leads, instants).select(*ATTRIBUTION_COLUMNS)
 
 
 def with_lead_lag(attributed: DataFrame) -> DataFrame:

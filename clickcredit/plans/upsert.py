@@ -138,7 +138,7 @@ def _daily_for_days(
     real_days = [d for d in days if d != NULL_PART]
     if real_days:
         leads = leads.where(F.col("created_at") >= F.lit(min(real_days)).cast("timestamp_ntz"))
-    outcomes = outcomes_of_clicks(winning, leads)
+    outcomes = outcomes_of_clicks(winning, leads, instants=on_days)
     spend = ops.combined_spend(*[a.where(keys_filter(F.col("campaign_date"), days)) for a in ad_tables])
     return attach_spend(outcomes, spend)
 

@@ -42,10 +42,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose file schema was checked against the declared one in this process.
+_checked: set[tuple[str, str]] = set()
+
+
+def check_columns(spark: SparkSession, path: str, schema: T.StructType, what: str) -> None:
+    """Fail unless the files at ``path`` hold every declared column in its declared type."""
+    present = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise SchemaMismatch(f"{what} lacks declared column(s): {', '.join(missing)}")
+    wrong = [f.name for f in schema.fields if present[f.name] != f.dataType]
+    if wrong:
+        raise SchemaMismatch(f"{what} holds column(s) in other types: {', '.join(wrong)}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` conformed to the declared schema of ``name``."""
+    """Read ``<folder>/<name>.parquet`` in the declared schema of ``name``.
+
+    The file schema is checked against the declared one the first time a path
+    is read in a process; after that the declared schema is handed to the
+    reader directly, so building a query does not read file footers again.
+    Files whose columns need casting go through
+    :mod:`clickcredit.sources.ingest` first.
+    """
     schema = schemas.TABLES[name]
-    return conform(spark.read.parquet(table_path(folder, name)), schema, name)
+    path = table_path(folder, name)
+    if (path, name) not in _checked:
+        check_columns(spark, path, schema, name)
+        _checked.add((path, name))
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
