@@ -48,8 +48,9 @@ def day_key(col: Column) -> Column:
     return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(NULL_PART))
 
 
-def bucket_key(visitor: Column) -> Column:
-    return F.pmod(F.xxhash64(visitor), F.lit(CLICK_BUCKETS)).cast("string")
+def bucket_key(visitor: Column, buckets: int = CLICK_BUCKETS) -> Column:
+    """String part key of a visitor: its hash bucket among ``buckets``."""
+    return F.pmod(F.xxhash64(visitor), F.lit(buckets)).cast("string")
 
 
 def distinct_keys(df: DataFrame, key: Column) -> list[str]:
@@ -144,12 +145,26 @@ def _daily_for_days(
 
 
 def build_daily_campaigns(
-    sessions: DataFrame, leads: DataFrame, ad_tables: Sequence[DataFrame], root: str
+    sessions: DataFrame,
+    leads: DataFrame,
+    ad_tables: Sequence[DataFrame],
+    root: str,
+    buckets: int = CLICK_BUCKETS,
 ) -> DataFrame:
-    """Store the daily campaign table and the per-visitor click times under ``root``."""
+    """Store the daily campaign table and the per-visitor click times under ``root``.
+
+    ``buckets`` splits the click times by visitor hash; later updates rewrite
+    only the buckets of visitors with new rows, so more buckets mean smaller
+    rewrites. The count is recorded with the table and reused by updates.
+    """
     spark = sessions.sparkSession
     clicks_version = store_parts(
-        StoredTable(spark, f"{root}/clicks"), _click_times(sessions), bucket_key(F.col("visitor_id")), None, None
+        StoredTable(spark, f"{root}/clicks"),
+        _click_times(sessions),
+        bucket_key(F.col("visitor_id"), buckets),
+        None,
+        None,
+        note={"buckets": buckets},
     )
     daily = StoredTable(spark, f"{root}/daily")
     store_parts(
@@ -197,8 +212,10 @@ def upsert_daily_campaigns(
     )
     clicks_version = base.note.get("clicks_version")
     clicks_base = clicks_store.manifest(clicks_version)
-    stored_clicks = clicks_store.read_manifest(clicks_base)
-    old_times = stored_clicks.join(visitors, "visitor_id", "left_semi")
+    n_buckets = int(clicks_base.note.get("buckets", CLICK_BUCKETS))
+    buckets = distinct_keys(visitors, bucket_key(F.col("visitor_id"), n_buckets))
+    touched_clicks = clicks_store.read_manifest(clicks_base, buckets)
+    old_times = touched_clicks.join(visitors, "visitor_id", "left_semi")
     new_times = (
         old_times.unionByName(_click_times(new_sessions))
         .groupBy("visitor_id")
@@ -209,16 +226,18 @@ def upsert_daily_campaigns(
     for s in spend_days:
         moved = moved.unionByName(s)
     days = distinct_keys(moved, day_key(F.col("last_paid_click_date")))
-    buckets = distinct_keys(visitors, bucket_key(F.col("visitor_id")))
     if not days and not buckets:
         return daily_store.read()
 
     if buckets:
-        kept = stored_clicks.where(bucket_key(F.col("visitor_id")).isin(buckets)).join(
-            visitors, "visitor_id", "left_anti"
-        )
+        kept = touched_clicks.join(visitors, "visitor_id", "left_anti")
         clicks_version = store_parts(
-            clicks_store, kept.unionByName(new_times), bucket_key(F.col("visitor_id")), buckets, clicks_base
+            clicks_store,
+            kept.unionByName(new_times),
+            bucket_key(F.col("visitor_id"), n_buckets),
+            buckets,
+            clicks_base,
+            note={"buckets": n_buckets},
         )
     recomputed = _daily_for_days(sessions, leads, ad_tables, clicks_store.read(clicks_version), days)
     store_parts(
