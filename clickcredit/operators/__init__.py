@@ -26,6 +26,7 @@ from clickcredit.operators.metrics import (
     funnel,
     payback,
     source_funnel,
+    source_daily_payback,
     source_metrics,
     spend_by_campaign,
     spend_by_source,
@@ -35,6 +36,7 @@ from clickcredit.operators.metrics import (
 from clickcredit.operators.ordering import top_attributions, top_campaigns_by_visitors, top_daily_campaigns
 from clickcredit.operators.reports import (
     attributed_lead_count,
+    lead_lag_by_campaign,
     lead_lag_by_source,
     lead_lag_histogram,
     lead_lag_percentile,
@@ -74,6 +76,7 @@ __all__ = [
     "last_paid_sessions",
     "last_paid_sessions_any_medium",
     "last_paid_time",
+    "lead_lag_by_campaign",
     "lead_lag_by_source",
     "lead_lag_histogram",
     "lead_lag_percentile",
@@ -83,6 +86,7 @@ __all__ = [
     "organic_vs_paid_as_written",
     "payback",
     "platform_spend",
+    "source_daily_payback",
     "source_funnel",
     "source_metrics",
     "spend_by_campaign",

@@ -83,6 +83,11 @@ def daily_payback(daily: DataFrame) -> DataFrame:
     return unit_economics(daily, ["visit_date"])
 
 
+def source_daily_payback(daily: DataFrame) -> DataFrame:
+    """Unit economics per click day and paid source, to compare platforms over time."""
+    return unit_economics(daily, ["visit_date", "utm_source"])
+
+
 def _stage_rows(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unpivot stage totals into (counting, group_names) rows.
 
@@ -214,6 +219,7 @@ CAMPAIGN_METRICS_SQL = _economics_sql(UTM, _campaigns_sql())
 SOURCE_METRICS_SQL = _economics_sql(["utm_source"], _campaigns_sql())
 PAYBACK_SQL = _economics_sql([], _campaigns_sql())
 DAILY_PAYBACK_SQL = _economics_sql(["visit_date"], _campaigns_sql())
+SOURCE_DAILY_PAYBACK_SQL = _economics_sql(["visit_date", "utm_source"], _campaigns_sql())
 
 FUNNEL_SQL = f"""
 WITH daily AS ({_campaigns_sql()}),

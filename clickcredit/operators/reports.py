@@ -51,6 +51,18 @@ def lead_lag_by_source(lagged: DataFrame, share: float = LEAD_LAG_SHARE) -> Data
     )
 
 
+def lead_lag_by_campaign(lagged: DataFrame, share: float = LEAD_LAG_SHARE) -> DataFrame:
+    """The lag percentile and row count per UTM triple, to spot slowly converting campaigns."""
+    return (
+        lagged_leads(lagged)
+        .groupBy(*UTM)
+        .agg(
+            _percentile_disc("intervals", share).cast("int").alias("leads_close_interval"),
+            F.count(F.lit(1)).alias("rows_count"),
+        )
+    )
+
+
 def lead_lag_histogram(lagged: DataFrame) -> DataFrame:
     """Rows and distinct leads per lag in days; lags without rows are not filled in."""
     return (
@@ -138,6 +150,12 @@ SELECT utm_source, CAST(quantile_disc(intervals, 0.9) AS INTEGER) AS leads_close
 FROM a WHERE lead_id IS NOT NULL GROUP BY utm_source
 """
 
+LEAD_LAG_BY_CAMPAIGN_SQL = ATTRIBUTED_SQL_TEMPLATE + """
+SELECT utm_source, utm_medium, utm_campaign,
+       CAST(quantile_disc(intervals, 0.9) AS INTEGER) AS leads_close_interval, count(*) AS rows_count
+FROM a WHERE lead_id IS NOT NULL GROUP BY utm_source, utm_medium, utm_campaign
+"""
+
 LEAD_LAG_HISTOGRAM_SQL = ATTRIBUTED_SQL_TEMPLATE + """
 SELECT intervals, count(*) AS rows_count, count(DISTINCT lead_id) AS leads_count
 FROM a WHERE lead_id IS NOT NULL GROUP BY intervals

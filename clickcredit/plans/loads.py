@@ -20,7 +20,7 @@ from clickcredit.sources.tables import table_path
 PLATFORMS = {"vk_ads": "vk", "ya_ads": "ya"}
 
 
-def tables_root(spark: SparkSession, folder: str) -> str:
+def _tables_root(spark: SparkSession, folder: str) -> str:
     tag = hashlib.sha256(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/clickcredit/tables/{tag}"
 
@@ -42,16 +42,16 @@ def load_ad_spend(spark: SparkSession, paths_by_platform: dict[str, list[str]],
 
 
 def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return load_sessions(spark, [table_path(folder, "sessions")], tables_root(spark, folder)).table
+    return load_sessions(spark, [table_path(folder, "sessions")], _tables_root(spark, folder)).table
 
 
 def ingest_leads(spark: SparkSession, folder: str) -> DataFrame:
-    return load_leads(spark, [table_path(folder, "leads")], tables_root(spark, folder)).table
+    return load_leads(spark, [table_path(folder, "leads")], _tables_root(spark, folder)).table
 
 
 def ingest_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     paths = {platform: [table_path(folder, name)] for name, platform in PLATFORMS.items()}
-    return load_ad_spend(spark, paths, tables_root(spark, folder)).table
+    return load_ad_spend(spark, paths, _tables_root(spark, folder)).table
 
 
 INGEST_SESSIONS_SQL = "SELECT visitor_id, visit_date, landing_page, source, medium, campaign, content FROM sessions"

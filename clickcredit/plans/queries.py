@@ -62,6 +62,10 @@ def lead_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lead_lag_by_source(_lagged(spark, folder))
 
 
+def lead_lag_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lead_lag_by_campaign(_lagged(spark, folder))
+
+
 def lead_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lead_lag_histogram(_lagged(spark, folder))
 
@@ -144,6 +148,10 @@ def daily_payback(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_payback(_daily(spark, folder))
 
 
+def source_daily_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.source_daily_payback(_daily(spark, folder))
+
+
 def funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.funnel(_daily(spark, folder))
 

@@ -35,6 +35,8 @@ REFERENCE_SQL = {
     "source_metrics": metrics.SOURCE_METRICS_SQL,
     "payback": metrics.PAYBACK_SQL,
     "daily_payback": metrics.DAILY_PAYBACK_SQL,
+    "source_daily_payback": metrics.SOURCE_DAILY_PAYBACK_SQL,
+    "lead_lag_by_campaign": reports.LEAD_LAG_BY_CAMPAIGN_SQL,
     "funnel": metrics.FUNNEL_SQL,
     "source_funnel": metrics.SOURCE_FUNNEL_SQL,
     "spend_by_campaign": metrics.SPEND_BY_CAMPAIGN_SQL,
