@@ -69,8 +69,32 @@ def check_file(spark: SparkSession, path: str, schema: T.StructType) -> str | No
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
-    """The path as Spark's file metadata spells it (``file:/x`` rather than ``file:///x``)."""
-    return str(spark._jvm.org.apache.hadoop.fs.Path(path).toString())
+    """The path fully qualified, as Spark's file metadata spells it (``file:/x`` for ``/x`` or ``file:///x``)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(jpath).toString())
+
+
+def expand_files(
+    spark: SparkSession, paths: list[str], rejected: list[tuple[str, str]]
+) -> list[tuple[str, str]]:
+    """(name to report, data file) behind ``paths``: a folder stands for every Parquet file in it.
+
+    A file given directly is reported under the path as given. A path that
+    cannot be listed or read is added to ``rejected``.
+    """
+    files = []
+    for path in paths:
+        try:
+            found = spark.read.parquet(path).inputFiles()
+        except Exception as exc:  # missing path, unreadable footer
+            rejected.append((path, f"unreadable: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"))
+            continue
+        if len(found) == 1 and qualified_path(spark, found[0]) == qualified_path(spark, path):
+            files.append((path, found[0]))
+        else:
+            files.extend((f, f) for f in sorted(found))
+    return files
 
 
 def _file_key(path: str) -> str:
@@ -117,17 +141,17 @@ def ingest_files(
     rejected_before = dict(current.note.get("rejected", {})) if current else {}
 
     accepted, skipped, rejected = [], [], []
-    for path in paths:
+    for shown, path in expand_files(spark, paths, rejected):
         reason = check_file(spark, path, schema)
         if reason is not None:
-            rejected.append((path, reason))
-            log.warning("rejected %s: %s", path, reason)
+            rejected.append((shown, reason))
+            log.warning("rejected %s: %s", shown, reason)
             continue
-        qualified = qualified_path(spark, spark.read.parquet(path).inputFiles()[0])
+        qualified = qualified_path(spark, path)
         fp = file_fingerprint(spark, qualified)
         already = prints.get(qualified) == fp and qualified in parts and exists(spark, parts[qualified])
         if already or qualified in accepted:
-            skipped.append(path)
+            skipped.append(shown)
             continue
         accepted.append(qualified)
 

@@ -49,6 +49,17 @@ def test_ingest_rejects_bad_files_and_reloads_nothing_twice(spark, scratch):
     assert second.table.schema == schemas.SESSIONS
 
 
+def test_ingest_loads_every_file_of_a_folder(spark, scratch):
+    folder = f"{scratch}/delivery"
+    sessions_df(spark).repartition(3).write.parquet(folder)
+    table = ingest_files(spark, [folder], schemas.SESSIONS, f"{scratch}/sessions").table
+    assert table.count() == 12
+    again = ingest_files(spark, [folder], schemas.SESSIONS, f"{scratch}/sessions")
+    assert again.table.count() == 12 and not again.loaded
+    missing = ingest_files(spark, [f"{scratch}/nothing-here"], schemas.SESSIONS, f"{scratch}/sessions")
+    assert missing.rejected and missing.table.count() == 12
+
+
 def test_ingest_keeps_values_as_delivered(spark, scratch):
     # Made-up lead: leading zeros, spaces and Cyrillic text must survive unchanged.
     rows = [("00042", " v1 ", dt.datetime(2026, 3, 2, 1, 2, 3, 456789), -5, "  Оплата, \"получена\"\n", 142, "group")]
