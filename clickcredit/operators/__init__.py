@@ -36,6 +36,7 @@ from clickcredit.operators.metrics import (
 from clickcredit.operators.ordering import top_attributions, top_campaigns_by_visitors, top_daily_campaigns
 from clickcredit.operators.reports import (
     attributed_lead_count,
+    attribution_by_learning_format,
     lead_lag_by_campaign,
     lead_lag_by_source,
     lead_lag_histogram,
@@ -62,6 +63,7 @@ __all__ = [
     "attach_spend",
     "attribute_leads",
     "attributed_lead_count",
+    "attribution_by_learning_format",
     "campaign_metrics",
     "combined_spend",
     "credit_leads",

@@ -102,14 +102,19 @@ def visits_at(sessions: DataFrame, instants: DataFrame) -> DataFrame:
     ).select(*_VISIT_COLUMNS)
 
 
-def credit_leads(clicks: DataFrame, leads: DataFrame, instants: DataFrame | None = None) -> DataFrame:
+def credit_leads(
+    clicks: DataFrame,
+    leads: DataFrame,
+    instants: DataFrame | None = None,
+    extra_lead_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """Pair each click with every lead of its visitor created at or after it.
 
     ``clicks`` needs ``visitor_id`` and ``visit_date`` (the click instant) and
     may carry any other columns. Each click yields one row per qualifying lead
     row (repeats included), or one row with NULL lead columns when there is
     none. Lead columns added: lead_id, created_at, amount, closing_reason,
-    status_id.
+    status_id, then ``extra_lead_columns``.
 
     ``instants`` (visitor_id, last_paid_click_date) names each visitor's click
     instant; every click of a visitor must be at that instant. Passing it lets
@@ -122,10 +127,11 @@ def credit_leads(clicks: DataFrame, leads: DataFrame, instants: DataFrame | None
         instants = clicks.select(
             "visitor_id", F.col("visit_date").alias("last_paid_click_date")
         ).distinct()
+    lead_columns = [*_LEAD_COLUMNS, *extra_lead_columns]
     known_leads = leads.where(F.col("visitor_id").isNotNull())
     lead_types = {f.name: f.dataType for f in leads.schema.fields}
     lead_rows = known_leads.select(
-        F.col("visitor_id").alias("_lead_visitor"), F.lit(False).alias("_no_lead"), *_LEAD_COLUMNS
+        F.col("visitor_id").alias("_lead_visitor"), F.lit(False).alias("_no_lead"), *lead_columns
     )
     latest_lead = known_leads.groupBy(F.col("visitor_id").alias("_lead_visitor")).agg(
         F.max("created_at").alias("_latest_lead")
@@ -137,7 +143,7 @@ def credit_leads(clicks: DataFrame, leads: DataFrame, instants: DataFrame | None
         .select(
             F.col("visitor_id").alias("_lead_visitor"),
             F.lit(True).alias("_no_lead"),
-            *[F.lit(None).cast(lead_types[c]).alias(c) for c in _LEAD_COLUMNS],
+            *[F.lit(None).cast(lead_types[c]).alias(c) for c in lead_columns],
         )
     )
     candidates = lead_rows.unionByName(markers)
@@ -152,6 +158,17 @@ def credit_leads(clicks: DataFrame, leads: DataFrame, instants: DataFrame | None
     )
 
 
+def paid_clicks(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
+    """Last paid clicks with their UTM columns named as in the attribution table."""
+    return last_paid_sessions(sessions, organic).select(
+        "visitor_id",
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+    )
+
+
 def attribute_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
     """Visitor-level attribution table: last paid click x leads at or after it.
 
@@ -159,15 +176,15 @@ def attribute_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANI
     utm_medium, utm_campaign, lead_id, created_at, amount, closing_reason,
     status_id. Unordered; see :mod:`clickcredit.operators.ordering`.
     """
-    clicks = last_paid_sessions(sessions, organic).select(
-        "visitor_id",
-        "visit_date",
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-    )
+    return credit_paid_clicks(sessions, leads, organic).select(*ATTRIBUTION_COLUMNS)
+
+
+def credit_paid_clicks(
+    sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, extra_lead_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """Last paid clicks with their credited leads (see :func:`credit_leads`)."""
     instants = last_paid_time(_known_visits(sessions), organic)
-    return credit_leads(clicks, leads, instants).select(*ATTRIBUTION_COLUMNS)
+    return credit_leads(paid_clicks(sessions, organic), leads, instants, extra_lead_columns)
 
 
 def with_lead_lag(attributed: DataFrame) -> DataFrame:

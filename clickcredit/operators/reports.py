@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcredit.functions.channels import ORGANIC, is_paid
+from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS, is_paid
+from clickcredit.operators.clicks import credit_paid_clicks
 from clickcredit.schemas import UTM
 
 # Share of attributed leads the lead-lag reports cover.
@@ -92,6 +93,30 @@ def visitors_by_campaign(attributed: DataFrame) -> DataFrame:
     return attributed.groupBy(*UTM).agg(F.countDistinct("visitor_id").alias("visitors_count"))
 
 
+def attribution_by_learning_format(
+    sessions: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS, organic: str = ORGANIC
+) -> DataFrame:
+    """Attributed leads, purchases and revenue per course format and paid source.
+
+    Each attributed lead counts once per (learning_format, utm_source), even
+    when tied clicks or repeated lead rows give it several attribution rows;
+    a lead credited to tied clicks of two sources counts for both.
+    purchases_count counts leads with the purchase status, and revenue sums
+    their amounts over leads of every status (NULL when none has one).
+    """
+    credited = credit_paid_clicks(sessions, leads, organic, extra_lead_columns=("learning_format",))
+    per_lead = (
+        credited.where(F.col("lead_id").isNotNull())
+        .select("learning_format", "utm_source", "lead_id", "status_id", "amount")
+        .dropDuplicates(["learning_format", "utm_source", "lead_id"])
+    )
+    return per_lead.groupBy("learning_format", "utm_source").agg(
+        F.count(F.lit(1)).alias("leads_count"),
+        F.count(F.when(F.col("status_id") == purchase_status, F.lit(1))).alias("purchases_count"),
+        F.sum("amount").alias("revenue"),
+    )
+
+
 def unattributed_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
     """Leads no last paid click is credited with, one row per lead_id, with the reason.
 
@@ -173,6 +198,24 @@ VISITORS_BY_CHANNEL_SQL = ATTRIBUTED_SQL_TEMPLATE + """
 SELECT utm_source, count(DISTINCT visitor_id) AS visitors_count FROM a GROUP BY utm_source
 """
 
+ATTRIBUTION_BY_LEARNING_FORMAT_SQL = """
+WITH t AS (
+  SELECT visitor_id, max(visit_date) AS t
+  FROM sessions
+  WHERE medium IS NOT NULL AND medium <> 'organic' AND visitor_id IS NOT NULL
+  GROUP BY visitor_id
+), pairs AS (
+  SELECT DISTINCT l.learning_format, s.source AS utm_source, l.lead_id, l.status_id, l.amount
+  FROM sessions s JOIN t ON s.visitor_id = t.visitor_id AND s.visit_date = t.t
+  JOIN leads l ON l.visitor_id = s.visitor_id AND l.created_at >= s.visit_date
+  WHERE s.medium IS NOT NULL AND s.medium <> 'organic' AND l.lead_id IS NOT NULL
+)
+SELECT learning_format, utm_source, count(*) AS leads_count,
+       count(CASE WHEN status_id = 142 THEN 1 END) AS purchases_count,
+       CAST(sum(amount) AS BIGINT) AS revenue
+FROM pairs GROUP BY learning_format, utm_source
+"""
+
 UNATTRIBUTED_LEADS_SQL = ATTRIBUTED_SQL_TEMPLATE + """
 , one AS (
   SELECT DISTINCT lead_id, visitor_id, created_at, amount, status_id FROM leads WHERE lead_id IS NOT NULL

@@ -90,6 +90,10 @@ def top_campaigns_by_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return ops.top_campaigns_by_visitors(ops.visitors_by_campaign(_attributed(spark, folder)))
 
 
+def attribution_by_learning_format(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.attribution_by_learning_format(read_sessions(spark, folder), read_leads(spark, folder))
+
+
 def unattributed_leads(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unattributed_leads(read_sessions(spark, folder), read_leads(spark, folder))
 
