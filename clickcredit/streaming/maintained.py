@@ -16,8 +16,8 @@ The input streams are merged into one stream tagged with the table name, so
 every batch sees visits, leads and spend that arrived together. History of
 the attribution table is split into hash buckets of the visitor, so a batch
 reads only the buckets of the visitors it touches; history of the campaign
-table is split by day, so the day filters of the update skip other days'
-files.
+table is split by month, so the day filters of the update skip other months'
+files while a batch writes few folders.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.plans.upsert import bucket_key, day_key, store_parts, upsert_daily_campaigns
+from clickcredit.plans.upsert import NULL_PART, bucket_key, store_parts, upsert_daily_campaigns
 from clickcredit.sources.storage import Manifest, StoredTable, list_names
 
 TABLE_TAG = "_table"
@@ -126,6 +126,11 @@ class AttributionMaintainer:
         store_parts(result, recomputed, bucket_key(F.col("visitor_id")), buckets, base, note={"batch_id": batch_id})
 
 
+def month_key(col) -> F.Column:
+    """Part key of a date or timestamp by month (yyyy-MM), 'none' for NULL."""
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NULL_PART))
+
+
 class DailyCampaignMaintainer:
     """``foreachBatch`` sink keeping the daily campaign table under ``root/daily_campaigns`` current."""
 
@@ -137,11 +142,11 @@ class DailyCampaignMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         histories = {
-            "sessions": History(spark, f"{self.root}/history/sessions", "sessions", day_key(F.col("visit_date"))),
-            "leads": History(spark, f"{self.root}/history/leads", "leads", day_key(F.col("created_at"))),
+            "sessions": History(spark, f"{self.root}/history/sessions", "sessions", month_key(F.col("visit_date"))),
+            "leads": History(spark, f"{self.root}/history/leads", "leads", month_key(F.col("created_at"))),
         }
         for name in self.AD_TABLES:
-            histories[name] = History(spark, f"{self.root}/history/{name}", name, day_key(F.col("campaign_date")))
+            histories[name] = History(spark, f"{self.root}/history/{name}", name, month_key(F.col("campaign_date")))
         new = {name: h.add(rows_of(batch, name), batch_id) for name, h in histories.items()}
         every = {name: h.read() for name, h in histories.items()}
         upsert_daily_campaigns(

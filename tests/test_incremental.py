@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from clickcredit import operators as ops
 from clickcredit import streaming
 from clickcredit.plans.upsert import (
@@ -27,6 +29,10 @@ LATE_SESSIONS = [
 LATE_LEADS = [("a", "L9", ts("01-07", "10:00"), 400, 142), ("h", "L10", ts("01-02", "10:00"), 10, 143)]
 
 
+def no_rows(df):
+    return df.where(F.lit(False))
+
+
 def _rows(df):
     return normalise([tuple(r) for r in df.collect()])
 
@@ -36,7 +42,7 @@ def test_daily_traffic_upsert(spark, scratch):
     everything = old.unionByName(new)
     build_daily_traffic(old, scratch)
     upsert_daily_traffic(everything, new, scratch)
-    result = upsert_daily_traffic(everything, new.limit(0), scratch)
+    result = upsert_daily_traffic(everything, no_rows(new), scratch)
     assert _rows(result) == _rows(ops.daily_traffic(everything))
     assert StoredTable(spark, scratch).version() == 1
 
@@ -51,7 +57,7 @@ def test_daily_campaigns_upsert_moves_visitors_between_days(spark, scratch):
     build_daily_campaigns(s_old, l_old, ads_old, scratch)
     upsert_daily_campaigns(s_all, l_all, ads_all, s_new, l_new, ads_new, scratch)
     result = upsert_daily_campaigns(
-        s_all, l_all, ads_all, s_new.limit(0), l_new.limit(0), [a.limit(0) for a in ads_new], scratch
+        s_all, l_all, ads_all, no_rows(s_new), no_rows(l_new), [no_rows(a) for a in ads_new], scratch
     )
     assert _rows(result) == _rows(ops.daily_campaigns(s_all, l_all, *ads_all))
 
