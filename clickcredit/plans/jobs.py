@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
-from clickcredit.sources.export import export_csv, read_csv
+from clickcredit.functions.channels import is_paid
+from clickcredit.operators.campaigns import attach_spend, outcomes_of_clicks
 from clickcredit.schemas import ATTRIBUTION_COLUMNS
+from clickcredit.sources.export import export_csv, read_csv
 from clickcredit.sources.storage import (
     Manifest,
     StoredTable,
@@ -93,13 +95,27 @@ def export_daily_campaigns_csv(spark: SparkSession, folder: str) -> DataFrame:
 def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
     """Refresh every dashboard data set under ``out``; returns (dataset, rows) per data set.
 
-    The daily campaign table feeds three data sets, so it is stored first and
-    the reports read the stored rows instead of recomputing the attribution.
+    The winning visits of every visitor are computed once and stored; both the
+    daily campaign table (all visits at the click instant) and the attribution
+    table (the paid ones) are built from them, so the visits are ranked once
+    for the whole refresh. The reports then read the stored tables.
     """
     spark = sessions.sparkSession
-    daily = StoredTable(spark, f"{out}/daily_campaigns").replace(ops.daily_campaigns(sessions, leads, *ad_tables))
+    winners = StoredTable(spark, f"{out}/winning_visits").replace(ops.last_paid_sessions_any_medium(sessions))
+    paid = winners.where(is_paid("medium"))
+    instants = paid.groupBy("visitor_id").agg(F.max("visit_date").alias("last_paid_click_date"))
+    daily = StoredTable(spark, f"{out}/daily_campaigns").replace(
+        attach_spend(outcomes_of_clicks(winners, leads, instants=instants), ops.combined_spend(*ad_tables))
+    )
+    paid_clicks = paid.select(
+        "visitor_id",
+        "visit_date",
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+    )
     lagged = StoredTable(spark, f"{out}/attribution_lag").replace(
-        ops.with_lead_lag(ops.attribute_leads(sessions, leads))
+        ops.with_lead_lag(ops.credit_leads(paid_clicks, leads, instants).select(*ATTRIBUTION_COLUMNS))
     )
     series = ops.organic_vs_paid(sessions)
     datasets = {
@@ -117,7 +133,11 @@ def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFra
         "organic_vs_paid": series,
         "organic_paid_correlation": ops.organic_paid_correlation(series),
     }
-    summary = [("daily_campaigns", f"{out}/daily_campaigns"), ("attribution_lag", f"{out}/attribution_lag")]
+    summary = [
+        ("winning_visits", f"{out}/winning_visits"),
+        ("daily_campaigns", f"{out}/daily_campaigns"),
+        ("attribution_lag", f"{out}/attribution_lag"),
+    ]
     for name, df in datasets.items():
         StoredTable(spark, f"{out}/{name}").replace(df)
         summary.append((name, f"{out}/{name}"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.plans.jobs import resumable_attribution, run_daily_campaigns, run_last_paid_click
+from clickcredit.plans.jobs import resumable_attribution, run_daily_campaigns, run_dashboard, run_last_paid_click
 from clickcredit.sources.export import export_csv, read_csv
 from clickcredit.sources.ingest import ingest_files, rejected_files
 from clickcredit.sources.storage import StoredTable
@@ -98,6 +98,17 @@ def test_jobs_store_tables_and_extracts(spark, scratch):
     assert lines[0].startswith("visit_date,visitors_count") and lines[1].startswith("2024-01-02,2,yandex")
 
 
+def test_dashboard_shares_one_ranking(spark, scratch):
+    sessions, leads, ads = inputs(spark)
+    counts = dict((r["dataset"], r["rows"]) for r in run_dashboard(sessions, leads, ads, scratch).collect())
+    assert counts["daily_campaigns"] == 6 and counts["attribution_lag"] == 7 and counts["funnel"] == 3
+    daily = StoredTable(spark, f"{scratch}/daily_campaigns").read()
+    assert sorted(map(str, daily.collect())) == sorted(map(str, ops.daily_campaigns(sessions, leads, *ads).collect()))
+    lagged = StoredTable(spark, f"{scratch}/attribution_lag").read()
+    expected = ops.with_lead_lag(ops.attribute_leads(sessions, leads))
+    assert sorted(map(str, lagged.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_resumable_attribution_restarts_without_doubling(spark, scratch):
     sessions, leads, _ = inputs(spark)
     broken = leads.withColumn("amount", F.raise_error(F.lit("stop")).cast("bigint"))
