@@ -55,7 +55,12 @@ def top_daily_campaigns(daily: DataFrame, n: int = TOP_DAILY_CAMPAIGNS) -> DataF
 
 def top_campaigns_by_visitors(by_campaign: DataFrame, n: int = TOP_CAMPAIGNS) -> DataFrame:
     """The ``n`` UTM triples with most visitors; ties by UTM, NULLs last."""
-    return by_campaign.orderBy(F.desc_nulls_last("visitors_count"), *[F.asc_nulls_last(c) for c in UTM]).limit(n)
+    return top_by_visitors(by_campaign, UTM, n)
+
+
+def top_by_visitors(visitors: DataFrame, by: list[str], n: int = TOP_CAMPAIGNS) -> DataFrame:
+    """The ``n`` groups of ``by`` with most visitors; ties by the group columns, NULLs last."""
+    return visitors.orderBy(F.desc_nulls_last("visitors_count"), *[F.asc_nulls_last(c) for c in by]).limit(n)
 
 
 def by_measure_desc(df: DataFrame, measure: str) -> DataFrame:

@@ -8,6 +8,8 @@ aggregate merges partially on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,9 +75,10 @@ def lead_lag_histogram(lagged: DataFrame) -> DataFrame:
     )
 
 
-def attributed_lead_count(attributed: DataFrame) -> DataFrame:
-    """Number of distinct leads credited to some last paid click (one row)."""
-    return attributed.agg(F.countDistinct("lead_id").alias("leads_count"))
+def attributed_lead_count(attributed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Number of distinct leads credited to some last paid click, overall (one row) or per ``by`` group."""
+    grouped = attributed.groupBy(*by) if by else attributed.groupBy()
+    return grouped.agg(F.countDistinct("lead_id").alias("leads_count"))
 
 
 def leads_by_channel(attributed: DataFrame) -> DataFrame:
@@ -88,9 +91,9 @@ def visitors_by_channel(attributed: DataFrame) -> DataFrame:
     return attributed.groupBy("utm_source").agg(F.countDistinct("visitor_id").alias("visitors_count"))
 
 
-def visitors_by_campaign(attributed: DataFrame) -> DataFrame:
-    """Distinct attributed visitors per UTM triple."""
-    return attributed.groupBy(*UTM).agg(F.countDistinct("visitor_id").alias("visitors_count"))
+def visitors_by_campaign(attributed: DataFrame, by: Sequence[str] = tuple(UTM)) -> DataFrame:
+    """Distinct attributed visitors per UTM triple (or per the ``by`` columns)."""
+    return attributed.groupBy(*by).agg(F.countDistinct("visitor_id").alias("visitors_count"))
 
 
 def attribution_by_learning_format(
