@@ -25,19 +25,23 @@ def _tables_root(spark: SparkSession, folder: str) -> str:
     return f"{work_root(spark)}/clickcredit/tables/{tag}"
 
 
-def load_sessions(spark: SparkSession, paths: list[str], root: str) -> IngestResult:
-    return ingest_files(spark, paths, schemas.SESSIONS, f"{root}/sessions")
+def load_sessions(spark: SparkSession, paths: list[str], root: str, fmt: str = "parquet") -> IngestResult:
+    return ingest_files(spark, paths, schemas.SESSIONS, f"{root}/sessions", fmt=fmt)
 
 
-def load_leads(spark: SparkSession, paths: list[str], root: str) -> IngestResult:
-    return ingest_files(spark, paths, schemas.LEADS, f"{root}/leads")
+def load_leads(spark: SparkSession, paths: list[str], root: str, fmt: str = "parquet") -> IngestResult:
+    return ingest_files(spark, paths, schemas.LEADS, f"{root}/leads", fmt=fmt)
 
 
-def load_ad_spend(spark: SparkSession, paths_by_platform: dict[str, list[str]], root: str) -> IngestResult:
+def load_ad_spend(
+    spark: SparkSession, paths_by_platform: dict[str, list[str]], root: str, fmt: str = "parquet"
+) -> IngestResult:
     """Load each platform's files into one spend table tagged by ``platform``."""
     result = None
     for platform, paths in paths_by_platform.items():
-        result = ingest_files(spark, paths, schemas.AD_SPEND, f"{root}/ad_spend", constants={"platform": platform})
+        result = ingest_files(
+            spark, paths, schemas.AD_SPEND, f"{root}/ad_spend", constants={"platform": platform}, fmt=fmt
+        )
     return result
 
 

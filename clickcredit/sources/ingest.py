@@ -1,9 +1,11 @@
 """Loading raw export files into typed, stored input tables.
 
-Every file is checked against the declared schema before any row is read:
-its Parquet footer must hold each declared column in the declared type, or in
-a narrower integer type that widens without loss. A file that fails is
-rejected whole and reported; the others still load. Values pass unchanged:
+Every file is checked against the declared schema. A Parquet footer must
+hold each declared column in the declared type, or in a narrower integer type
+that widens without loss; a CSV export must name each declared column in its
+header (in any order) and every value must parse in the declared type. Parse
+failures are found by the same distributed read that loads the rows. A file
+that fails is rejected whole and reported; the others still load. Values pass unchanged:
 nothing is trimmed, case-folded, deduplicated or defaulted, and timestamps
 must already be wall-clock (``TIMESTAMP_NTZ``) so no time-zone shift can
 happen.
@@ -35,6 +37,11 @@ _WIDENS_TO = {
 }
 
 _FILE_KEY = "source_file_key"
+_BAD_ROW = "_bad_row"
+_CORRUPT = "_corrupt_record"
+
+# CSV exports: UTF-8 with a header line, RFC 4180 quoting, values on several lines allowed.
+_CSV_READ = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
 
 
 @dataclass
@@ -51,12 +58,33 @@ def readable_as(actual: T.DataType, declared: T.DataType) -> bool:
     return actual == declared or actual in _WIDENS_TO.get(declared, ())
 
 
-def check_file(spark: SparkSession, path: str, schema: T.StructType) -> str | None:
-    """Why ``path`` cannot be loaded as ``schema``, or None if it can."""
+def _unreadable(exc: Exception) -> str:
+    return f"unreadable: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header line of a CSV export."""
+    return spark.read.options(**_CSV_READ).csv(path).columns
+
+
+def check_file(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> str | None:
+    """Why ``path`` cannot be loaded as ``schema``, or None if it can.
+
+    Parquet files are checked by their footer (names and types). CSV files
+    carry no types, so only the header is checked here; values that do not
+    parse in the declared types reject the file when it is read.
+    """
+    if fmt == "csv":
+        try:
+            header = csv_header(spark, path)
+        except Exception as exc:  # missing or unreadable file
+            return _unreadable(exc)
+        missing = [f.name for f in schema.fields if f.name not in header]
+        return f"lacks column(s) {', '.join(missing)}" if missing else None
     try:
         actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     except Exception as exc:  # unreadable footer, not Parquet, missing file
-        return f"unreadable: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
+        return _unreadable(exc)
     problems = []
     for field in schema.fields:
         if field.name not in actual:
@@ -76,7 +104,7 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def expand_files(
-    spark: SparkSession, paths: list[str], rejected: list[tuple[str, str]]
+    spark: SparkSession, paths: list[str], rejected: list[tuple[str, str]], fmt: str = "parquet"
 ) -> list[tuple[str, str]]:
     """(name to report, data file) behind ``paths``: a folder stands for every Parquet file in it.
 
@@ -86,9 +114,10 @@ def expand_files(
     files = []
     for path in paths:
         try:
-            found = spark.read.parquet(path).inputFiles()
+            reader = spark.read.parquet if fmt == "parquet" else spark.read.text
+            found = reader(path).inputFiles()
         except Exception as exc:  # missing path, unreadable footer
-            rejected.append((path, f"unreadable: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"))
+            rejected.append((path, _unreadable(exc)))
             continue
         if len(found) == 1 and qualified_path(spark, found[0]) == qualified_path(spark, path):
             files.append((path, found[0]))
@@ -101,20 +130,42 @@ def _file_key(path: str) -> str:
     return hashlib.sha256(path.encode("utf-8")).hexdigest()[:24]
 
 
-def _read_typed(spark: SparkSession, paths: list[str], schema: T.StructType, constants: dict[str, str]) -> DataFrame:
-    """Read accepted files in the declared types, tagged with their file key."""
-    by_schema: dict[str, list[str]] = {}
-    for p in paths:
-        by_schema.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+def _typed(raw: DataFrame, schema: T.StructType, constants: dict[str, str], bad: F.Column) -> DataFrame:
+    return raw.select(
+        *[F.lit(v).alias(k) for k, v in constants.items()],
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+        bad.alias(_BAD_ROW),
+        F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 24).alias(_FILE_KEY),
+    )
+
+
+def _read_typed(
+    spark: SparkSession, paths: list[str], schema: T.StructType, constants: dict[str, str], fmt: str
+) -> DataFrame:
+    """Read accepted files in the declared types, tagged with their file key and bad rows."""
     frames = []
-    for group in by_schema.values():
-        raw = spark.read.parquet(*group)
-        typed = raw.select(
-            *[F.lit(v).alias(k) for k, v in constants.items()],
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
-            F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 24).alias(_FILE_KEY),
-        )
-        frames.append(typed)
+    if fmt == "csv":
+        declared = {f.name: f.dataType for f in schema.fields}
+        by_header: dict[tuple[str, ...], list[str]] = {}
+        for p in paths:
+            by_header.setdefault(tuple(csv_header(spark, p)), []).append(p)
+        for header, group in by_header.items():
+            layout = T.StructType(
+                [T.StructField(c, declared.get(c, T.StringType())) for c in header]
+                + [T.StructField(_CORRUPT, T.StringType())]
+            )
+            raw = (
+                spark.read.schema(layout)
+                .options(**_CSV_READ, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT)
+                .csv(group)
+            )
+            frames.append(_typed(raw, schema, constants, F.col(_CORRUPT).isNotNull()))
+    else:
+        by_schema: dict[str, list[str]] = {}
+        for p in paths:
+            by_schema.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+        for group in by_schema.values():
+            frames.append(_typed(spark.read.parquet(*group), schema, constants, F.lit(False)))
     merged = frames[0]
     for other in frames[1:]:
         merged = merged.unionByName(other)
@@ -127,12 +178,16 @@ def ingest_files(
     schema: T.StructType,
     table_root: str,
     constants: dict[str, str] | None = None,
+    fmt: str = "parquet",
 ) -> IngestResult:
     """Load ``paths`` into the stored table at ``table_root``; see the module docstring.
 
     ``constants`` adds leading string columns (for example the platform of a
-    spend export) to every row.
+    spend export) to every row. ``fmt`` is ``parquet`` or ``csv`` (UTF-8 with
+    a header line; columns in any order; an empty field reads as NULL).
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
     constants = constants or {}
     store = StoredTable(spark, table_root)
     current = store.manifest()
@@ -141,8 +196,9 @@ def ingest_files(
     rejected_before = dict(current.note.get("rejected", {})) if current else {}
 
     accepted, skipped, rejected = [], [], []
-    for shown, path in expand_files(spark, paths, rejected):
-        reason = check_file(spark, path, schema)
+    shown_as: dict[str, str] = {}
+    for shown, path in expand_files(spark, paths, rejected, fmt):
+        reason = check_file(spark, path, schema, fmt)
         if reason is not None:
             rejected.append((shown, reason))
             log.warning("rejected %s: %s", shown, reason)
@@ -154,15 +210,24 @@ def ingest_files(
             skipped.append(shown)
             continue
         accepted.append(qualified)
+        shown_as[qualified] = shown
 
     out_schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in constants] + list(schema.fields)
     )
     if accepted or rejected or current is None:
         if accepted:
-            folder = store.write_folder(_read_typed(spark, accepted, schema, constants), partition_key=_FILE_KEY)
-            for path in accepted:
+            folder = store.write_folder(_read_typed(spark, accepted, schema, constants, fmt), partition_key=_FILE_KEY)
+            # Files with a row that did not parse in the declared types: one key per file at most.
+            bad_keys = {
+                r[0] for r in spark.read.parquet(folder).where(F.col(_BAD_ROW)).select(_FILE_KEY).distinct().collect()
+            }
+            for path in list(accepted):
                 part = part_folder(folder, _FILE_KEY, _file_key(path))
+                if _file_key(path) in bad_keys:
+                    rejected.append((shown_as[path], "values not readable in the declared types"))
+                    accepted.remove(path)
+                    continue
                 if not exists(spark, part):
                     raise RuntimeError(f"load of {path} wrote no part at {part}; nothing was published")
                 parts[path] = part

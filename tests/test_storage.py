@@ -68,6 +68,31 @@ def test_ingest_keeps_values_as_delivered(spark, scratch):
     assert [tuple(r) for r in table.collect()] == rows
 
 
+def test_ingest_csv_exports(spark, scratch):
+    # Made-up CRM exports: columns in another order, a broken timestamp, a missing column.
+    good = f"{scratch}/good.csv"
+    with open(good, "w", encoding="utf-8") as fh:
+        fh.write("visitor_id,lead_id,created_at,amount,closing_reason,status_id,learning_format\n")
+        fh.write('v1,0042,2026-03-02 01:02:03.456789,100,"Оплата, ""получена""\nи закрыта",142,group\n')
+        fh.write("v2,0043,2026-03-03 00:00:00,,,13,mentor\n")
+    broken = f"{scratch}/broken.csv"
+    with open(broken, "w", encoding="utf-8") as fh:
+        fh.write("lead_id,visitor_id,created_at,amount,closing_reason,status_id,learning_format\n")
+        fh.write("1,v3,not a time,5,x,142,group\n")
+    short = f"{scratch}/short.csv"
+    with open(short, "w", encoding="utf-8") as fh:
+        fh.write("lead_id,visitor_id,created_at\n1,v4,2026-03-02 00:00:00\n")
+    result = ingest_files(spark, [good, broken, short], schemas.LEADS, f"{scratch}/leads", fmt="csv")
+    rows = sorted(tuple(r) for r in result.table.collect())
+    assert rows == [
+        ("0042", "v1", dt.datetime(2026, 3, 2, 1, 2, 3, 456789), 100, 'Оплата, "получена"\nи закрыта', 142, "group"),
+        ("0043", "v2", dt.datetime(2026, 3, 3), None, None, 13, "mentor"),
+    ]
+    assert {p for p, _ in result.rejected} == {broken, short}
+    again = ingest_files(spark, [good], schemas.LEADS, f"{scratch}/leads", fmt="csv")
+    assert again.table.count() == 2
+
+
 def test_csv_extract_round_trip(spark, scratch):
     # Made-up attribution row with a comma, a quote and a line break in the text.
     rows = [
