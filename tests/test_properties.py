@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from clickcredit import operators as ops
-from fixture_tables import leads_df, sessions_df
+from clickcredit.plans.upsert import build_daily_campaigns, upsert_daily_campaigns
+from fixture_tables import ads_df, leads_df, sessions_df
 from oracle import normalise
 
 BASE = dt.datetime(2024, 1, 1)
@@ -73,3 +75,25 @@ def test_every_lead_is_attributed_or_explained(spark, vs, ls):
     unexplained = {r["lead_id"] for r in ops.unattributed_leads(sessions, leads).collect()}
     assert credited.isdisjoint(unexplained)
     assert credited | unexplained == {r[1] for r in ls}
+
+
+spend_row = st.tuples(
+    st.integers(min_value=0, max_value=3).map(lambda d: (BASE + dt.timedelta(days=d)).date()),
+    st.sampled_from(["vk", "yandex"]),
+    st.sampled_from(["cpc", "cpm"]),
+    st.sampled_from(["x", "y", None]),
+    st.sampled_from([0, 10, -5, None]),
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(visit, max_size=14), lead_rows(), st.lists(spend_row, max_size=6), st.floats(0.0, 1.0))
+def test_daily_campaign_update_equals_full_build(spark, vs, ls, spend, share):
+    cut_v, cut_l, cut_s = int(len(vs) * share), int(len(ls) * share), int(len(spend) * share)
+    old = (sessions_df(spark, vs[:cut_v]), leads_df(spark, ls[:cut_l]), [ads_df(spark, spend[:cut_s]), ads_df(spark, [])])
+    new = (sessions_df(spark, vs[cut_v:]), leads_df(spark, ls[cut_l:]), [ads_df(spark, spend[cut_s:]), ads_df(spark, [])])
+    every = (sessions_df(spark, vs), leads_df(spark, ls), [ads_df(spark, spend), ads_df(spark, [])])
+    root = tempfile.mkdtemp(prefix="clickcredit-prop-")
+    build_daily_campaigns(old[0], old[1], old[2], root)
+    updated = upsert_daily_campaigns(every[0], every[1], every[2], new[0], new[1], new[2], root)
+    assert _rows(updated) == _rows(ops.daily_campaigns(every[0], every[1], *every[2]))
