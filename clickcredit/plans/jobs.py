@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clickcredit import operators as ops
 from clickcredit.functions.channels import is_paid
 from clickcredit.operators.campaigns import attach_spend, outcomes_of_clicks
+from clickcredit.operators.clicks import paid_clicks
 from clickcredit.schemas import ATTRIBUTION_COLUMNS
 from clickcredit.sources.export import export_csv, read_csv
 from clickcredit.sources.storage import (
@@ -107,7 +108,7 @@ def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFra
     daily = StoredTable(spark, f"{out}/daily_campaigns").replace(
         attach_spend(outcomes_of_clicks(winners, leads, instants=instants), ops.combined_spend(*ad_tables))
     )
-    paid_clicks = paid.select(
+    paid_winners = paid.select(
         "visitor_id",
         "visit_date",
         F.col("source").alias("utm_source"),
@@ -115,7 +116,7 @@ def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFra
         F.col("campaign").alias("utm_campaign"),
     )
     lagged = StoredTable(spark, f"{out}/attribution_lag").replace(
-        ops.with_lead_lag(ops.credit_leads(paid_clicks, leads, instants).select(*ATTRIBUTION_COLUMNS))
+        ops.with_lead_lag(ops.credit_leads(paid_winners, leads, instants).select(*ATTRIBUTION_COLUMNS))
     )
     series = ops.organic_vs_paid(sessions)
     datasets = {
@@ -209,18 +210,7 @@ def resumable_attribution(sessions: DataFrame, leads: DataFrame, out: str, run_i
     published = table.manifest()
     if published is not None and published.note.get("run_id") == run_id:
         return table.read()
-    clicks = run_stage(
-        spark,
-        run_dir,
-        "clicks",
-        lambda: ops.last_paid_sessions(sessions).select(
-            "visitor_id",
-            "visit_date",
-            F.col("source").alias("utm_source"),
-            F.col("medium").alias("utm_medium"),
-            F.col("campaign").alias("utm_campaign"),
-        ),
-    )
+    clicks = run_stage(spark, run_dir, "clicks", lambda: paid_clicks(sessions))
     credited = run_stage(
         spark, run_dir, "credited", lambda: ops.credit_leads(clicks, leads).select(*ATTRIBUTION_COLUMNS)
     )
