@@ -37,6 +37,7 @@ from clickcredit.operators.ordering import top_attributions, top_campaigns_by_vi
 from clickcredit.operators.reports import (
     attributed_lead_count,
     attribution_by_learning_format,
+    closing_reasons_by_channel,
     lead_lag_by_campaign,
     lead_lag_by_source,
     lead_lag_histogram,
@@ -65,6 +66,7 @@ __all__ = [
     "attributed_lead_count",
     "attribution_by_learning_format",
     "campaign_metrics",
+    "closing_reasons_by_channel",
     "combined_spend",
     "credit_leads",
     "cross_platform_spend_keys",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS, is_paid
+from clickcredit.functions.reasons import normalised_reason
 from clickcredit.operators.clicks import credit_paid_clicks
 from clickcredit.schemas import UTM
 
@@ -120,6 +121,36 @@ def attribution_by_learning_format(
     )
 
 
+def closing_reasons_by_channel(attributed: DataFrame) -> DataFrame:
+    """Attributed leads per paid source, CRM status and closing reason.
+
+    Shows why each channel's leads were won or lost. Columns: utm_source,
+    status_id, closing_reason (folded by :func:`normalised_reason`),
+    leads_count and amount. Each attributed lead counts once per utm_source,
+    even when tied clicks or repeated lead rows give it several attribution
+    rows; amount sums those leads' amounts (NULL when none has one).
+
+    The de-duplication shuffles on (utm_source, lead_id), which spreads a
+    source holding most leads over all partitions; the grouping that follows
+    merges partially on the map side.
+    """
+    per_lead = (
+        attributed.where(F.col("lead_id").isNotNull())
+        .select(
+            "utm_source",
+            "lead_id",
+            "status_id",
+            normalised_reason("closing_reason").alias("closing_reason"),
+            "amount",
+        )
+        .dropDuplicates(["utm_source", "lead_id"])
+    )
+    return per_lead.groupBy("utm_source", "status_id", "closing_reason").agg(
+        F.count(F.lit(1)).alias("leads_count"),
+        F.sum("amount").alias("amount"),
+    )
+
+
 def unattributed_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
     """Leads no last paid click is credited with, one row per lead_id, with the reason.
 
@@ -219,6 +250,17 @@ SELECT learning_format, utm_source, count(*) AS leads_count,
 FROM pairs GROUP BY learning_format, utm_source
 """
 
+CLOSING_REASONS_BY_CHANNEL_SQL = ATTRIBUTED_SQL_TEMPLATE + r"""
+, per_lead AS (
+  SELECT DISTINCT utm_source, lead_id, status_id,
+         nullif(lower(trim(regexp_replace(closing_reason, '[ \t\n\r\f\x0B]+', ' ', 'g'))), '') AS closing_reason,
+         amount
+  FROM a WHERE lead_id IS NOT NULL
+)
+SELECT utm_source, status_id, closing_reason, count(*) AS leads_count, CAST(sum(amount) AS BIGINT) AS amount
+FROM per_lead GROUP BY utm_source, status_id, closing_reason
+"""
+
 UNATTRIBUTED_LEADS_SQL = ATTRIBUTED_SQL_TEMPLATE + """
 , one AS (
   SELECT DISTINCT lead_id, visitor_id, created_at, amount, status_id FROM leads WHERE lead_id IS NOT NULL

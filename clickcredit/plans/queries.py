@@ -94,6 +94,10 @@ def attribution_by_learning_format(spark: SparkSession, folder: str) -> DataFram
     return ops.attribution_by_learning_format(read_sessions(spark, folder), read_leads(spark, folder))
 
 
+def closing_reasons_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.closing_reasons_by_channel(_attributed(spark, folder))
+
+
 def unattributed_leads(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unattributed_leads(read_sessions(spark, folder), read_leads(spark, folder))
 

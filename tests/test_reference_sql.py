@@ -38,6 +38,7 @@ REFERENCE_SQL = {
     "source_daily_payback": metrics.SOURCE_DAILY_PAYBACK_SQL,
     "lead_lag_by_campaign": reports.LEAD_LAG_BY_CAMPAIGN_SQL,
     "attribution_by_learning_format": reports.ATTRIBUTION_BY_LEARNING_FORMAT_SQL,
+    "closing_reasons_by_channel": reports.CLOSING_REASONS_BY_CHANNEL_SQL,
     "funnel": metrics.FUNNEL_SQL,
     "source_funnel": metrics.SOURCE_FUNNEL_SQL,
     "spend_by_campaign": metrics.SPEND_BY_CAMPAIGN_SQL,
