@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from clickcredit.plans import queries as q
 
-QUERIES = [
-    "attribute_leads",
-    "daily_campaigns",
-    "campaign_metrics",
-    "daily_traffic",
-    "unattributed_leads",
-    "lead_lag_percentile",
-    "organic_vs_paid",
-]
+QUERIES = sorted(
+    name
+    for name, fn in inspect.getmembers(q, inspect.isfunction)
+    if fn.__module__ == q.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+)
 
 
 def _plan(df) -> str:
