@@ -24,7 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS
-from clickcredit.operators.clicks import credit_leads, last_paid_sessions_any_medium, last_paid_time
+from clickcredit.operators.clicks import (
+    HOT_VISITOR_LEAD_ROWS,
+    credit_leads,
+    last_paid_sessions_any_medium,
+    last_paid_time,
+)
 from clickcredit.operators.spend import combined_spend
 from clickcredit.schemas import DAILY_CAMPAIGN_COLUMNS, UTM
 
@@ -47,6 +52,7 @@ def outcomes_of_clicks(
     leads: DataFrame,
     purchase_status: int = PURCHASE_STATUS,
     instants: DataFrame | None = None,
+    hot_lead_rows: int = HOT_VISITOR_LEAD_ROWS,
 ) -> DataFrame:
     """Roll winning visits and their credited leads up by click day and UTM triple.
 
@@ -54,8 +60,9 @@ def outcomes_of_clicks(
     medium, campaign), as from
     :func:`clickcredit.operators.clicks.last_paid_sessions_any_medium`, and
     ``instants`` the per-visitor click times they were chosen by.
+    ``hot_lead_rows`` is passed to :func:`credit_leads`.
     """
-    credited = credit_leads(clicks, leads, instants)
+    credited = credit_leads(clicks, leads, instants, hot_lead_rows=hot_lead_rows)
     return credited.groupBy(
         F.to_date("visit_date").alias("visit_date"),
         F.col("source").alias("utm_source"),

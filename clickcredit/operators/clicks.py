@@ -20,7 +20,9 @@ Scale notes
   columns spreads a hot visitor's visits over all partitions.
 * ``credit_leads`` streams leads through one inner sort-merge join against
   the clicks (few rows per visitor), so memory per task never depends on how
-  many leads one visitor has. Clicks without a qualifying lead meet a marker
+  many leads one visitor has. A visitor with more lead rows than one task
+  should take is split over several tasks (its clicks are copied to each),
+  so a hot visitor does not make one straggler. Clicks without a qualifying lead meet a marker
   row made from the per-visitor click time and latest lead time (two hash
   aggregates), instead of an outer join that would buffer all of a visitor's
   leads, and the clicks themselves are computed once.
@@ -37,6 +39,11 @@ from clickcredit.schemas import ATTRIBUTION_COLUMNS
 _VISIT_COLUMNS = ["visitor_id", "visit_date", "source", "medium", "campaign"]
 _LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
 
+# Lead rows of one visitor above which its leads are split over several join tasks.
+HOT_VISITOR_LEAD_ROWS = 1_000_000
+# Most join tasks one visitor's leads are split over.
+MAX_VISITOR_SPLITS = 4096
+
 
 def last_paid_time(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
     """Latest paid visit time per visitor: ``visitor_id, last_paid_click_date``.
@@ -107,6 +114,7 @@ def credit_leads(
     leads: DataFrame,
     instants: DataFrame | None = None,
     extra_lead_columns: tuple[str, ...] = (),
+    hot_lead_rows: int = HOT_VISITOR_LEAD_ROWS,
 ) -> DataFrame:
     """Pair each click with every lead of its visitor created at or after it.
 
@@ -122,7 +130,16 @@ def credit_leads(
     click (or who have no lead) get one marker row built from ``instants``,
     and a single inner join, with the lead rows streamed and the few clicks
     per visitor buffered, yields both kinds of output row.
+
+    A visitor with more than ``hot_lead_rows`` lead rows has its leads split
+    over ``ceil(rows / hot_lead_rows)`` join tasks (at most
+    ``MAX_VISITOR_SPLITS``) and its clicks copied to each, so one visitor
+    holding a large share of all leads does not land in a single task. The
+    join is keyed on (visitor, split); every lead row meets every click of its
+    visitor exactly once, so the result is the same as without splitting.
     """
+    if hot_lead_rows < 1:
+        raise ValueError(f"hot_lead_rows must be at least 1, got {hot_lead_rows}")
     if instants is None:
         instants = clicks.select(
             "visitor_id", F.col("visit_date").alias("last_paid_click_date")
@@ -130,31 +147,60 @@ def credit_leads(
     lead_columns = [*_LEAD_COLUMNS, *extra_lead_columns]
     known_leads = leads.where(F.col("visitor_id").isNotNull())
     lead_types = {f.name: f.dataType for f in leads.schema.fields}
-    lead_rows = known_leads.select(
-        F.col("visitor_id").alias("_lead_visitor"), F.lit(False).alias("_no_lead"), *lead_columns
+    per_visitor = known_leads.groupBy(F.col("visitor_id").alias("_lead_visitor")).agg(
+        F.max("created_at").alias("_latest_lead"), F.count(F.lit(1)).alias("_lead_rows")
+    )
+    # At most (lead rows / hot_lead_rows) visitors qualify, which bounds the broadcast.
+    hot = F.broadcast(
+        per_visitor.where(F.col("_lead_rows") > hot_lead_rows).select(
+            F.col("_lead_visitor").alias("_hot_visitor"),
+            F.least(F.lit(MAX_VISITOR_SPLITS), F.ceil(F.col("_lead_rows") / F.lit(hot_lead_rows)))
+            .cast("int")
+            .alias("_splits"),
+        )
     )
-    latest_lead = known_leads.groupBy(F.col("visitor_id").alias("_lead_visitor")).agg(
-        F.max("created_at").alias("_latest_lead")
+    # The split of a lead row depends on its content and on the index of the
+    # input partition it is read in, which a re-run task reproduces; copies of
+    # one lead read in different partitions are spread too.
+    lead_split = F.coalesce(
+        F.pmod(F.xxhash64("lead_id", "created_at", F.spark_partition_id()), F.col("_splits")).cast("int"),
+        F.lit(0),
+    )
+    lead_rows = known_leads.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left").select(
+        F.col("visitor_id").alias("_lead_visitor"),
+        lead_split.alias("_lead_split"),
+        F.lit(False).alias("_no_lead"),
+        *lead_columns,
     )
     markers = (
         instants.where(F.col("visitor_id").isNotNull() & F.col("last_paid_click_date").isNotNull())
-        .join(latest_lead, F.col("visitor_id") == F.col("_lead_visitor"), "left")
+        .join(per_visitor, F.col("visitor_id") == F.col("_lead_visitor"), "left")
         .where(F.col("_latest_lead").isNull() | (F.col("_latest_lead") < F.col("last_paid_click_date")))
         .select(
             F.col("visitor_id").alias("_lead_visitor"),
+            F.lit(0).alias("_lead_split"),
             F.lit(True).alias("_no_lead"),
             *[F.lit(None).cast(lead_types[c]).alias(c) for c in lead_columns],
         )
     )
     candidates = lead_rows.unionByName(markers)
+    click_columns = clicks.columns
+    split_clicks = (
+        clicks.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left")
+        .select(
+            *click_columns,
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)).alias("_click_split"),
+        )
+    )
     return (
         candidates.join(
-            clicks,
-            (candidates["_lead_visitor"] == clicks["visitor_id"])
-            & (candidates["_no_lead"] | (candidates["created_at"] >= clicks["visit_date"])),
+            split_clicks,
+            (candidates["_lead_visitor"] == split_clicks["visitor_id"])
+            & (candidates["_lead_split"] == split_clicks["_click_split"])
+            & (candidates["_no_lead"] | (candidates["created_at"] >= split_clicks["visit_date"])),
             "inner",
         )
-        .drop("_lead_visitor", "_no_lead")
+        .drop("_lead_visitor", "_lead_split", "_no_lead", "_click_split")
     )
 
 

@@ -12,7 +12,10 @@ import random
 
 import pytest
 
+from clickcredit import operators as ops
 from clickcredit import schemas
+from clickcredit.operators import campaigns, clicks
+from clickcredit.sources.tables import read_leads, read_sessions
 from clickcredit.plans import queries as q
 from oracle import assert_same_rows
 from test_reference_sql import REFERENCE_SQL
@@ -74,3 +77,28 @@ def hot_folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_hot_keys_match_reference_sql(spark, hot_folder, name):
     assert_same_rows(getattr(q, name)(spark, hot_folder), hot_folder, REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("hot_lead_rows", [1, 5, 40])
+def test_split_hot_visitor_gives_the_same_attribution(spark, hot_folder, hot_lead_rows):
+    sessions, leads = read_sessions(spark, hot_folder), read_leads(spark, hot_folder)
+    instants = ops.last_paid_time(sessions.where(sessions.visitor_id.isNotNull() & sessions.visit_date.isNotNull()))
+    credited = ops.credit_leads(clicks.paid_clicks(sessions), leads, instants, hot_lead_rows=hot_lead_rows)
+    assert_same_rows(credited.select(*schemas.ATTRIBUTION_COLUMNS), hot_folder, clicks.ATTRIBUTE_LEADS_SQL)
+
+
+def test_split_hot_visitor_gives_the_same_daily_outcomes(spark, hot_folder):
+    sessions, leads = read_sessions(spark, hot_folder), read_leads(spark, hot_folder)
+    known = sessions.where(sessions.visitor_id.isNotNull() & sessions.visit_date.isNotNull())
+    outcomes = campaigns.outcomes_of_clicks(
+        ops.last_paid_sessions_any_medium(sessions), leads, instants=ops.last_paid_time(known), hot_lead_rows=3
+    )
+    assert_same_rows(outcomes, hot_folder, campaigns.DAILY_OUTCOMES_SQL)
+
+
+def test_hot_visitor_leads_are_spread_over_tasks(spark, hot_folder):
+    sessions, leads = read_sessions(spark, hot_folder), read_leads(spark, hot_folder)
+    instants = ops.last_paid_time(sessions.where(sessions.visitor_id.isNotNull() & sessions.visit_date.isNotNull()))
+    credited = ops.credit_leads(clicks.paid_clicks(sessions), leads, instants, hot_lead_rows=5)
+    plan = credited._jdf.queryExecution().executedPlan().toString()
+    assert "_lead_split" in plan and "_click_split" in plan
