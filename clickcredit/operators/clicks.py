@@ -30,7 +30,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, is_paid
@@ -109,6 +109,38 @@ def visits_at(sessions: DataFrame, instants: DataFrame) -> DataFrame:
     ).select(*_VISIT_COLUMNS)
 
 
+def hot_visitor_splits(counts: DataFrame, visitor: str, rows: str, hot_rows: int) -> DataFrame:
+    """Broadcast list of hot visitors and their split counts: ``_hot_visitor, _splits``.
+
+    ``counts`` holds one row per visitor with its row count in ``rows``.
+    Visitors with more than ``hot_rows`` rows get ``ceil(rows / hot_rows)``
+    splits, at most ``MAX_VISITOR_SPLITS``. At most (total rows / hot_rows)
+    visitors qualify, which bounds the broadcast.
+    """
+    if hot_rows < 1:
+        raise ValueError(f"hot_rows must be at least 1, got {hot_rows}")
+    return F.broadcast(
+        counts.where(F.col(rows) > hot_rows).select(
+            F.col(visitor).alias("_hot_visitor"),
+            F.least(F.lit(MAX_VISITOR_SPLITS), F.ceil(F.col(rows) / F.lit(hot_rows))).cast("int").alias("_splits"),
+        )
+    )
+
+
+def split_of(row_hash: Column) -> Column:
+    """Split of a row after a left join with :func:`hot_visitor_splits`: 0 unless its visitor is hot."""
+    return F.coalesce(F.pmod(row_hash, F.col("_splits")).cast("int"), F.lit(0))
+
+
+def copy_per_split(df: DataFrame, hot: DataFrame, visitor: str) -> DataFrame:
+    """``df`` plus ``_click_split``: rows of hot visitors copied once per split, others once with split 0."""
+    columns = df.columns
+    return df.join(hot, F.col(visitor) == F.col("_hot_visitor"), "left").select(
+        *columns,
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)).alias("_click_split"),
+    )
+
+
 def credit_leads(
     clicks: DataFrame,
     leads: DataFrame,
@@ -138,8 +170,6 @@ def credit_leads(
     join is keyed on (visitor, split); every lead row meets every click of its
     visitor exactly once, so the result is the same as without splitting.
     """
-    if hot_lead_rows < 1:
-        raise ValueError(f"hot_lead_rows must be at least 1, got {hot_lead_rows}")
     if instants is None:
         instants = clicks.select(
             "visitor_id", F.col("visit_date").alias("last_paid_click_date")
@@ -150,22 +180,10 @@ def credit_leads(
     per_visitor = known_leads.groupBy(F.col("visitor_id").alias("_lead_visitor")).agg(
         F.max("created_at").alias("_latest_lead"), F.count(F.lit(1)).alias("_lead_rows")
     )
-    # At most (lead rows / hot_lead_rows) visitors qualify, which bounds the broadcast.
-    hot = F.broadcast(
-        per_visitor.where(F.col("_lead_rows") > hot_lead_rows).select(
-            F.col("_lead_visitor").alias("_hot_visitor"),
-            F.least(F.lit(MAX_VISITOR_SPLITS), F.ceil(F.col("_lead_rows") / F.lit(hot_lead_rows)))
-            .cast("int")
-            .alias("_splits"),
-        )
-    )
-    # The split of a lead row depends on its content and on the index of the
-    # input partition it is read in, which a re-run task reproduces; copies of
-    # one lead read in different partitions are spread too.
-    lead_split = F.coalesce(
-        F.pmod(F.xxhash64("lead_id", "created_at", F.spark_partition_id()), F.col("_splits")).cast("int"),
-        F.lit(0),
-    )
+    hot = hot_visitor_splits(per_visitor, "_lead_visitor", "_lead_rows", hot_lead_rows)
+    # Content plus the input partition's index: a re-run task reproduces it,
+    # and copies of one lead read in different partitions are spread too.
+    lead_split = split_of(F.xxhash64("lead_id", "created_at", F.spark_partition_id()))
     lead_rows = known_leads.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left").select(
         F.col("visitor_id").alias("_lead_visitor"),
         lead_split.alias("_lead_split"),
@@ -184,14 +202,7 @@ def credit_leads(
         )
     )
     candidates = lead_rows.unionByName(markers)
-    click_columns = clicks.columns
-    split_clicks = (
-        clicks.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left")
-        .select(
-            *click_columns,
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)).alias("_click_split"),
-        )
-    )
+    split_clicks = copy_per_split(clicks, hot, "visitor_id")
     return (
         candidates.join(
             split_clicks,

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS, is_paid
 from clickcredit.functions.reasons import normalised_reason
-from clickcredit.operators.clicks import credit_paid_clicks
+from clickcredit.operators.clicks import (
+    HOT_VISITOR_LEAD_ROWS,
+    copy_per_split,
+    credit_paid_clicks,
+    hot_visitor_splits,
+    split_of,
+)
 from clickcredit.schemas import UTM
 
 # Share of attributed leads the lead-lag reports cover.
@@ -151,14 +157,17 @@ def closing_reasons_by_channel(attributed: DataFrame) -> DataFrame:
     )
 
 
-def unattributed_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
+def unattributed_leads(
+    sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, hot_lead_rows: int = HOT_VISITOR_LEAD_ROWS
+) -> DataFrame:
     """Leads no last paid click is credited with, one row per lead_id, with the reason.
 
     A lead is credited exactly when its visitor has a last paid click and the
     lead was created at or after it, so one join with the per-visitor click
     time decides it: ``no_visitor`` (NULL visitor), ``no_paid_click`` (no paid
     visit with a time) or ``not_after_click`` (created before the click, or
-    without a time).
+    without a time). A visitor with more than ``hot_lead_rows`` leads is split
+    over several join tasks, as in :func:`clickcredit.operators.clicks.credit_leads`.
     """
     clicks = (
         sessions.where(is_paid("medium", organic) & F.col("visitor_id").isNotNull())
@@ -167,7 +176,22 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, organic: str = ORG
         .where(F.col("_click").isNotNull())
     )
     one_per_lead = leads.where(F.col("lead_id").isNotNull()).dropDuplicates(["lead_id"])
-    joined = one_per_lead.join(clicks, one_per_lead["visitor_id"] == clicks["_visitor"], "left")
+    per_visitor = (
+        one_per_lead.where(F.col("visitor_id").isNotNull())
+        .groupBy(F.col("visitor_id").alias("_lead_visitor"))
+        .agg(F.count(F.lit(1)).alias("_lead_rows"))
+    )
+    hot = hot_visitor_splits(per_visitor, "_lead_visitor", "_lead_rows", hot_lead_rows)
+    split_leads = one_per_lead.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left").select(
+        *one_per_lead.columns, split_of(F.xxhash64("lead_id")).alias("_lead_split")
+    )
+    split_clicks = copy_per_split(clicks, hot, "_visitor")
+    joined = split_leads.join(
+        split_clicks,
+        (split_leads["visitor_id"] == split_clicks["_visitor"])
+        & (split_leads["_lead_split"] == split_clicks["_click_split"]),
+        "left",
+    )
     reason = (
         F.when(F.col("visitor_id").isNull(), F.lit("no_visitor"))
         .when(F.col("_click").isNull(), F.lit("no_paid_click"))

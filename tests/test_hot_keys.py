@@ -14,7 +14,7 @@ import pytest
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.operators import campaigns, clicks
+from clickcredit.operators import campaigns, clicks, reports
 from clickcredit.sources.tables import read_leads, read_sessions
 from clickcredit.plans import queries as q
 from oracle import assert_same_rows
@@ -102,3 +102,10 @@ def test_hot_visitor_leads_are_spread_over_tasks(spark, hot_folder):
     credited = ops.credit_leads(clicks.paid_clicks(sessions), leads, instants, hot_lead_rows=5)
     plan = credited._jdf.queryExecution().executedPlan().toString()
     assert "_lead_split" in plan and "_click_split" in plan
+
+
+@pytest.mark.parametrize("hot_lead_rows", [1, 7])
+def test_split_hot_visitor_gives_the_same_unattributed_leads(spark, hot_folder, hot_lead_rows):
+    sessions, leads = read_sessions(spark, hot_folder), read_leads(spark, hot_folder)
+    got = ops.unattributed_leads(sessions, leads, hot_lead_rows=hot_lead_rows)
+    assert_same_rows(got, hot_folder, reports.UNATTRIBUTED_LEADS_SQL)
