@@ -97,3 +97,17 @@ def test_daily_campaign_update_equals_full_build(spark, vs, ls, spend, share):
     build_daily_campaigns(old[0], old[1], old[2], root)
     updated = upsert_daily_campaigns(every[0], every[1], every[2], new[0], new[1], new[2], root)
     assert _rows(updated) == _rows(ops.daily_campaigns(every[0], every[1], *every[2]))
+
+
+@SETTINGS
+@given(st.lists(visit, max_size=12), lead_rows(), st.integers(min_value=1, max_value=3))
+def test_splitting_hot_visitors_changes_no_result(spark, vs, ls, hot_lead_rows):
+    sessions, leads = sessions_df(spark, vs).repartition(3), leads_df(spark, ls).repartition(2)
+    known = sessions.where(sessions.visitor_id.isNotNull() & sessions.visit_date.isNotNull())
+    clicks = ops.last_paid_sessions_any_medium(sessions)
+    whole = ops.credit_leads(clicks, leads, ops.last_paid_time(known))
+    split = ops.credit_leads(clicks, leads, ops.last_paid_time(known), hot_lead_rows=hot_lead_rows)
+    assert _rows(whole) == _rows(split)
+    assert _rows(ops.unattributed_leads(sessions, leads)) == _rows(
+        ops.unattributed_leads(sessions, leads, hot_lead_rows=hot_lead_rows)
+    )
