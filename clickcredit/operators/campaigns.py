@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS
 from clickcredit.operators.clicks import (
     HOT_VISITOR_LEAD_ROWS,
+    click_instants,
     credit_leads,
     last_paid_sessions_any_medium,
-    last_paid_time,
 )
 from clickcredit.operators.spend import combined_spend
 from clickcredit.schemas import DAILY_CAMPAIGN_COLUMNS, UTM
@@ -41,8 +41,7 @@ def daily_outcomes(
     organic: str = ORGANIC,
 ) -> DataFrame:
     """Visitors, leads, purchases and revenue per click day and UTM triple, before spend."""
-    known = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-    instants = last_paid_time(known, organic)
+    instants = click_instants(sessions, organic)
     clicks = last_paid_sessions_any_medium(sessions, organic)
     return outcomes_of_clicks(clicks, leads, purchase_status, instants)
 

@@ -13,8 +13,10 @@ Scale notes
 * ``last_paid_sessions`` ranks paid visits per visitor. Catalyst turns the
   ``rank() == 1`` filter into a ``WindowGroupLimit`` on both sides of the
   shuffle, so each map task ships only its local latest visits: the shuffle
-  carries about one row per visitor per task, not all paid visits, and a hot
-  visitor cannot overload one reducer.
+  carries about one row per visitor per task, not all paid visits. Ties at the
+  latest instant all survive that limit, so visitors with very many paid
+  visits (possibly many copies of one visit) are taken out of the window and
+  their winners picked by a broadcast filter where the visits are read.
 * ``last_paid_sessions_any_medium`` adds the unpaid visits at the winning
   instant with an equi-join on (visitor, time). Keying the shuffle on both
   columns spreads a hot visitor's visits over all partitions.
@@ -43,6 +45,9 @@ _LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id
 HOT_VISITOR_LEAD_ROWS = 1_000_000
 # Most join tasks one visitor's leads are split over.
 MAX_VISITOR_SPLITS = 4096
+# Paid visits of one visitor above which its last paid click is picked by a
+# broadcast filter instead of the ranked window.
+HOT_VISITOR_VISITS = 1_000_000
 
 
 def last_paid_time(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
@@ -62,20 +67,63 @@ def _known_visits(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
 
 
-def last_paid_sessions(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
-    """Every paid visit at its visitor's last paid instant, ties and repeats kept.
+def paid_visit_stats(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
+    """Per visitor with a paid visit that has a time: ``visitor_id, last_paid_click_date, paid_visits``.
 
-    Columns: visitor_id, visit_date, source, medium, campaign.
+    One aggregate serves both the click instants and the hot-visitor list, so
+    a query that needs both shuffles it once.
     """
-    latest_first = Window.partitionBy("visitor_id").orderBy(F.col("visit_date").desc())
     return (
         _known_visits(sessions)
         .where(is_paid("medium", organic))
-        .select(*_VISIT_COLUMNS)
+        .groupBy("visitor_id")
+        .agg(F.max("visit_date").alias("last_paid_click_date"), F.count(F.lit(1)).alias("paid_visits"))
+    )
+
+
+def click_instants(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
+    """``visitor_id, last_paid_click_date`` of every visitor with a paid visit that has a time."""
+    # The filter is always true; it keeps the count in the aggregate, so the
+    # aggregate is the same as the hot list's and is computed once.
+    return (
+        paid_visit_stats(sessions, organic)
+        .where(F.col("paid_visits") > 0)
+        .select("visitor_id", "last_paid_click_date")
+    )
+
+
+def last_paid_sessions(
+    sessions: DataFrame, organic: str = ORGANIC, hot_visits: int = HOT_VISITOR_VISITS
+) -> DataFrame:
+    """Every paid visit at its visitor's last paid instant, ties and repeats kept.
+
+    Columns: visitor_id, visit_date, source, medium, campaign.
+
+    Visitors with more than ``hot_visits`` paid visits skip the ranked window:
+    their click instants are broadcast (at most one row per ``hot_visits``
+    paid visits) and their winning visits are picked by a filter where they
+    are read, with no shuffle, so even many identical copies of one visit
+    stay spread over the tasks that read them.
+    """
+    if hot_visits < 1:
+        raise ValueError(f"hot_visits must be at least 1, got {hot_visits}")
+    paid = _known_visits(sessions).where(is_paid("medium", organic)).select(*_VISIT_COLUMNS)
+    hot = F.broadcast(
+        paid_visit_stats(sessions, organic)
+        .where(F.col("paid_visits") > hot_visits)
+        .select(F.col("visitor_id").alias("_hot_visitor"), F.col("last_paid_click_date").alias("_hot_instant"))
+    )
+    latest_first = Window.partitionBy("visitor_id").orderBy(F.col("visit_date").desc())
+    ranked = (
+        paid.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left_anti")
         .withColumn("_rank", F.rank().over(latest_first))
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
+    hot_winners = paid.join(
+        hot, (F.col("visitor_id") == F.col("_hot_visitor")) & (F.col("visit_date") == F.col("_hot_instant")), "inner"
+    ).select(*_VISIT_COLUMNS)
+    return ranked.unionByName(hot_winners)
 
 
 def last_paid_sessions_any_medium(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
@@ -87,7 +135,7 @@ def last_paid_sessions_any_medium(sessions: DataFrame, organic: str = ORGANIC) -
     that needs no second sort. Columns as in :func:`last_paid_sessions`.
     """
     paid = last_paid_sessions(sessions, organic)
-    instants = last_paid_time(_known_visits(sessions), organic)
+    instants = click_instants(sessions, organic)
     unpaid = _known_visits(sessions).where(~is_paid("medium", organic))
     return paid.unionByName(visits_at(unpaid, instants))
 
@@ -240,7 +288,7 @@ def credit_paid_clicks(
     sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, extra_lead_columns: tuple[str, ...] = ()
 ) -> DataFrame:
     """Last paid clicks with their credited leads (see :func:`credit_leads`)."""
-    instants = last_paid_time(_known_visits(sessions), organic)
+    instants = click_instants(sessions, organic)
     return credit_leads(paid_clicks(sessions, organic), leads, instants, extra_lead_columns)
 
 

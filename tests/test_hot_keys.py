@@ -109,3 +109,10 @@ def test_split_hot_visitor_gives_the_same_unattributed_leads(spark, hot_folder,
     sessions, leads = read_sessions(spark, hot_folder), read_leads(spark, hot_folder)
     got = ops.unattributed_leads(sessions, leads, hot_lead_rows=hot_lead_rows)
     assert_same_rows(got, hot_folder, reports.UNATTRIBUTED_LEADS_SQL)
+
+
+@pytest.mark.parametrize("hot_visits", [1, 30])
+def test_hot_visitor_clicks_picked_without_the_window_match(spark, hot_folder, hot_visits):
+    sessions = read_sessions(spark, hot_folder)
+    got = ops.last_paid_sessions(sessions, hot_visits=hot_visits)
+    assert_same_rows(got, hot_folder, clicks.LAST_PAID_SESSIONS_SQL)
