@@ -116,3 +116,18 @@ def test_hot_visitor_clicks_picked_without_the_window_match(spark, hot_folder, h
     sessions = read_sessions(spark, hot_folder)
     got = ops.last_paid_sessions(sessions, hot_visits=hot_visits)
     assert_same_rows(got, hot_folder, clicks.LAST_PAID_SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_every_hot_path_forced_on_shared_tables(spark, data_dir, table_set):
+    folder = f"{data_dir}/{table_set}"
+    sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)
+    instants = clicks.click_instants(sessions)
+    assert_same_rows(ops.last_paid_sessions(sessions, hot_visits=1), folder, clicks.LAST_PAID_SESSIONS_SQL)
+    credited = ops.credit_leads(clicks.paid_clicks(sessions), leads, instants, hot_lead_rows=1)
+    assert_same_rows(credited.select(*schemas.ATTRIBUTION_COLUMNS), folder, clicks.ATTRIBUTE_LEADS_SQL)
+    outcomes = campaigns.outcomes_of_clicks(
+        ops.last_paid_sessions_any_medium(sessions), leads, instants=instants, hot_lead_rows=1
+    )
+    assert_same_rows(outcomes, folder, campaigns.DAILY_OUTCOMES_SQL)
+    assert_same_rows(ops.unattributed_leads(sessions, leads, hot_lead_rows=1), folder, reports.UNATTRIBUTED_LEADS_SQL)
