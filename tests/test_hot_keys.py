@@ -131,3 +131,12 @@ def test_every_hot_path_forced_on_shared_tables(spark, data_dir, table_set):
     )
     assert_same_rows(outcomes, folder, campaigns.DAILY_OUTCOMES_SQL)
     assert_same_rows(ops.unattributed_leads(sessions, leads, hot_lead_rows=1), folder, reports.UNATTRIBUTED_LEADS_SQL)
+
+
+def test_hot_visitors_leave_the_window_by_broadcast(spark, hot_folder):
+    sessions = read_sessions(spark, hot_folder)
+    df = ops.last_paid_sessions(sessions, hot_visits=30)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "LeftAnti" in final
+    assert "WindowGroupLimit" in final
