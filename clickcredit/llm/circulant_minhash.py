@@ -9,7 +9,7 @@ pairs; every link is then confirmed by the exact similarity of the two sets.
 from __future__ import annotations
 
 import hashlib
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,16 +93,14 @@ def _features(texts: pa.Array) -> pa.Array:
     )
 
 
-_recent = lru_cache(maxsize=64)(shingles)
+def _sets(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(t.as_py() or "").view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
-def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = _recent(a.as_py()), _recent(b.as_py())
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
-    return pa.array(found, pa.bool_())
+def _similar(a: str, b: str) -> Column:
+    """Whether the full sets of two sides are similar enough."""
+    common = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
+    return 100 * common >= SIMILAR_PERCENT * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - common)
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -117,16 +115,6 @@ def _may_be_similar(a: str, b: str) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    return (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(F.arrow_udf(_similar, "boolean")("text_a", "text_b"))
-        .select("a", "b")
-    )
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -150,17 +138,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = stored(buckets.join(sizes.where("n > 1"), "band"), "shared")
     traits = classes.select("id", "n_shingles", "bits")
     wanted = shared.select("id").distinct()
-    texts = stored(docs.join(wanted, "id", "left_semi"), "texts")
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        a, b = traits.alias("a"), traits.alias("b")
-        named = pairs.distinct().alias("p")
-        joined = named.join(a, F.col("p.a") == F.col("a.id")).join(b, F.col("p.b") == F.col("b.id"))
-        return joined.where(_may_be_similar("a", "b")).select("p.a", "p.b")
+    find = F.arrow_udf(_sets, "array<long>")
+    sets = stored(docs.join(wanted, "id", "left_semi").select("id", find("text").alias("shingles")), "sets")
 
     ends = shared.select(F.col("low").alias("a"), F.col("id").alias("b"))
     ends = ends.union(shared.where("n > 2").select(F.col("id").alias("a"), F.col("high").alias("b"))).where("a != b")
-    links = stored(_confirmed(plausible(ends), texts), "links")
+    a, b = traits.alias("a"), traits.alias("b")
+    plausible = (
+        ends.distinct().alias("p")
+        .join(a, F.col("p.a") == F.col("a.id")).join(b, F.col("p.b") == F.col("b.id"))
+        .where(_may_be_similar("a", "b")).select("p.a", "p.b").alias("p")
+    )
+    a, b = (sets.withColumn("n_shingles", F.size("shingles")).alias(x) for x in "ab")
+    links = stored(
+        plausible.join(a, F.col("p.a") == F.col("a.id"))
+        .join(b, (F.col("p.b") == F.col("b.id")) & _similar("a", "b")).select("p.a", "p.b"),
+        "links",
+    )
 
     # Buckets of three or more classes can hide links between classes in neither end's component.
     joined = connected_components(links)
@@ -169,22 +163,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("band", "id", F.coalesce("component", "id").alias("component"))
     )
     mixed = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    # Their full sets go along, so the join itself confirms a pair, in the first band the two share.
     open_members = stored(
-        members.join(mixed.where("least != most"), "band").join(traits, "id")
-        .select("band", "id", "component", "n_shingles", "bits"),
+        members.join(mixed.where("least != most"), "band").join(classes.drop("set_id"), "id").join(sets, "id")
+        .select("band", "id", "component", "n_shingles", "bits", "bands", "shingles"),
         "open",
     )
-    rest = (
-        open_members.alias("a")
-        .join(
-            open_members.alias("b"),
-            (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-            & _may_be_similar("a", "b"),
-        )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
+    first_shared = F.array_min(F.array_intersect("a.bands", "b.bands"))
+    rest = open_members.alias("a").join(
+        open_members.alias("b"),
+        (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
+        & _may_be_similar("a", "b") & (first_shared == F.col("a.band")) & _similar("a", "b"),
     )
-    components = connected_components(links.union(_confirmed(rest, texts)))
+    components = connected_components(links.union(rest.select("a.id", "b.id")))
 
     groups = (
         classes.select("set_id", "id").join(components, "id", "left")

@@ -22,12 +22,12 @@ from clickcredit.llm.common import connected_components, read_table, stored
 
 LEAST_COSINE = 0.9
 #: Vectors on which cluster centres are fitted, and vectors of one graph at most (about).
-CENTRE_SAMPLE, GRAPH_ROWS, MOST_CENTRES = 20_000, 2_000, 1_024
+CENTRE_SAMPLE, GRAPH_ROWS, MOST_CENTRES = 20_000, 1_000, 1_024
 #: Neighbours of a node, candidates they are chosen from (half near, half random), and
 #: how much closer a kept neighbour must be to a candidate to replace it.
 DEGREE, CANDIDATES, PRUNE = 24, 64, 1.2
 #: Nodes expanded by every search before it may end, and nodes expanded at once.
-BEAM, STEP = 48, 8
+BEAM, STEP = 48, 16
 #: Clusters that a vector belongs to, in the first and in repeated searches.
 OVERLAPS = (2, 4, 8)
 AUDIT_VECTORS, LEAST_RECALL = 1_000, 0.95
@@ -80,35 +80,34 @@ def build_graph(x: np.ndarray) -> list[np.ndarray]:
 
 def search(queries: np.ndarray, x: np.ndarray, graph: list[np.ndarray]) -> np.ndarray:
     """For each query, which rows of ``x`` were found within range. All rows are of unit length."""
-    width = max(1, max(len(g) for g in graph))
-    table = np.full((len(x) + 1, width), len(x))
-    for i, neighbours in enumerate(graph):
-        table[i, : len(neighbours)] = neighbours
+    degree = np.array([len(g) for g in graph])
+    first, neighbours = np.cumsum(degree) - degree, np.concatenate(graph).astype(np.int64)
     medoid = int((x @ x.mean(axis=0)).argmax())
-    known = np.full((len(queries), len(x) + 1), -3.0)
+    known = np.full((len(queries), len(x)), -3, np.float32)
     known[:, medoid] = queries @ x[medoid]
     waiting = known.copy()
-    padded = np.concatenate([x, np.zeros((1, x.shape[1]))])
-    active, expanded = np.arange(len(queries)), 0
+    within = np.zeros(known.shape, bool)
+    within[:, medoid] = queries @ x[medoid] >= LEAST_COSINE
+    active, expanded, size = np.arange(len(queries)), 0, min(STEP, len(x))
     while True:
-        size = min(STEP, len(x))
-        best = np.argpartition(-waiting[active], size - 1, axis=1)[:, :size]
-        values = np.take_along_axis(waiting[active], best, 1)
-        wanted = (values > -2) & ((values >= LEAST_COSINE) | (expanded < BEAM))
-        going = wanted.any(axis=1)
-        active, best, wanted = active[going], best[going], wanted[going]
-        if not len(active):
-            break
-        nodes = np.where(wanted, best, len(x))
-        waiting[active[:, None], nodes] = -3
-        found = table[nodes].reshape(len(active), -1)
-        row, column = np.nonzero(known[active[:, None], found] == -3)
-        row, column = active[row], found[row, column]
-        value = np.where(column < len(x), np.einsum("ij,ij->i", queries[row], padded[column]), -3)
-        known[row, column] = value
-        waiting[row, column] = value
+        left = waiting[active]
+        best = np.argpartition(-left, size - 1, axis=1)[:, :size]
+        value = np.take_along_axis(left, best, 1)
+        wanted = (value > -2) & (np.take_along_axis(within[active], best, 1) | (expanded < BEAM))
+        row, column = np.nonzero(wanted)
+        if not len(row):
+            return within
+        node, row = best[row, column], active[row]
+        waiting[row, node] = -3
+        active, count = np.unique(row), degree[node]
+        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        row, column = np.repeat(row, count), neighbours[np.repeat(first[node], count) + at]
+        new = known[row, column] == -3
+        row, column = row[new], column[new]
+        cosine = np.einsum("ij,ij->i", queries[row], x[column])
+        known[row, column] = waiting[row, column] = cosine
+        within[row, column] = cosine >= LEAST_COSINE
         expanded += size
-    return known[:, :-1] >= LEAST_COSINE
 
 
 def _built(rows: pd.DataFrame) -> pd.DataFrame:
@@ -170,7 +169,7 @@ def _links(classes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     assigned = stored(classes.withColumn("shards", F.arrow_udf(nearest, "array<int>")("vector")), "assigned")
     # A cluster with very many vectors is cut into blocks, each with a graph of its own.
     spread = assigned.withColumn("shard", F.explode("shards"))
-    sizes = spread.groupBy("shard").agg(F.ceil(F.count("*") / (2 * GRAPH_ROWS)).cast("int").alias("blocks"))
+    sizes = spread.groupBy("shard").agg(F.ceil(F.count("*") / (4 * GRAPH_ROWS)).cast("int").alias("blocks"))
     placed = spread.join(F.broadcast(sizes), "shard").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     )

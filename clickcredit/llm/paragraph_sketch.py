@@ -153,11 +153,10 @@ def _less(digest: Column) -> Column:
 
 def versions(text: Column) -> Column:
     """struct(lines, sentences): digests of a text's lines, and of its sentences if it is short, else null."""
-    sentences = digests(text, SENTENCE_END)
-    return F.struct(
-        digests(text, LINE_END).alias("lines"),
-        F.when(F.size(sentences) <= SHORT_SENTENCES, sentences).alias("sentences"),
-    )
+    both = F.struct(digests(text, LINE_END).alias("lines"), digests(text, SENTENCE_END).alias("sentences"))
+    return _with(both, lambda v: F.struct(
+        v["lines"].alias("lines"), F.when(F.size(v["sentences"]) <= SHORT_SENTENCES, v["sentences"]).alias("sentences")
+    ))
 
 
 def fingerprint(version: Column) -> Column:
