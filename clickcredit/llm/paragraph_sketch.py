@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from clickcredit.llm.common import read_table
 
 #: Digests are dealt to tables of about this many, so that long texts take time in proportion.
-TABLE_DIGESTS = 8
+TABLE_DIGESTS = 6
 #: Cells in each third of a table, in the first try and in repeated ones.
-TABLE_CELLS = (8, 24, 96)
+TABLE_CELLS = (10, 20, 64)
 #: Peeling steps; each removes all digests that stand alone in a cell.
-STEPS = 10
+STEPS = 8
 #: Texts with at most this many sentences are compared by sentences, longer ones by lines.
-SHORT_SENTENCES = 24
+SHORT_SENTENCES = 16
 LINE_END, SENTENCE_END = r"\n+", r"[.!?]+\s+|\n+"
 
 #: Rows in a range of neighbouring documents, and most ranges.
@@ -47,10 +47,9 @@ def digests(text: Column, end: str) -> Column:
 
 def _cells_of(digest: Column, cells: int) -> Column:
     """The digest's cell in each third of a table."""
-    places = F.xxhash64(digest, F.lit(cells))
-    return F.array(*(
+    return _with(F.xxhash64(digest, F.lit(cells)), lambda places: F.array(*(
         (F.pmod(F.shiftrightunsigned(places, 20 * i), F.lit(cells)) + i * cells).cast("int") for i in range(3)
-    ))
+    )))
 
 
 def _cell(number: Column, digest: Column, check: Column) -> Column:
@@ -168,7 +167,9 @@ def fingerprint(version: Column) -> Column:
         return F.when(entries.isNotNull(), made)
 
     both = F.array(tables(version["lines"]), tables(version["sentences"]))
-    return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(both, F.lit(i))), 16, "0") for i in range(2))))
+    return _with(both, lambda t: F.lower(
+        F.concat(*(F.lpad(F.hex(F.xxhash64(t, F.lit(i))), 16, "0") for i in range(2)))
+    ))
 
 
 def likeness(a: Column, b: Column) -> Column:
