@@ -30,6 +30,9 @@ IDENTIFIER_PATTERN = r"\b[A-Za-z_]{12,}\b"
 #: Least log-likelihood ratio of a secret: odds of e^12 for it outweigh its rarity.
 LEAST_RATIO = 12.0
 
+#: Weight of a character's overall share in each transition, and of an equal share in that.
+SMOOTHING, EVEN_SHARE = 5.0, 0.01
+
 #: Code points from "+" to "z" cover every character of a token.
 FIRST, CHARACTERS = ord("+"), ord("z") - ord("+") + 1
 REDACTED = "[REDACTED]"
@@ -88,8 +91,10 @@ def labelled_samples(found: DataFrame) -> DataFrame:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each character after each other.
 
-    ``samples`` holds (value, random). Characters outside a token's are skipped,
-    and every transition starts with half a count, so unseen ones stay possible.
+    ``samples`` holds (value, random). Characters outside a token's are skipped.
+    Each transition is smoothed with the character's share in all samples of its
+    kind, and that with an equal share for every character, so characters that
+    neither kind has say nothing.
     """
     pairs = (
         samples.where(F.length("value") > 1)
@@ -98,10 +103,14 @@ def train_ratios(samples: DataFrame) -> list[float]:
         .count()
         .where(F.col("pair").rlike("^[+-z]{2}$"))
     )
-    counts = np.full((2, CHARACTERS, CHARACTERS), 0.5)
+    counts = np.zeros((2, CHARACTERS, CHARACTERS))
     for row in pairs.collect():
         counts[int(row.random), ord(row.pair[0]) - FIRST, ord(row.pair[1]) - FIRST] += row["count"]
-    chances = np.log(counts / counts.sum(axis=2, keepdims=True))
+    shares = counts.sum(axis=1, keepdims=True)
+    shares = (1 - EVEN_SHARE) * shares / np.maximum(shares.sum(axis=2, keepdims=True), 1) + EVEN_SHARE / CHARACTERS
+    chances = np.log((counts + SMOOTHING * shares) / (counts.sum(axis=2, keepdims=True) + SMOOTHING))
+    if not counts.any(axis=(1, 2)).all():
+        return [0.0] * CHARACTERS**2
     return (chances[1] - chances[0]).ravel().tolist()
 
 
