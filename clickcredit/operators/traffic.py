@@ -82,9 +82,14 @@ def organic_vs_paid_as_written(sessions: DataFrame, organic: str = ORGANIC) -> D
         .groupBy(day.alias("_day"))
         .agg(F.count("medium").alias("organic_count"))
     )
-    paid = sessions.where(is_paid("medium", organic)).select(day.alias("visit_date"), "medium")
-    joined = paid.join(organic_days, paid["visit_date"] == organic_days["_day"], "left")
-    return joined.groupBy("visit_date", "organic_count").agg(F.count("medium").alias("not_organic_count"))
+    # Counted before the join: the organic count depends on the day alone, so only daily rows are joined.
+    paid_days = (
+        sessions.where(is_paid("medium", organic))
+        .groupBy(day.alias("visit_date"))
+        .agg(F.count("medium").alias("not_organic_count"))
+    )
+    joined = paid_days.join(organic_days, paid_days["visit_date"] == organic_days["_day"], "left")
+    return joined.select("visit_date", "organic_count", "not_organic_count")
 
 
 def organic_paid_correlation(series: DataFrame) -> DataFrame:

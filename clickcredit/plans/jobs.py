@@ -23,13 +23,14 @@ from clickcredit.functions.channels import is_paid
 from clickcredit.operators.campaigns import attach_spend, outcomes_of_clicks
 from clickcredit.operators.clicks import paid_clicks
 from clickcredit.schemas import ATTRIBUTION_COLUMNS
-from clickcredit.sources.export import export_csv, read_csv
+from clickcredit.sources.export import export_csv, read_csv, stage_csv
 from clickcredit.sources.storage import (
     Manifest,
     StoredTable,
     file_fingerprint,
     new_folder,
     read_text,
+    replace_file,
     work_root,
     write_text_new,
 )
@@ -40,19 +41,40 @@ def job_root(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/clickcredit/{job}"
 
 
+def output_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """The job's output folder for the tables in ``folder``; the next run replaces what it holds."""
+    return f"{job_root(spark, job)}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def publish_with_extract(
+    df: DataFrame, root: str, extract: Callable[[DataFrame], DataFrame], path: str
+) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``root`` and its extract as the CSV file ``path``.
+
+    Both are complete before either replaces its earlier version, so a run
+    that fails while computing leaves both as they were.
+    """
+    spark, store = df.sparkSession, StoredTable(df.sparkSession, root)
+    data = store.write_folder(df)
+    staged = stage_csv(extract(spark.read.schema(df.schema).parquet(data)), path)
+    store.commit(Manifest(parts={"all": data}, schema=df.schema.json()))
+    replace_file(spark, staged, path)
+    return store.read()
+
+
 # Attribution ---------------------------------------------------------------
 
 
 def run_last_paid_click(sessions: DataFrame, leads: DataFrame, out: str) -> DataFrame:
     """Store the attribution table under ``out/attribution`` and its top-ten CSV extract."""
-    spark = sessions.sparkSession
-    table = StoredTable(spark, f"{out}/attribution").replace(ops.attribute_leads(sessions, leads))
-    export_csv(ops.top_attributions(table), f"{out}/attribution_top10.csv")
-    return table
+    attributed = ops.attribute_leads(sessions, leads)
+    return publish_with_extract(
+        attributed, f"{out}/attribution", ops.top_attributions, f"{out}/attribution_top10.csv"
+    )
 
 
 def last_paid_click_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_folder(job_root(spark, "last_paid_click"), prefix="run")
+    out = output_folder(spark, "last_paid_click", folder)
     return run_last_paid_click(read_sessions(spark, folder), read_leads(spark, folder), out)
 
 
@@ -69,14 +91,14 @@ def export_attribution_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_daily_campaigns(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
     """Store the daily campaign table under ``out/daily_campaigns`` and its top-fifteen extract."""
-    spark = sessions.sparkSession
-    table = StoredTable(spark, f"{out}/daily_campaigns").replace(ops.daily_campaigns(sessions, leads, *ad_tables))
-    export_csv(ops.top_daily_campaigns(table), f"{out}/daily_campaigns_top15.csv")
-    return table
+    daily = ops.daily_campaigns(sessions, leads, *ad_tables)
+    return publish_with_extract(
+        daily, f"{out}/daily_campaigns", ops.top_daily_campaigns, f"{out}/daily_campaigns_top15.csv"
+    )
 
 
 def daily_campaign_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_folder(job_root(spark, "daily_campaign"), prefix="run")
+    out = output_folder(spark, "daily_campaign", folder)
     return run_daily_campaigns(
         read_sessions(spark, folder), read_leads(spark, folder), read_ad_tables(spark, folder), out
     )
@@ -118,10 +140,14 @@ def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFra
     lagged = StoredTable(spark, f"{out}/attribution_lag").replace(
         ops.with_lead_lag(ops.credit_leads(paid_winners, leads, instants).select(*ATTRIBUTION_COLUMNS))
     )
-    series = ops.organic_vs_paid(sessions)
+    series = StoredTable(spark, f"{out}/organic_vs_paid").replace(ops.organic_vs_paid(sessions))
     datasets = {
         "daily_traffic": ops.daily_traffic(sessions),
         "daily_leads": ops.daily_leads(leads),
+        "attributed_lead_count": ops.attributed_lead_count(lagged),
+        "leads_by_channel": ops.leads_by_channel(lagged),
+        "visitors_by_channel": ops.visitors_by_channel(lagged),
+        "top_campaigns_by_visitors": ops.top_campaigns_by_visitors(ops.visitors_by_campaign(lagged)),
         "lead_lag_percentile": ops.lead_lag_percentile(lagged),
         "lead_lag_histogram": ops.lead_lag_histogram(lagged),
         "campaign_metrics": ops.campaign_metrics(daily),
@@ -130,14 +156,15 @@ def run_dashboard(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFra
         "funnel": ops.funnel(daily),
         "source_funnel": ops.source_funnel(daily),
         "spend_by_campaign": ops.spend_by_campaign(daily),
+        "spend_by_source": ops.spend_by_source(daily),
         "daily_spend_by_source": ops.daily_spend_by_source(daily),
-        "organic_vs_paid": series,
         "organic_paid_correlation": ops.organic_paid_correlation(series),
     }
     summary = [
         ("winning_visits", f"{out}/winning_visits"),
         ("daily_campaigns", f"{out}/daily_campaigns"),
         ("attribution_lag", f"{out}/attribution_lag"),
+        ("organic_vs_paid", f"{out}/organic_vs_paid"),
     ]
     for name, df in datasets.items():
         StoredTable(spark, f"{out}/{name}").replace(df)

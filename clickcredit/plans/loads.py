@@ -36,13 +36,17 @@ def load_leads(spark: SparkSession, paths: list[str], root: str, fmt: str = "par
 def load_ad_spend(
     spark: SparkSession, paths_by_platform: dict[str, list[str]], root: str, fmt: str = "parquet"
 ) -> IngestResult:
-    """Load each platform's files into one spend table tagged by ``platform``."""
-    result = None
-    for platform, paths in paths_by_platform.items():
-        result = ingest_files(
-            spark, paths, schemas.AD_SPEND, f"{root}/ad_spend", constants={"platform": platform}, fmt=fmt
-        )
-    return result
+    """Load each platform's files into one spend table tagged by ``platform``; the result covers all platforms."""
+    results = [
+        ingest_files(spark, paths, schemas.AD_SPEND, f"{root}/ad_spend", constants={"platform": platform}, fmt=fmt)
+        for platform, paths in paths_by_platform.items()
+    ]
+    return IngestResult(
+        table=results[-1].table,
+        loaded=[f for r in results for f in r.loaded],
+        skipped=[f for r in results for f in r.skipped],
+        rejected=[f for r in results for f in r.rejected],
+    )
 
 
 def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ visitors with new rows are rewritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,19 @@ def distinct_keys(df: DataFrame, key: Column) -> list[str]:
 
 
 def keys_filter(col: Column, keys: Sequence[str]) -> Column:
-    """Rows whose day key is in ``keys`` (a pushed-down date filter plus the NULL day)."""
-    days = [k for k in keys if k != NULL_PART]
-    cond = F.to_date(col).isin([F.lit(d).cast("date") for d in days]) if days else F.lit(False)
+    """Rows whose day key is in ``keys``.
+
+    Runs of days become ranges of the time column itself, which the Parquet
+    scan can use to skip data; a filter on its date could not be pushed down.
+    """
+    days = sorted(date.fromisoformat(k) for k in keys if k != NULL_PART)
+    cond = F.lit(False)
+    while days:
+        start = end = days.pop(0)
+        while days and days[0] <= end + timedelta(days=1):
+            end = days.pop(0)
+        first, after = (F.lit(str(d)).cast("timestamp_ntz") for d in (start, end + timedelta(days=1)))
+        cond = cond | ((col >= first) & (col < after))
     if NULL_PART in keys:
         cond = cond | col.isNull()
     return cond

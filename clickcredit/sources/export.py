@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickcredit.sources.storage import list_files, move_file, new_folder
+from clickcredit.sources.storage import list_files, new_folder, replace_file
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -26,15 +26,16 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
+    # Spark trims text fields when it writes CSV unless told not to.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write the rows of ``df``, in their order, as the single CSV file ``path``.
+def stage_csv(df: DataFrame, path: str) -> str:
+    """Write the rows of ``df``, in their order, as one CSV file in a fresh folder beside ``path``.
 
-    ``df`` must be small (an extract); its rows pass through one task. The
-    file is first written into a fresh sibling folder and then moved into
-    place, so ``path`` never holds a partial file.
+    ``df`` must be small (an extract); its rows pass through one task.
     """
     spark = df.sparkSession
     parent = path.rstrip("/").rsplit("/", 1)[0]
@@ -43,7 +44,15 @@ def export_csv(df: DataFrame, path: str) -> str:
     parts = [f for f in list_files(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-    move_file(spark, parts[0], path)
+    return parts[0]
+
+
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write the small ``df`` as the single CSV file ``path``, in place of an earlier one.
+
+    The finished file is moved into place, so ``path`` never holds a partial file.
+    """
+    replace_file(df.sparkSession, stage_csv(df, path), path)
     return path
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,7 @@ def expand_files(
     for path in paths:
         try:
             reader = spark.read.parquet if fmt == "parquet" else spark.read.text
-            found = reader(path).inputFiles()
+            found = [unquote(f) for f in reader(path).inputFiles()]
         except Exception as exc:  # missing path, unreadable footer
             rejected.append((path, _unreadable(exc)))
             continue
@@ -126,8 +127,14 @@ def expand_files(
     return files
 
 
-def _file_key(path: str) -> str:
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:24]
+def _without_rows(spark: SparkSession, path: str, fmt: str) -> bool:
+    return (spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)).isEmpty()
+
+
+def _file_key(spark: SparkSession, path: str) -> str:
+    """Key of a file by its path as file metadata spells it, with spaces and the like encoded."""
+    encoded = str(spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString())
+    return hashlib.sha256(encoded.encode("utf-8")).hexdigest()[:24]
 
 
 def _typed(raw: DataFrame, schema: T.StructType, constants: dict[str, str], bad: F.Column) -> DataFrame:
@@ -223,11 +230,13 @@ def ingest_files(
                 r[0] for r in spark.read.parquet(folder).where(F.col(_BAD_ROW)).select(_FILE_KEY).distinct().collect()
             }
             for path in list(accepted):
-                part = part_folder(folder, _FILE_KEY, _file_key(path))
-                if _file_key(path) in bad_keys:
+                part = part_folder(folder, _FILE_KEY, _file_key(spark, path))
+                if _file_key(spark, path) in bad_keys:
                     rejected.append((shown_as[path], "values not readable in the declared types"))
                     accepted.remove(path)
                     continue
+                if not exists(spark, part) and _without_rows(spark, path, fmt):
+                    spark.createDataFrame([], out_schema).write.parquet(part)
                 if not exists(spark, part):
                     raise RuntimeError(f"load of {path} wrote no part at {part}; nothing was published")
                 parts[path] = part

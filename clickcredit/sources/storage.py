@@ -87,10 +87,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target`` in one step, in place of a file already there."""
+    jvm = spark._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fs, src = _fs(spark, source)
-    if not fs.rename(src, _jvm_path(spark, target)):
-        raise OSError(f"could not move {source} to {target}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(src, _jvm_path(spark, target), options)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -98,6 +102,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isFile()]
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, lengths and modification times of the file or folder of files ``path``, by one listing."""
+    fs, jpath = _fs(spark, path)
+    found = [(str(s.getPath().getName()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)]
+    return json.dumps(sorted(found))
+
+
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Path, length and modification time of a file, as one string."""
     fs, jpath = _fs(spark, path)
@@ -221,22 +232,16 @@ def part_folder(folder: str, partition_key: str, value: str) -> str:
     return f"{folder}/{partition_key}={value}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-file tools."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 __all__ = [
     "Manifest",
     "StoredTable",
     "exists",
     "file_fingerprint",
     "list_files",
-    "local_path",
-    "move_file",
     "new_folder",
     "part_folder",
     "read_text",
+    "replace_file",
     "work_root",
     "write_text_new",
     "list_names",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import schemas
+from clickcredit.sources.storage import files_fingerprint
 
 
 class SchemaMismatch(ValueError):
@@ -42,8 +43,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose file schema was checked against the declared one in this process.
-_checked: set[tuple[str, str]] = set()
+# Files whose schema was checked in this process, by path and table name.
+_checked: dict[tuple[str, str], str] = {}
 
 
 def check_columns(spark: SparkSession, path: str, schema: T.StructType, what: str) -> None:
@@ -60,17 +61,19 @@ def check_columns(spark: SparkSession, path: str, schema: T.StructType, what: st
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` in the declared schema of ``name``.
 
-    The file schema is checked against the declared one the first time a path
-    is read in a process; after that the declared schema is handed to the
-    reader directly, so building a query does not read file footers again.
+    The file schema is checked against the declared one the first time that a
+    process reads a path, and again when its files have changed. Otherwise the
+    declared schema is handed to the reader directly, so building a query costs
+    a listing but reads no file footers.
     Files whose columns need casting go through
     :mod:`clickcredit.sources.ingest` first.
     """
     schema = schemas.TABLES[name]
     path = table_path(folder, name)
-    if (path, name) not in _checked:
+    files = files_fingerprint(spark, path)
+    if _checked.get((path, name)) != files:
         check_columns(spark, path, schema, name)
-        _checked.add((path, name))
+        _checked[path, name] = files
     return spark.read.schema(schema).parquet(path)
 
 
