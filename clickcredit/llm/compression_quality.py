@@ -49,6 +49,9 @@ class QualityModel:
 
         made = []
         for data in (self.good, self.bad):
+            if not data:
+                made.append(ZstdCompressor(level=LEVEL, write_content_size=False))
+                continue
             words = ZstdCompressionDict(data)
             words.precompute_compress(level=LEVEL)
             made.append(ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False))
@@ -87,8 +90,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
     Held-out documents are never used. Training takes a bounded sample of the
-    others, the labelled documents whose hashed ids are smallest. Raises
-    ValueError when either class has too little text for a dictionary.
+    others, the labelled documents whose hashed ids are smallest. Unless both
+    classes are among those on which the curve is fitted, nothing tells them
+    apart, and every text scores 0.5.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -113,18 +117,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rest = usable.where(~even).orderBy(*order).limit(CALIBRATION_DOCUMENTS)
     raw = _per_text(model, float)
     points = texts.join(F.broadcast(rest), "doc_id").select(raw("text").alias("x"), "quality").collect()
+    if len({p.quality for p in points}) < 2:
+        return model
     slope, intercept = fit_logistic([p.x for p in points], [p.quality for p in points])
     return QualityModel(model.good, model.bad, slope, intercept)
 
 
 def _dictionary(pieces: list[bytes]) -> bytes:
+    """A dictionary trained on ``pieces``, or the pieces themselves where they are too few for that."""
     from zstandard import ZstdError, train_dictionary
 
     size = min(DICTIONARY_BYTES, sum(map(len, pieces)) // 3)
     try:
         return train_dictionary(size, pieces).as_bytes()
-    except (ZstdError, ValueError) as problem:
-        raise ValueError(f"too little labelled text for a dictionary: {len(pieces)} pieces") from problem
+    except (ZstdError, ValueError):
+        return b"".join(pieces)[:DICTIONARY_BYTES]
 
 
 def fit_logistic(xs: list[float], ys: list[int]) -> tuple[float, float]:

@@ -210,13 +210,14 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     Vectors are linked from cosine 0.9 on. Equal vectors are searched once and
     count as one another's links. Null and zero vectors, those with null or
     non-finite components, and those whose length is not the most frequent one
-    link with nothing. Raises RuntimeError if the audit still misses too many
+    link with nothing. A repeated row gives a row of its own. Raises RuntimeError if the audit still misses too many
     links with the widest overlap.
     """
     rows = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(_usable(F.col("vector")))
     length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("vector") == (length.n if length else 0))
+    fits = _usable(F.col("vector")) & (F.size("vector") == (length.n if length else 0))
+    usable = rows.where(fits)
     key = F.sha2(F.to_json(F.struct("vector")), 256)
     keyed = stored(usable.withColumn("key", key), "vectors")
     classes = stored(
@@ -240,11 +241,10 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     groups = classes.select("key", "id", "copies").join(links, "id", "left").join(components, "id", "left").select(
         "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    linked = keyed.select("id", "key").join(groups, "key").drop("key")
-    return (
-        vectors.select("vec_id").join(linked.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    linked = keyed.select("id", "key").join(groups, "key").select("id", "n_links", "component_id")
+    rest = rows.where(~fits).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return linked.union(rest).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
 
 

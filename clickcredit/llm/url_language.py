@@ -7,14 +7,10 @@ calibrated on labelled URLs kept out of the counts.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.common import read_table
+from clickcredit.llm.common import read_table, stored
 from clickcredit.llm.compression_quality import fit_logistic
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,11 +24,11 @@ RULES = {
 }
 #: Longest context in characters. A context is used only where it was seen, so its order varies.
 ORDER = 5
-#: Most character sequences kept in each model, the most frequent first.
-MODEL_SEQUENCES = 200_000
 #: Labelled URLs on which the difference is calibrated.
 CALIBRATION_URLS = 20_000
 START, ALPHABET = "\n", 128
+#: Steps of one in which log-likelihoods are summed.
+PRECISION = 1e9
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,63 +52,71 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-class SequenceModel:
-    """Character chances from sequence counts, interpolated from short to long contexts (Witten-Bell)."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.counts = counts
-        self.totals: dict[str, int] = defaultdict(int)
-        self.kinds: dict[str, int] = defaultdict(int)
-        for sequence, count in counts.items():
-            self.totals[sequence[:-1]] += count
-            self.kinds[sequence[:-1]] += 1
-
-    def log_chance(self, text: str) -> float:
-        total, padded = 0.0, START + text
-        for i in range(1, len(padded)):
-            chance = 1 / ALPHABET
-            for order in range(min(ORDER, i) + 1):
-                context = padded[i - order : i]
-                seen = self.totals.get(context)
-                if not seen:
-                    break
-                kinds = self.kinds[context]
-                chance = (self.counts.get(context + padded[i], 0) + kinds * chance) / (seen + kinds)
-            total += math.log(chance)
-        return total
-
-
-def sequence_counts(urls: DataFrame) -> dict[str, dict[str, int]]:
-    """Counts of all character sequences up to the order, by verdict, from ``urls`` (url, verdict)."""
-    padded = urls.select("verdict", F.concat(F.lit(START), "url").alias("url"))
-    grams = padded.select(
-        "verdict", "url", F.explode(F.sequence(F.lit(2), F.length("url"))).alias("end")
-    ).select("verdict", "url", "end", F.explode(F.sequence(F.lit(0), F.least(F.lit(ORDER), F.col("end") - 1))).alias("order"))
-    counts = grams.groupBy(
-        "verdict", F.substring("url", F.col("end") - F.col("order"), F.col("order") + 1).alias("sequence")
-    ).count()
-    found = {}
-    for verdict in (ALLOW, BLOCK):
-        top = counts.where(F.col("verdict") == verdict).orderBy(F.desc("count"), "sequence").limit(MODEL_SEQUENCES)
-        found[verdict] = {r.sequence: r["count"] for r in top.collect()}
-    return found
-
-
-def _difference(counts: dict[str, dict[str, int]]):
-    """A function of URLs: log-likelihood as accepted minus as rejected, for each character."""
-    models: list[SequenceModel] = []
-
-    def of(urls: pa.Array) -> pa.Array:
-        if not models:
-            models.extend(SequenceModel(counts[v]) for v in (ALLOW, BLOCK))
-        rows = []
-        for url in urls:
-            url = url.as_py() or ""
-            good, bad = (m.log_chance(url) for m in models)
-            rows.append((good - bad) / max(len(url), 1))
-        return pa.array(rows, pa.float64())
-
-    return F.arrow_udf(of, "double")
+def _windows(urls: DataFrame) -> DataFrame:
+    """``urls`` with a row for every character of ``url``: the ``window`` of its longest context and itself."""
+    padded = F.concat(F.lit(START), "url")
+    windows = F.transform(F.sequence(F.lit(2), F.length(padded)), lambda end: F.substring(
+        padded, F.greatest(end - ORDER, F.lit(1)), F.least(end, F.lit(ORDER + 1))
+    ))
+    return urls.where("url != ''").select("*", F.explode(windows).alias("window"))
+
+
+def _contexts(windows: DataFrame) -> DataFrame:
+    """``windows`` with a row for every order: the ``context`` of that many characters before the last one."""
+    n = F.length("window")
+    orders = windows.select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("order"))
+    return orders.select("*", F.substring("window", n - F.col("order"), F.col("order")).alias("context"))
+
+
+def train_models(urls: DataFrame) -> DataFrame:
+    """Both models, counted from ``urls`` (url, verdict): one row for each context that occurs.
+
+    ``next`` maps each following character to its counts. ``total`` and ``kinds``
+    are the number of characters that followed and of different ones.
+    """
+    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in (ALLOW, BLOCK)]
+    seen = _contexts(_windows(urls).groupBy("window").agg(*counts))
+    following = seen.groupBy("context", F.substring("window", -1, 1).alias("character")).agg(
+        *(F.sum(v).alias(v) for v in (ALLOW, BLOCK))
+    )
+    return following.groupBy("context").agg(
+        F.struct(*(F.sum(v).alias(v) for v in (ALLOW, BLOCK))).alias("total"),
+        F.struct(*(F.count_if(F.col(v) > 0).alias(v) for v in (ALLOW, BLOCK))).alias("kinds"),
+        F.map_from_entries(F.collect_list(F.struct("character", F.struct(ALLOW, BLOCK)))).alias("next"),
+    )
+
+
+def _log_chance(steps: Column, verdict: str) -> Column:
+    """Chance of a character, interpolated from the shortest to the longest context seen (Witten-Bell)."""
+    def longer(chance: Column, step: Column) -> Column:
+        total, kinds = step["total"][verdict], step["kinds"][verdict]
+        count = F.coalesce(step["found"][verdict], F.lit(0))
+        return F.when(total > 0, (count + kinds * chance) / (total + kinds)).otherwise(chance)
+
+    return F.log(F.aggregate(steps, F.lit(1 / ALPHABET), longer))
+
+
+def url_differences(urls: DataFrame, models: DataFrame) -> DataFrame:
+    """(url, difference) for the distinct, non-empty ``urls``.
+
+    The difference is the log-likelihood as accepted minus that as rejected, for
+    each character. The models grow with the URLs they are counted from, so they
+    are joined, once for each distinct window. Sums are taken over whole
+    numbers, so their order does not matter.
+    """
+    spelled = _windows(urls.select("url").distinct())
+    step = F.struct("order", "total", "kinds", F.col("next")[F.substring("window", -1, 1)].alias("found"))
+    steps = (
+        _contexts(spelled.select("window").distinct()).join(models, "context")
+        .groupBy("window").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    )
+    ratio = _log_chance(F.col("steps"), ALLOW) - _log_chance(F.col("steps"), BLOCK)
+    ratios = steps.select("window", F.round(ratio * PRECISION).cast("long").alias("ratio"))
+    total = F.coalesce(F.sum("ratio"), F.lit(0)) / PRECISION
+    return (
+        spelled.join(ratios, "window", "left").groupBy("url").agg(total.alias("total"))
+        .select("url", (F.col("total") / F.length("url")).alias("difference"))
+    )
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -131,14 +135,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     labelled = parts.where("decided is not null").select("url", F.col("decided").alias("verdict"))
     kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    difference = _difference(sequence_counts(labelled.where(~kept_out)))
+    models = train_models(labelled.where(~kept_out))
+    differences = stored(url_differences(parts, models), "url-differences")
     sample = labelled.where(kept_out).orderBy(F.xxhash64("url", F.lit(1)), "url").limit(CALIBRATION_URLS)
-    points = sample.select(difference("url").alias("x"), "verdict").collect()
-    slope, intercept = fit_logistic([p.x for p in points], [int(p.verdict == ALLOW) for p in points])
+    points = sample.join(differences, "url").select("difference", "verdict").collect()
+    slope, intercept = fit_logistic([p.difference for p in points], [int(p.verdict == ALLOW) for p in points])
 
-    judged = F.when(F.col("difference") * slope + intercept >= 0, ALLOW).otherwise(BLOCK)
-    return parts.withColumn("difference", difference("url")).select(
-        "page_id", "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"), "difference"
+    difference = F.coalesce("difference", F.lit(0.0))
+    judged = F.when(difference * slope + intercept >= 0, ALLOW).otherwise(BLOCK)
+    return parts.join(differences, "url", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"), difference.alias("difference")
     )
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,8 +134,9 @@ def test_quality_tells_unseen_texts_apart(spark):
     unseen = [r for r in scored if r.held_out and r.doc_id < 400]
     assert sum((r.p >= 0.3) == r.doc_id % 2 for r in unseen) >= 0.95 * len(unseen)
     assert all(0 <= r.p <= 1 for r in scored)
-    with pytest.raises(ValueError, match="too little"):
-        compression_quality.train_quality_model(frame(spark, []), labels)
+    for few, known in ((docs.limit(0), labels), (docs, labels.limit(0)), (docs, labels.where("quality = 1"))):
+        model = compression_quality.train_quality_model(few, known)
+        assert {r.p for r in docs.select(compression_quality.quality_score(docs.text, model).alias("p")).collect()} == {0.5}
 
 
 def test_licences_need_all_sentences_in_order(spark):
@@ -163,6 +166,34 @@ def test_url_rules_win_and_models_judge_the_rest(spark):
     assert (rows[120].host, rows[120].path, rows[120].rule) == ("x.example.org", "/es/1", "example.org/es/")
     assert [rows[i].verdict for i in (0, 60, 120, 124)] == ["allow", "block", "block", "block"]
     assert (rows[122].host, rows[122].path) == ("", "") and len(rows) == len(urls)
+    assert url_language.judge_urls(pages.limit(0)).count() == 0
+    assert {r.verdict for r in url_language.judge_urls(pages, {"absent.example/": "block"}).collect()} == {"allow"}
+
+
+def test_url_models_match_plain_counting(spark):
+    seen = [("abcab", "allow"), ("abd", "allow"), ("xbcx", "block"), ("é/b", "block")]
+    asked = ["abcx", "b", "qqq", "é/b"]
+
+    def log_chance(text: str, verdict: str) -> float:
+        grams = Counter(
+            p[i - k : i + 1]
+            for u, v in seen if v == verdict
+            for p in ["\n" + u] for i in range(1, len(p)) for k in range(min(url_language.ORDER, i) + 1)
+        )
+        total, padded = 0.0, "\n" + text
+        for i in range(1, len(padded)):
+            chance = 1 / url_language.ALPHABET
+            for k in range(min(url_language.ORDER, i) + 1):
+                after = [n for g, n in grams.items() if g[:-1] == padded[i - k : i]]
+                if after:
+                    chance = (grams[padded[i - k : i + 1]] + len(after) * chance) / (sum(after) + len(after))
+            total += math.log(chance)
+        return total
+
+    models = url_language.train_models(spark.createDataFrame(seen, "url string, verdict string"))
+    urls = spark.createDataFrame([(u,) for u in [*asked, asked[0], "", None]], "url string")
+    found = {r.url: r.difference for r in url_language.url_differences(urls, models).collect()}
+    assert found == pytest.approx({u: (log_chance(u, "allow") - log_chance(u, "block")) / len(u) for u in asked}, abs=1e-7)
 
 
 def test_vector_links_match_brute_force(spark):
@@ -179,6 +210,8 @@ def test_vector_links_match_brute_force(spark):
     assert [found[i].n_links for i in range(305)] == [*links, 0, 0, 0, 0, 0]
     assert found[299].component_id == 5 and found[230].component_id == 0 and found[303].kept
     assert flat_graph.near_duplicate_vectors(vectors.where("vec_id > 299")).where("n_links > 0").count() == 0
+    twice = vectors.where("vec_id in (7, 301)")
+    assert flat_graph.near_duplicate_vectors(twice.union(twice)).count() == 4
 
 
 def test_sketches_recover_what_differs(spark):
