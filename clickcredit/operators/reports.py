@@ -176,14 +176,15 @@ def unattributed_leads(
         .where(F.col("_click").isNotNull())
     )
     one_per_lead = leads.where(F.col("lead_id").isNotNull()).dropDuplicates(["lead_id"])
+    # Leads without a visitor skip the join, where they would all meet in one task.
+    with_visitor = one_per_lead.where(F.col("visitor_id").isNotNull())
     per_visitor = (
-        one_per_lead.where(F.col("visitor_id").isNotNull())
-        .groupBy(F.col("visitor_id").alias("_lead_visitor"))
+        with_visitor.groupBy(F.col("visitor_id").alias("_lead_visitor"))
         .agg(F.count(F.lit(1)).alias("_lead_rows"))
     )
     hot = hot_visitor_splits(per_visitor, "_lead_visitor", "_lead_rows", hot_lead_rows)
-    split_leads = one_per_lead.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left").select(
-        *one_per_lead.columns, split_of(F.xxhash64("lead_id")).alias("_lead_split")
+    split_leads = with_visitor.join(hot, F.col("visitor_id") == F.col("_hot_visitor"), "left").select(
+        *with_visitor.columns, split_of(F.xxhash64("lead_id")).alias("_lead_split")
     )
     split_clicks = copy_per_split(clicks, hot, "_visitor")
     joined = split_leads.join(
@@ -193,13 +194,15 @@ def unattributed_leads(
         "left",
     )
     reason = (
-        F.when(F.col("visitor_id").isNull(), F.lit("no_visitor"))
-        .when(F.col("_click").isNull(), F.lit("no_paid_click"))
+        F.when(F.col("_click").isNull(), F.lit("no_paid_click"))
         .when(F.col("created_at").isNull() | (F.col("created_at") < F.col("_click")), F.lit("not_after_click"))
     )
+    columns = ["lead_id", "visitor_id", "created_at", "amount", "status_id"]
     return (
-        joined.select("lead_id", "visitor_id", "created_at", "amount", "status_id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        joined.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+        .unionByName(
+            one_per_lead.where(F.col("visitor_id").isNull()).select(*columns, F.lit("no_visitor").alias("reason"))
+        )
     )
 
 

@@ -27,7 +27,7 @@ from clickcredit.sources.export import export_csv, read_csv, stage_csv
 from clickcredit.sources.storage import (
     Manifest,
     StoredTable,
-    file_fingerprint,
+    files_fingerprint,
     new_folder,
     read_text,
     replace_file,
@@ -187,14 +187,14 @@ def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
 # Resumable attribution -------------------------------------------------------
 
 
-def run_id_of(*frames: DataFrame) -> str:
-    """A run id derived from the input files (paths, sizes, modification times).
+def run_id_of(spark: SparkSession, *paths: str) -> str:
+    """A run id for a run over all rows of the files at ``paths``, from their names, sizes and times.
 
-    Unchanged inputs give the same id, so a restarted run finds the stages a
-    stopped run already finished.
+    Unchanged files give the same id, so a restarted run finds the stages a
+    stopped run already finished. A run over some of their rows, or over data
+    that is in no file, needs an id of its own.
     """
-    spark = frames[0].sparkSession
-    prints = sorted(file_fingerprint(spark, f) for df in frames for f in df.inputFiles())
+    prints = [f"{path}|{files_fingerprint(spark, path)}" for path in paths]
     return hashlib.sha256("\n".join(prints).encode("utf-8")).hexdigest()[:20]
 
 
@@ -221,17 +221,17 @@ def run_stage(spark: SparkSession, run_dir: str, name: str, build: Callable[[],
     return spark.read.parquet(recorded.strip())
 
 
-def resumable_attribution(sessions: DataFrame, leads: DataFrame, out: str, run_id: str | None = None) -> DataFrame:
+def resumable_attribution(sessions: DataFrame, leads: DataFrame, out: str, run_id: str) -> DataFrame:
     """Build and publish the attribution table so that a restart resumes, never doubles.
 
     Stages (last paid clicks, then credited leads) write to fresh folders and
-    record them in marker files; a restart with the same inputs reuses the
-    finished stages and redoes only the rest. Partial folders of a stopped
+    record them in marker files; a restart with the same ``run_id`` reuses the
+    finished stages and redoes only the rest. The id stands for the inputs: give
+    other inputs another one (see :func:`run_id_of`). Partial folders of a stopped
     stage are never read. The table under ``out/attribution`` is published
     once, when complete; restarting after success changes nothing.
     """
     spark = sessions.sparkSession
-    run_id = run_id or run_id_of(sessions, leads)
     run_dir = f"{out}/runs/{run_id}"
     table = StoredTable(spark, f"{out}/attribution")
     published = table.manifest()

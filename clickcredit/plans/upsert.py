@@ -43,10 +43,6 @@ NULL_PART = "none"
 # Hash buckets of the per-visitor click-time table.
 CLICK_BUCKETS = 64
 
-# Write tasks (and files) per bucket of the click-time table, so that a table
-# of billions of visitors is written by CLICK_BUCKETS * CLICK_SPREAD tasks.
-CLICK_SPREAD = 16
-
 
 def day_key(col: Column) -> Column:
     """String part key of a date or timestamp: yyyy-MM-dd, or 'none' for NULL."""
@@ -58,11 +54,6 @@ def bucket_key(visitor: Column, buckets: int = CLICK_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(visitor), F.lit(buckets)).cast("string")
 
 
-def click_spread() -> Column:
-    """Deterministic write-task salt of a click-time row (stable across task retries)."""
-    return F.pmod(F.xxhash64("visitor_id", F.lit("spread")), F.lit(CLICK_SPREAD))
-
-
 def distinct_keys(df: DataFrame, key: Column) -> list[str]:
     """Distinct part keys of ``df``; bounded by the number of days or buckets."""
     return sorted(r[0] for r in df.select(key.alias("_k")).distinct().collect())
@@ -87,6 +78,18 @@ def keys_filter(col: Column, keys: Sequence[str]) -> Column:
     return cond
 
 
+def write_parts(store: StoredTable, df: DataFrame, key: Column) -> dict[str, str]:
+    """Write ``df`` to new folders, one for each value of ``key``; returns them by value.
+
+    Small parts are written by one task each. Adaptive execution gives a large
+    part to as many tasks as its size needs, whatever the number of parts.
+    """
+    keyed = df.withColumn(PART_KEY, key).hint("rebalance", F.col(PART_KEY))
+    folder, prefix = store.write_folder(keyed, partition_key=PART_KEY), f"{PART_KEY}="
+    names = [n for n in list_names(store.spark, folder) if n.startswith(prefix)]
+    return {n[len(prefix) :]: f"{folder}/{n}" for n in names}
+
+
 def store_parts(
     store: StoredTable,
     df: DataFrame,
@@ -94,25 +97,16 @@ def store_parts(
     replaced: Sequence[str] | None,
     base: Manifest | None,
     note: dict | None = None,
-    spread: Column | None = None,
 ) -> int:
     """Publish ``df`` split by ``key``: its parts replace ``replaced`` keys of ``base``.
 
     With ``replaced=None`` the new version holds only ``df``. Returns the
-    published version number. Each part is written by one task (one file),
-    which suits daily aggregates; ``spread``, a deterministic small integer
-    column, lets a large part be written by that many tasks instead.
+    published version number.
     """
-    keyed = df.withColumn(PART_KEY, key)
-    keyed = keyed.repartition(PART_KEY) if spread is None else keyed.repartition(PART_KEY, spread)
-    folder = store.write_folder(keyed, partition_key=PART_KEY)
     parts = dict(base.parts) if (base is not None and replaced is not None) else {}
     for k in replaced or []:
         parts.pop(k, None)
-    prefix = f"{PART_KEY}="
-    for name in list_names(store.spark, folder):
-        if name.startswith(prefix):
-            parts[name[len(prefix) :]] = f"{folder}/{name}"
+    parts |= write_parts(store, df, key)
     return store.commit(Manifest(parts=parts, schema=df.schema.json(), note=note or {}))
 
 
@@ -187,7 +181,6 @@ def build_daily_campaigns(
         None,
         None,
         note={"buckets": buckets},
-        spread=click_spread(),
     )
     daily = StoredTable(spark, f"{root}/daily")
     store_parts(
@@ -261,7 +254,6 @@ def upsert_daily_campaigns(
             buckets,
             clicks_base,
             note={"buckets": n_buckets},
-            spread=click_spread(),
         )
     recomputed = _daily_for_days(sessions, leads, ad_tables, clicks_store.read(clicks_version), days)
     store_parts(

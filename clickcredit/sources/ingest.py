@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -37,6 +38,9 @@ _WIDENS_TO = {
     T.IntegerType(): (T.ShortType(), T.ByteType()),
 }
 
+# Files whose footers or headers are read at the same time, each by a small Spark job.
+READERS = 32
+
 _FILE_KEY = "source_file_key"
 _BAD_ROW = "_bad_row"
 _CORRUPT = "_corrupt_record"
@@ -63,34 +67,25 @@ def _unreadable(exc: Exception) -> str:
     return f"unreadable: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header line of a CSV export."""
-    return spark.read.options(**_CSV_READ).csv(path).columns
+def file_layout(spark: SparkSession, path: str, fmt: str) -> T.StructType | str:
+    """Columns of a file, from its Parquet footer or CSV header, or why it cannot be read."""
+    try:
+        return (spark.read.parquet(path) if fmt == "parquet" else spark.read.options(**_CSV_READ).csv(path)).schema
+    except Exception as exc:  # unreadable footer or header, other format, missing file
+        return _unreadable(exc)
 
 
-def check_file(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> str | None:
-    """Why ``path`` cannot be loaded as ``schema``, or None if it can.
+def check_layout(layout: T.StructType, schema: T.StructType, fmt: str = "parquet") -> str | None:
+    """Why a file with the columns ``layout`` cannot be loaded as ``schema``, or None if it can.
 
-    Parquet files are checked by their footer (names and types). CSV files
-    carry no types, so only the header is checked here; values that do not
-    parse in the declared types reject the file when it is read.
+    CSV files carry no types, so only their column names are checked here;
+    values that do not parse in the declared types reject the file when it is read.
     """
-    if fmt == "csv":
-        try:
-            header = csv_header(spark, path)
-        except Exception as exc:  # missing or unreadable file
-            return _unreadable(exc)
-        missing = [f.name for f in schema.fields if f.name not in header]
-        return f"lacks column(s) {', '.join(missing)}" if missing else None
-    try:
-        actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    except Exception as exc:  # unreadable footer, not Parquet, missing file
-        return _unreadable(exc)
-    problems = []
+    actual, problems = {f.name: f.dataType for f in layout.fields}, []
     for field in schema.fields:
         if field.name not in actual:
             problems.append(f"lacks column {field.name}")
-        elif not readable_as(actual[field.name], field.dataType):
+        elif fmt == "parquet" and not readable_as(actual[field.name], field.dataType):
             problems.append(
                 f"column {field.name} is {actual[field.name].simpleString()}, declared {field.dataType.simpleString()}"
             )
@@ -105,19 +100,18 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def expand_files(
-    spark: SparkSession, paths: list[str], rejected: list[tuple[str, str]], fmt: str = "parquet"
+    spark: SparkSession, paths: list[str], rejected: list[tuple[str, str]]
 ) -> list[tuple[str, str]]:
-    """(name to report, data file) behind ``paths``: a folder stands for every Parquet file in it.
+    """(name to report, data file) behind ``paths``: a folder stands for every file in it.
 
     A file given directly is reported under the path as given. A path that
-    cannot be listed or read is added to ``rejected``.
+    cannot be listed is added to ``rejected``. No file is opened.
     """
     files = []
     for path in paths:
         try:
-            reader = spark.read.parquet if fmt == "parquet" else spark.read.text
-            found = [unquote(f) for f in reader(path).inputFiles()]
-        except Exception as exc:  # missing path, unreadable footer
+            found = [unquote(f) for f in spark.read.text(path).inputFiles()]
+        except Exception as exc:  # missing path
             rejected.append((path, _unreadable(exc)))
             continue
         if len(found) == 1 and qualified_path(spark, found[0]) == qualified_path(spark, path):
@@ -147,16 +141,17 @@ def _typed(raw: DataFrame, schema: T.StructType, constants: dict[str, str], bad:
 
 
 def _read_typed(
-    spark: SparkSession, paths: list[str], schema: T.StructType, constants: dict[str, str], fmt: str
+    spark: SparkSession, layouts: dict[str, T.StructType], schema: T.StructType, constants: dict[str, str], fmt: str
 ) -> DataFrame:
-    """Read accepted files in the declared types, tagged with their file key and bad rows."""
+    """Read accepted files, given with their columns, in the declared types, tagged with their file key and bad rows."""
     frames = []
+    by_layout: dict[str, list[str]] = {}
+    for path, layout in layouts.items():
+        by_layout.setdefault(layout.json(), []).append(path)
     if fmt == "csv":
         declared = {f.name: f.dataType for f in schema.fields}
-        by_header: dict[tuple[str, ...], list[str]] = {}
-        for p in paths:
-            by_header.setdefault(tuple(csv_header(spark, p)), []).append(p)
-        for header, group in by_header.items():
+        for group in by_layout.values():
+            header = layouts[group[0]].names
             layout = T.StructType(
                 [T.StructField(c, declared.get(c, T.StringType())) for c in header]
                 + [T.StructField(_CORRUPT, T.StringType())]
@@ -168,11 +163,9 @@ def _read_typed(
             )
             frames.append(_typed(raw, schema, constants, F.col(_CORRUPT).isNotNull()))
     else:
-        by_schema: dict[str, list[str]] = {}
-        for p in paths:
-            by_schema.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
-        for group in by_schema.values():
-            frames.append(_typed(spark.read.parquet(*group), schema, constants, F.lit(False)))
+        for group in by_layout.values():
+            raw = spark.read.schema(layouts[group[0]]).parquet(*group)
+            frames.append(_typed(raw, schema, constants, F.lit(False)))
     merged = frames[0]
     for other in frames[1:]:
         merged = merged.unionByName(other)
@@ -204,8 +197,12 @@ def ingest_files(
 
     accepted, skipped, rejected = [], [], []
     shown_as: dict[str, str] = {}
-    for shown, path in expand_files(spark, paths, rejected, fmt):
-        reason = check_file(spark, path, schema, fmt)
+    layouts: dict[str, T.StructType] = {}
+    files = expand_files(spark, paths, rejected)
+    with ThreadPoolExecutor(READERS) as pool:
+        found = list(pool.map(lambda file: file_layout(spark, file[1], fmt), files))
+    for (shown, path), layout in zip(files, found, strict=True):
+        reason = layout if isinstance(layout, str) else check_layout(layout, schema, fmt)
         if reason is not None:
             rejected.append((shown, reason))
             log.warning("rejected %s: %s", shown, reason)
@@ -217,6 +214,7 @@ def ingest_files(
             skipped.append(shown)
             continue
         accepted.append(qualified)
+        layouts[qualified] = layout
         shown_as[qualified] = shown
 
     out_schema = T.StructType(
@@ -224,7 +222,7 @@ def ingest_files(
     )
     if accepted or rejected or current is None:
         if accepted:
-            folder = store.write_folder(_read_typed(spark, accepted, schema, constants, fmt), partition_key=_FILE_KEY)
+            folder = store.write_folder(_read_typed(spark, layouts, schema, constants, fmt), partition_key=_FILE_KEY)
             # Files with a row that did not parse in the declared types: one key per file at most.
             bad_keys = {
                 r[0] for r in spark.read.parquet(folder).where(F.col(_BAD_ROW)).select(_FILE_KEY).distinct().collect()

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, is_organic, is_paid
 from clickcredit.operators.traffic import TRAFFIC_KEYS, traffic_groups
-from clickcredit.plans.upsert import CLICK_BUCKETS
-from clickcredit.sources.storage import Manifest, StoredTable, list_names
+from clickcredit.plans.upsert import bucket_key, distinct_keys, store_parts
+from clickcredit.sources.storage import StoredTable
 
 
 def daily_traffic_counts(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
@@ -93,14 +93,12 @@ def merge_by_visitor(root: str):
     rows and keeping every other row as stored.
     """
 
-    def bucket(col):
-        return F.pmod(F.xxhash64(col), F.lit(CLICK_BUCKETS)).cast("string")
+    bucket = bucket_key(F.col("visitor_id"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = StoredTable(spark, root)
+        store = StoredTable(batch.sparkSession, root)
         base = store.manifest()
-        touched = sorted(r[0] for r in batch.select(bucket(F.col("visitor_id")).alias("b")).distinct().collect())
+        touched = distinct_keys(batch, bucket)
         if not touched:
             return
         merged = batch
@@ -110,13 +108,6 @@ def merge_by_visitor(root: str):
                 batch.select(F.col("visitor_id").alias("_v")), F.col("visitor_id").eqNullSafe(F.col("_v")), "left_anti"
             )
             merged = keep.unionByName(batch)
-        folder = store.write_folder(
-            merged.withColumn("bucket", bucket(F.col("visitor_id"))).repartition("bucket"), partition_key="bucket"
-        )
-        parts = dict(base.parts) if base is not None else {}
-        for name in list_names(spark, folder):
-            if name.startswith("bucket="):
-                parts[name[len("bucket=") :]] = f"{folder}/{name}"
-        store.commit(Manifest(parts=parts, schema=batch.schema.json(), note={"batch_id": batch_id}))
+        store_parts(store, merged, bucket, touched, base, note={"batch_id": batch_id})
 
     return publish

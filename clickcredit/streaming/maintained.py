@@ -16,22 +16,22 @@ The input streams are merged into one stream tagged with the table name, so
 every batch sees visits, leads and spend that arrived together. History of
 the attribution table is split into hash buckets of the visitor, so a batch
 reads only the buckets of the visitors it touches; history of the campaign
-table is split by month, so the day filters of the update skip other months'
-files while a batch writes few folders.
+table is split by month, so a batch writes few folders and the day filters of
+the update, which the scan applies, skip the rows of other months' files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.plans.upsert import NULL_PART, bucket_key, store_parts, upsert_daily_campaigns
-from clickcredit.sources.storage import Manifest, StoredTable, list_names
+from clickcredit.plans.upsert import NULL_PART, bucket_key, store_parts, upsert_daily_campaigns, write_parts
+from clickcredit.sources.storage import Manifest, StoredTable
 
 TABLE_TAG = "_table"
 
@@ -64,30 +64,43 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
 
 
 class History:
-    """Append-only stored history of one input, split by a part key and keyed by batch."""
+    """Append-only stored history of one input, split by a part key and keyed by batch.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key):
+    Parts are named ``<part key>/<level>-<batch>``. Once a part has ``FAN_IN``
+    folders of one level, they are merged into one of the next level, so a part
+    keeps few folders and a row is rewritten seldom, however many batches arrive.
+    """
+
+    FAN_IN = 16
+
+    def __init__(self, spark: SparkSession, root: str, key: Column):
         self.store = StoredTable(spark, root)
-        self.name = name
         self.key = key
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` as batch ``batch_id`` (replacing an earlier attempt); returns them as stored."""
-        spark = rows.sparkSession
-        folder = self.store.write_folder(rows.withColumn("_part", self.key).repartition("_part"), partition_key="_part")
-        base = self.store.manifest()
-        parts = dict(base.parts) if base else {}
-        suffix = f"/{batch_id:012d}"
-        parts = {k: v for k, v in parts.items() if not k.endswith(suffix)}
-        added = []
-        for entry in list_names(spark, folder):
-            if entry.startswith("_part="):
-                parts[f"{entry[len('_part='):]}{suffix}"] = f"{folder}/{entry}"
-                added.append(f"{folder}/{entry}")
+        base, own = self.store.manifest(), f"/0-{batch_id:012d}"
+        earlier = {k: v for k, v in base.parts.items() if not k.endswith(own)} if base else {}
+        added = write_parts(self.store, rows, self.key)
+        parts = self._merged(earlier, rows.schema) | {k + own: folder for k, folder in added.items()}
         self.store.commit(Manifest(parts=parts, schema=rows.schema.json()))
-        if not added:
-            return rows.sparkSession.createDataFrame([], rows.schema)
-        return spark.read.schema(rows.schema).parquet(*added)
+        return self.store.read_manifest(Manifest(parts=added, schema=rows.schema.json()))
+
+    def _merged(self, parts: dict[str, str], schema: T.StructType) -> dict[str, str]:
+        """``parts`` with every full level of a part merged into one folder of the next level."""
+        levels: dict[tuple[str, int], list[str]] = {}
+        for name in sorted(parts):
+            part, entry = name.rsplit("/", 1)
+            levels.setdefault((part, int(entry.split("-")[0])), []).append(name)
+        for level in sorted({lv for _, lv in levels}):
+            full = {part: names for (part, lv), names in levels.items() if lv == level and len(names) >= self.FAN_IN}
+            if full:
+                old = {n: parts[n] for names in full.values() for n in names}
+                rows = self.store.read_manifest(Manifest(parts=old, schema=schema.json()))
+                parts = {k: v for k, v in parts.items() if k not in old}
+                for part, folder in write_parts(self.store, rows, self.key).items():
+                    parts[f"{part}/{level + 1}-{full[part][-1].rsplit('-', 1)[1]}"] = folder
+        return parts
 
     def read(self, part_values: Sequence[str] | None = None) -> DataFrame:
         m = self.store.manifest()
@@ -105,8 +118,8 @@ class AttributionMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sessions_h = History(spark, f"{self.root}/history/sessions", "sessions", bucket_key(F.col("visitor_id")))
-        leads_h = History(spark, f"{self.root}/history/leads", "leads", bucket_key(F.col("visitor_id")))
+        sessions_h = History(spark, f"{self.root}/history/sessions", bucket_key(F.col("visitor_id")))
+        leads_h = History(spark, f"{self.root}/history/leads", bucket_key(F.col("visitor_id")))
         new_s = sessions_h.add(rows_of(batch, "sessions"), batch_id)
         new_l = leads_h.add(rows_of(batch, "leads"), batch_id)
         visitors = (
@@ -126,7 +139,7 @@ class AttributionMaintainer:
         store_parts(result, recomputed, bucket_key(F.col("visitor_id")), buckets, base, note={"batch_id": batch_id})
 
 
-def month_key(col) -> F.Column:
+def month_key(col: Column) -> Column:
     """Part key of a date or timestamp by month (yyyy-MM), 'none' for NULL."""
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NULL_PART))
 
@@ -142,11 +155,11 @@ class DailyCampaignMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         histories = {
-            "sessions": History(spark, f"{self.root}/history/sessions", "sessions", month_key(F.col("visit_date"))),
-            "leads": History(spark, f"{self.root}/history/leads", "leads", month_key(F.col("created_at"))),
+            "sessions": History(spark, f"{self.root}/history/sessions", month_key(F.col("visit_date"))),
+            "leads": History(spark, f"{self.root}/history/leads", month_key(F.col("created_at"))),
         }
         for name in self.AD_TABLES:
-            histories[name] = History(spark, f"{self.root}/history/{name}", name, month_key(F.col("campaign_date")))
+            histories[name] = History(spark, f"{self.root}/history/{name}", month_key(F.col("campaign_date")))
         new = {name: h.add(rows_of(batch, name), batch_id) for name, h in histories.items()}
         every = {name: h.read() for name, h in histories.items()}
         upsert_daily_campaigns(

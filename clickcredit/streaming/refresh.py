@@ -4,7 +4,8 @@ Every refresh reads the landing folders of its input tables
 (``<landing>/<table>/``), keeps its checkpoint and results under ``root``
 and, by default, processes all files present and stops, so it can run on a
 schedule; a later start resumes from the checkpoint without losing or
-recounting rows. Pass ``until_caught_up=False`` to keep it running.
+recounting rows. Pass ``until_caught_up=False`` to keep it running, and
+``max_files`` to take a large backlog in batches of so many files a table.
 """
 
 from __future__ import annotations
@@ -38,48 +39,54 @@ def _finish(query: StreamingQuery, until_caught_up: bool) -> StreamingQuery:
     return query
 
 
-def refresh_daily_traffic(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> StreamingQuery:
-    counts = daily_traffic_counts(stream_table(spark, _landing(landing, "sessions"), "sessions"))
+def refresh_daily_traffic(
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
+) -> StreamingQuery:
+    counts = daily_traffic_counts(stream_table(spark, _landing(landing, "sessions"), "sessions", max_files))
     q = run_stream(counts, replace_each_batch(f"{root}/result"), f"{root}/checkpoint", "complete", until_caught_up)
     return _finish(q, until_caught_up)
 
 
-def refresh_daily_leads(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> StreamingQuery:
-    counts = daily_leads_counts(stream_table(spark, _landing(landing, "leads"), "leads"))
+def refresh_daily_leads(
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
+) -> StreamingQuery:
+    counts = daily_leads_counts(stream_table(spark, _landing(landing, "leads"), "leads", max_files))
     q = run_stream(counts, replace_each_batch(f"{root}/result"), f"{root}/checkpoint", "complete", until_caught_up)
     return _finish(q, until_caught_up)
 
 
 def refresh_organic_vs_paid(
-    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    counts = organic_paid_counts(stream_table(spark, _landing(landing, "sessions"), "sessions"))
+    counts = organic_paid_counts(stream_table(spark, _landing(landing, "sessions"), "sessions", max_files))
     sink = replace_each_batch(f"{root}/result", organic_vs_paid_rows)
     q = run_stream(counts, sink, f"{root}/checkpoint", "complete", until_caught_up)
     return _finish(q, until_caught_up)
 
 
 def refresh_last_paid_time(
-    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    updates = last_paid_time_updates(stream_table(spark, _landing(landing, "sessions"), "sessions"))
+    updates = last_paid_time_updates(stream_table(spark, _landing(landing, "sessions"), "sessions", max_files))
     q = run_stream(updates, merge_by_visitor(f"{root}/result"), f"{root}/checkpoint", "update", until_caught_up)
     return _finish(q, until_caught_up)
 
 
-def refresh_attribution(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> StreamingQuery:
+def refresh_attribution(
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
+) -> StreamingQuery:
     tagged = tagged_union(
-        {name: stream_table(spark, _landing(landing, name), name) for name in ("sessions", "leads")}
+        {name: stream_table(spark, _landing(landing, name), name, max_files) for name in ("sessions", "leads")}
     )
     q = run_stream(tagged, AttributionMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
 
 def refresh_daily_campaigns(
-    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True
+    spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     tagged = tagged_union(
-        {name: stream_table(spark, _landing(landing, name), name) for name in ("sessions", "leads", "vk_ads", "ya_ads")}
+        {name: stream_table(spark, _landing(landing, name), name, max_files) for name in ("sessions", "leads", "vk_ads", "ya_ads")}
     )
     q = run_stream(tagged, DailyCampaignMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
