@@ -135,7 +135,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     labelled = parts.where("decided is not null").select("url", F.col("decided").alias("verdict"))
     kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    models = train_models(labelled.where(~kept_out))
+    # Read from a table, the join with the models can split the context that every window has.
+    models = stored(train_models(labelled.where(~kept_out)), "url-models")
     differences = stored(url_differences(parts, models), "url-differences")
     sample = labelled.where(kept_out).orderBy(F.xxhash64("url", F.lit(1)), "url").limit(CALIBRATION_URLS)
     points = sample.join(differences, "url").select("difference", "verdict").collect()
