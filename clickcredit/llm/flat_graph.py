@@ -30,6 +30,8 @@ DEGREE, CANDIDATES, PRUNE = 24, 64, 1.2
 BEAM, STEP = 48, 16
 #: Clusters that a vector belongs to, in the first and in repeated searches.
 OVERLAPS = (2, 4, 8)
+#: Rows of a matrix over two sets of vectors that are worked on at once, to bound memory.
+SLICE = 256
 AUDIT_VECTORS, LEAST_RECALL = 1_000, 0.95
 
 
@@ -51,15 +53,20 @@ def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _slices(count: int) -> list[slice]:
+    return [slice(i, i + SLICE) for i in range(0, count, SLICE)]
+
+
 def build_graph(x: np.ndarray) -> list[np.ndarray]:
     """Robust-pruned neighbour lists of the unit rows ``x``, with the edges of both directions."""
     n = len(x)
     if n == 1:
         return [np.zeros(0, np.int64)]
     random = np.random.Generator(np.random.PCG64(5))
-    similar = x @ x.T
+    similar = x.astype(np.float32) @ x.astype(np.float32).T
     np.fill_diagonal(similar, -2)
-    near = np.argpartition(-similar, min(CANDIDATES // 2, n - 1) - 1, axis=1)[:, : CANDIDATES // 2]
+    size = min(CANDIDATES // 2, n - 1)
+    near = np.concatenate([np.argpartition(-similar[s], size - 1, axis=1)[:, :size] for s in _slices(n)])
     pool = np.concatenate([near, random.integers(0, n, (n, CANDIDATES // 2))], axis=1)
     pool = np.take_along_axis(pool, np.argsort(-np.take_along_axis(similar, pool, 1), axis=1), 1)
     distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(similar, pool, 1), 0))
@@ -110,6 +117,11 @@ def search(queries: np.ndarray, x: np.ndarray, graph: list[np.ndarray]) -> np.nd
         expanded += size
 
 
+def _smallest(found: np.ndarray, values: np.ndarray, none: int) -> np.ndarray:
+    """For each row of ``found``, the smallest of the ``values`` that it marks."""
+    return np.concatenate([np.where(found[s], values, none).min(axis=1) for s in _slices(len(found))])
+
+
 def _built(rows: pd.DataFrame) -> pd.DataFrame:
     ids = rows["id"].to_numpy()
     return pd.DataFrame({"id": ids, "near": [ids[g] for g in build_graph(unit_rows(rows["vector"]))]})
@@ -128,7 +140,8 @@ def _linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         near = np.asarray(near, np.int64)
         at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         graph.append(at[ids[at] == near])
-    found = search(unit_rows(asking["vector"]), unit_rows(index["vector"]), graph) & (own[:, None] != ids)
+    queries, rows = unit_rows(asking["vector"]), unit_rows(index["vector"])
+    found = np.concatenate([search(queries[s], rows, graph) for s in _slices(len(queries))]) & (own[:, None] != ids)
 
     # A pair that shares several shards counts in the first of them.
     theirs, ours = np.stack(index["shards"]), np.stack(asking["shards"])
@@ -136,7 +149,8 @@ def _linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     for a in ours.T:
         for b in theirs.T:
             earlier |= (a[:, None] == b) & (b < shard)
-    links = (found & ~earlier) @ index["copies"].to_numpy()
+    copies = index["copies"].to_numpy()
+    links = np.concatenate([(found[s] & ~earlier[s]) @ copies for s in _slices(len(found))])
 
     # Smallest id reachable over this graph's links, so one edge for each vector is enough.
     names, labels = np.unique(np.concatenate([ids, own])), None
@@ -144,9 +158,9 @@ def _linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     new = np.arange(len(names))
     while labels is None or (new != labels).any():
         labels = new.copy()
-        reached = np.where(found, labels[to], len(names)).min(axis=1)
+        reached = _smallest(found, labels[to], len(names))
         np.minimum.at(new, at, reached)
-        back = np.where(found, new[at][:, None], len(names)).min(axis=0)
+        back = _smallest(found.T, new[at], len(names))
         np.minimum.at(new, to, back)
     roots = pd.DataFrame({"id": names, "root": names[labels]})
     return roots.merge(pd.DataFrame({"id": own, "links": links}), on="id", how="left").fillna({"links": 0})
