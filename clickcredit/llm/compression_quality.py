@@ -2,8 +2,8 @@
 
 Two zstandard dictionaries are trained, one on text labelled good and one on
 text labelled bad. A text like the good samples shrinks more with the first.
-The difference of the two compressed sizes, divided by their sum, is turned
-into a probability by a logistic curve fitted on other labelled texts.
+The difference of the two compressed sizes, divided by their sum and a constant,
+is turned into a probability by a logistic curve fitted on other labelled texts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ CALIBRATION_DOCUMENTS = 4_000
 PIECE_CHARACTERS, PIECES = 1_000, 3_000
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+#: Added to the sum of both sizes, so that a few bytes say little about a text that shrinks to almost nothing.
+DAMPING_BYTES = 400
 #: Documents scoring at least this are predicted to be good.
 GOOD_FROM = 0.3
 
@@ -65,12 +67,12 @@ _compressors: dict[tuple[bytes, bytes], list] = {}
 
 
 def size_difference(text: str, model: QualityModel) -> float:
-    """(bad size - good size) / (bad size + good size), each compressed with that dictionary."""
+    """(bad size - good size) / (bad size + good size + damping), each compressed with that dictionary."""
     key = (model.good, model.bad)
     if key not in _compressors:
         _compressors[key] = model.compressors()
     good, bad = (len(c.compress(text.encode())) for c in _compressors[key])
-    return (bad - good) / (bad + good)
+    return (bad - good) / (bad + good + DAMPING_BYTES)
 
 
 def _per_text(model: QualityModel, finish):

@@ -21,17 +21,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; repeated rows count as one."""
-    kept = circulant_minhash.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near-duplicates, the one with the smallest id; repeated rows count as one.
+
+    Documents without an id cannot be told apart by it, so only exact copies among them go.
+    """
+    named = docs.where("doc_id is not null")
+    kept = circulant_minhash.near_duplicates(named).where("kept").select("doc_id")
+    found = named.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return found.union(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
     found = secret_scan.find_secrets(docs)
     text = F.when(F.col("doc.text").isNotNull(), secret_scan.redact(F.col("text"), F.col("spans")))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return found.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    clean = found.select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
+    # Lengths are taken in a step of their own: beside the redaction itself, Spark returns wrong ones.
+    return clean.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns))
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
