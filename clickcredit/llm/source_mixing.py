@@ -19,6 +19,10 @@ from clickcredit.llm.common import read_table
 OTHER = "other"
 ROUNDS, TOLERANCE = 1_000, 1e-9
 SEED = 17
+#: Least share of all tokens that is sampled, even where targets are then missed.
+LEAST_SHARE = 0.1
+#: Targets up to this share may be missed, so that values with a few documents do not shrink the sample.
+SMALL_TARGET = 0.02
 
 SOURCE_TARGETS = {"src0": 0.30, OTHER: 0.70}
 LANGUAGE_TARGETS = {"en": 0.60, "de": 0.15, "fr": 0.14, "es": 0.10, OTHER: 0.01}
@@ -43,34 +47,65 @@ def _grouped(column: Column, targets: Mapping[str, float]) -> Column:
     return F.when(column.isin([k for k in targets if k != OTHER]), column).otherwise(OTHER)
 
 
-def rake(totals: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+def _filled(weights: np.ndarray, room: np.ndarray, total: float) -> np.ndarray:
+    """``weights`` times one factor, cut off at ``room``, with the sum ``total``, or all room if that is less."""
+    used = np.flatnonzero((weights > 0) & (room > 0))
+    limits = room[used] / weights[used]
+    used, limits = used[np.argsort(limits)], np.sort(limits)
+    full = np.cumsum([0.0, *room[used][:-1]])
+    factors = (total - full) / np.cumsum(weights[used][::-1])[::-1]
+    fits = np.flatnonzero(factors <= limits)
+    filled = np.zeros_like(weights)
+    filled[used] = np.minimum(weights[used] * factors[fits[0]], room[used]) if len(fits) else room[used]
+    return filled
+
+
+def rake(totals: np.ndarray, targets: list[np.ndarray], share: float = 0.0) -> np.ndarray:
     """``totals`` scaled so that its sums along every axis meet ``targets``.
 
-    Shares of values that no document has go to the others of their axis.
+    The result sums to 1 and stands for a sample of ``share`` of the totals, so no
+    cell gets more than it has; with share 0 there is no such limit. What the
+    documents of a value cannot fill goes to the others of its axis.
     Where the targets contradict each other, the closest state reached after
     the last round is returned.
     """
     fitted = totals / max(totals.sum(), 1e-300)
+    room = fitted / share if share else np.where(fitted > 0, np.inf, 0.0)
     for _ in range(ROUNDS):
         moved = 0.0
         for axis, target in enumerate(targets):
-            sums = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
-            wanted = np.where(sums > 0, target, 0.0)
-            wanted = wanted / max(wanted.sum(), 1e-300)
-            factor = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
-            moved = max(moved, float(np.abs(wanted - sums).max(initial=0.0)))
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
+            cells, most = (np.moveaxis(x, axis, 0).reshape(len(target), -1) for x in (fitted, room))
+            wanted = _filled(target, np.where(cells.sum(axis=1) > 0, most.sum(axis=1), 0.0), 1.0)
+            moved = max(moved, float(np.abs(wanted - cells.sum(axis=1)).max(initial=0.0)))
+            scaled = np.array([_filled(c, m, w) for c, m, w in zip(cells, most, wanted, strict=True)])
+            fitted = np.moveaxis(scaled.reshape(np.moveaxis(fitted, axis, 0).shape), 0, axis)
         if moved < TOLERANCE:
             break
     return fitted
 
 
-def mixing_probabilities(docs: DataFrame, targets: Targets, tokens: str = "tokens") -> DataFrame:
+def largest_share(totals: np.ndarray, targets: list[np.ndarray]) -> float:
+    """Largest share of ``totals``, from ``LEAST_SHARE`` on, whose sample meets all targets but small ones."""
+    def sums(share: float) -> np.ndarray:
+        fitted = rake(totals, targets, share)
+        return np.concatenate([np.moveaxis(fitted, i, 0).reshape(len(t), -1).sum(axis=1) for i, t in enumerate(targets)])
+
+    goal = np.where(np.concatenate(targets) > SMALL_TARGET, sums(0.0), 0.0)
+    low, high = LEAST_SHARE, 1.0
+    for _ in range(10):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (sums(middle) >= 0.999 * goal).all() else (low, middle)
+    return low
+
+
+def mixing_probabilities(
+    docs: DataFrame, targets: Targets, tokens: str = "tokens", share: float | None = None
+) -> DataFrame:
     """(one column per target, probability) for each combination of target values.
 
-    The combination most below its target keeps all its documents, and the
-    others are thinned in proportion, so the sample is the largest that has the
-    wanted shares. One row per combination of named targets reaches the Spark
+    The sample has ``share`` of all tokens, by default the largest that meets the
+    targets. Values with too few documents for theirs keep all of them, and the
+    others make up for the rest. One row per combination of named targets reaches the Spark
     driver, whatever the number of documents or of different values.
     """
     names = list(targets)
@@ -80,9 +115,9 @@ def mixing_probabilities(docs: DataFrame, targets: Targets, tokens: str = "token
     for row in cells:
         totals[tuple(v.index(row[n]) for v, n in zip(values, names, strict=True))] += row.total or 0.0
     wanted = [np.array([float(targets[n].get(x, 0.0)) for x in v]) for v, n in zip(values, names, strict=True)]
-    fitted = rake(totals, wanted)
-    weight = np.divide(fitted, totals, out=np.zeros_like(totals), where=totals > 0)
-    weight /= max(weight.max(initial=0.0), 1e-300)
+    share = share or largest_share(totals, wanted)
+    sampled = rake(totals, wanted, share) * share * totals.sum()
+    weight = np.minimum(np.divide(sampled, totals, out=np.zeros_like(totals), where=totals > 0), 1.0)
     rows = [(*(v[i] for v, i in zip(values, at, strict=True)), float(w)) for at, w in np.ndenumerate(weight)]
     schema = ", ".join(f"`{n}` string" for n in names) + ", probability double"
     return docs.sparkSession.createDataFrame(rows, schema)

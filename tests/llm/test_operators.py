@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickcredit.llm import (
     circulant_minhash,
@@ -122,6 +123,19 @@ def test_mix_decides_on_every_document(spark):
     assert source_mixing.mixing_decisions(frame(spark, [])).count() == 0
 
 
+def test_one_document_of_a_rare_language_does_not_shrink_the_mix(spark):
+    languages = F.split(F.lit("en en en de fr es"), " ")
+    docs = frame(spark, [words(i, 20) for i in range(2_000)]).withColumns({
+        "lang": F.when(F.col("doc_id") > 0, F.get(languages, (F.col("doc_id") % 6).cast("int"))),
+        "source": F.when(F.col("doc_id") % 7 < 3, "src0").otherwise("src1"),
+    })
+    rows = source_mixing.mixing_decisions(docs).collect()
+    assert next(r for r in rows if r.doc.doc_id == 0).probability == 1
+    kept = [r for r in rows if r.sampled]
+    assert len(kept) > 0.5 * len(rows)
+    assert sum(r.source_group == "src0" for r in kept) == pytest.approx(0.3 * len(kept), rel=0.1)
+
+
 def test_quality_tells_unseen_texts_apart(spark):
     texts = [words(i, 60) if i % 2 else " ".join(f"{w}***" for w in words(i, 60).split()) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
