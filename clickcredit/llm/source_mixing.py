@@ -19,7 +19,7 @@ from clickcredit.llm.common import read_table
 OTHER = "other"
 ROUNDS, TOLERANCE = 1_000, 1e-9
 SEED = 17
-#: Least share of all tokens that is sampled, even where targets are then missed.
+#: Share of all tokens that is always sampled. Targets that a sample of this size misses do not shrink it.
 LEAST_SHARE = 0.1
 #: Targets up to this share may be missed, so that values with a few documents do not shrink the sample.
 SMALL_TARGET = 0.02
@@ -85,12 +85,16 @@ def rake(totals: np.ndarray, targets: list[np.ndarray], share: float = 0.0) -> n
 
 
 def largest_share(totals: np.ndarray, targets: list[np.ndarray]) -> float:
-    """Largest share of ``totals``, from ``LEAST_SHARE`` on, whose sample meets all targets but small ones."""
+    """Largest share of ``totals``, from ``LEAST_SHARE`` on, whose sample meets the targets.
+
+    Small targets do not count, nor do those that even the least share cannot meet.
+    """
     def sums(share: float) -> np.ndarray:
         fitted = rake(totals, targets, share)
         return np.concatenate([np.moveaxis(fitted, i, 0).reshape(len(t), -1).sum(axis=1) for i, t in enumerate(targets)])
 
-    goal = np.where(np.concatenate(targets) > SMALL_TARGET, sums(0.0), 0.0)
+    ideal = sums(0.0)
+    goal = np.where((np.concatenate(targets) > SMALL_TARGET) & (sums(LEAST_SHARE) >= 0.999 * ideal), ideal, 0.0)
     low, high = LEAST_SHARE, 1.0
     for _ in range(10):
         middle = (low + high) / 2
@@ -123,13 +127,14 @@ def mixing_probabilities(
     return docs.sparkSession.createDataFrame(rows, schema)
 
 
-def mixing_decisions(docs: DataFrame) -> DataFrame:
+def mixing_decisions(docs: DataFrame, share: float | None = None) -> DataFrame:
     """(doc, source_group, lang_group, topic, tokens, probability, sampled), where ``doc`` is the whole row.
 
     Needs columns ``doc_id``, ``text``, ``source`` and ``lang``. Null or unlisted values of
     source and language count as "other". Documents without a word carry no
     weight and are never sampled. A document's draw depends on its id alone, so
-    a repeated run samples the same documents.
+    a repeated run samples the same documents. ``share`` is the sample's share of
+    all tokens, by default the largest that meets the targets.
     """
     targets = {"source_group": SOURCE_TARGETS, "lang_group": LANGUAGE_TARGETS, "topic": TOPIC_TARGETS}
     cells = docs.select(
@@ -139,7 +144,7 @@ def mixing_decisions(docs: DataFrame) -> DataFrame:
         topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
         token_count(F.coalesce("text", F.lit(""))).alias("tokens"),
     )
-    probabilities = mixing_probabilities(cells, targets)
+    probabilities = mixing_probabilities(cells, targets, share=share)
     draw = F.pmod(F.xxhash64("doc.doc_id", F.lit(SEED)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (
         cells.join(F.broadcast(probabilities), list(targets))

@@ -136,6 +136,12 @@ def test_one_document_of_a_rare_language_does_not_shrink_the_mix(spark):
     assert sum(r.source_group == "src0" for r in kept) == pytest.approx(0.3 * len(kept), rel=0.1)
 
 
+def test_few_documents_of_a_wanted_language_do_not_shrink_the_mix():
+    languages = [np.array([1.0]), np.array([0.7, 0.3])]
+    assert source_mixing.largest_share(np.array([[70_000.0, 30.0]]), languages) > 0.99
+    assert source_mixing.largest_share(np.array([[70_000.0, 15_000.0]]), languages) == pytest.approx(50 / 85, abs=0.01)
+
+
 def test_quality_tells_unseen_texts_apart(spark):
     texts = [words(i, 60) if i % 2 else " ".join(f"{w}***" for w in words(i, 60).split()) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
