@@ -177,6 +177,17 @@ def test_repeated_passage_stays_in_one_document(spark):
     assert [rows[i + 1].text for i in range(len(ODD))] == [t or "" for t in ODD]
 
 
+@pytest.mark.parametrize("marks", [(), (17, 34), range(1, 50)])
+def test_repeated_passage_of_few_or_many_sentences_stays_in_one_document(spark, marks):
+    passage = " ".join(w + "," * (i in marks) for i, w in enumerate(words(10, 50).split()))
+    texts = [f"{words(11, 40)} {passage} {words(12, 40)}", f"{words(13, 30)} {passage} {words(14, 30)}"]
+    rows = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(frame(spark, texts)).collect()}
+    assert rows[0] == texts[0]
+    left = rows[1].split()
+    assert len(left) < 60 + 30
+    assert [w for w in left if w not in passage.split()] == [*words(13, 30).split(), *words(14, 30).split()]
+
+
 def test_url_rules_win_and_models_judge_the_rest(spark):
     urls = [f"https://a{i}.example.org/en/{2 + i % 7}" for i in range(60)]
     urls += [f"http://bets{i}.example.com/de/{i}" for i in range(60)]
