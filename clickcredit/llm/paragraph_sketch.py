@@ -1,6 +1,6 @@
-"""Document fingerprints that tell which paragraphs differ between two versions.
+"""Document fingerprints that tell which sentences differ between two versions.
 
-A fingerprint is an invertible Bloom lookup table. Each paragraph's digest is
+A fingerprint is an invertible Bloom lookup table. Each sentence's digest is
 added to three cells, and each cell keeps the number, the exclusive or of the
 digests and that of their check sums. Subtracting two tables leaves only the
 digests that differ. Cells holding a single one reveal it, and removing it
@@ -24,8 +24,6 @@ TABLE_DIGESTS = 6
 TABLE_CELLS = (10, 20, 64)
 #: Peeling steps; each removes all digests that stand alone in a cell.
 STEPS = 8
-#: Texts with at most this many sentences are compared by sentences, longer ones by lines.
-SHORT_SENTENCES = 16
 LINE_END, SENTENCE_END = r"\n+", r"[.!?]+\s+|\n+"
 
 #: Rows in a range of neighbouring documents, and most ranges.
@@ -110,8 +108,17 @@ def peel(table: Column, cells: int) -> Column:
     )
 
 
-def _part(entries: Column, part: Column, parts: Column) -> Column:
-    return F.filter(entries, lambda d: F.pmod(d, parts) == part)
+def _dealt(entries: Column, parts: Column) -> Column:
+    """``entries`` dealt to ``parts`` arrays: first to groups of arrays, so that few are looked at for each array."""
+    def group(first: Column) -> Column:
+        last = F.least(first + width, parts) - 1
+        near = F.filter(entries, lambda d: F.pmod(d, parts).between(first, last))
+        return _with(near, lambda near: F.transform(
+            F.sequence(first, last), lambda i: F.filter(near, lambda d: F.pmod(d, parts) == i)
+        ))
+
+    width = F.ceil(F.sqrt(parts)).cast("int")
+    return F.flatten(F.transform(F.sequence(F.lit(0), parts - 1, width), group))
 
 
 def _parts(*sizes: Column) -> Column:
@@ -133,13 +140,9 @@ def differing(a: Column, b: Column) -> Column:
         ))
         return F.coalesce(*tries, direct)
 
-    def all_parts(parts: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: _with(
-            F.struct(_part(a, i, parts).alias("ours"), _part(b, i, parts).alias("theirs")),
-            lambda both: compared(both["ours"], both["theirs"]),
-        ))
-
-    return F.flatten(_with(_parts(F.size(a), F.size(b)), all_parts))
+    return F.flatten(_with(
+        _parts(F.size(a), F.size(b)), lambda parts: F.zip_with(_dealt(a, parts), _dealt(b, parts), compared)
+    ))
 
 
 def _more(digest: Column) -> Column:
@@ -151,20 +154,16 @@ def _less(digest: Column) -> Column:
 
 
 def versions(text: Column) -> Column:
-    """struct(lines, sentences): digests of a text's lines, and of its sentences if it is short, else null."""
-    both = F.struct(digests(text, LINE_END).alias("lines"), digests(text, SENTENCE_END).alias("sentences"))
-    return _with(both, lambda v: F.struct(
-        v["lines"].alias("lines"), F.when(F.size(v["sentences"]) <= SHORT_SENTENCES, v["sentences"]).alias("sentences")
-    ))
+    """struct(lines, sentences): digests of a text's lines and of its sentences."""
+    return F.struct(digests(text, LINE_END).alias("lines"), digests(text, SENTENCE_END).alias("sentences"))
 
 
 def fingerprint(version: Column) -> Column:
     """The tables of a text's lines and sentences, hashed to 32 hexadecimal digits."""
     def tables(entries: Column) -> Column:
-        made = _with(_parts(F.size(entries)), lambda parts: F.transform(
-            F.sequence(F.lit(0), parts - 1), lambda i: sketch(_part(entries, i, parts), TABLE_CELLS[0])
+        return _with(_parts(F.size(entries)), lambda parts: F.transform(
+            _dealt(entries, parts), lambda part: sketch(part, TABLE_CELLS[0])
         ))
-        return F.when(entries.isNotNull(), made)
 
     both = F.array(tables(version["lines"]), tables(version["sentences"]))
     return _with(both, lambda t: F.lower(
@@ -173,11 +172,8 @@ def fingerprint(version: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared share (0 to 1) of two versions' paragraphs, from those that differ. Two empty texts are alike."""
-    short = a["sentences"].isNotNull() & b["sentences"].isNotNull()
-    chosen = F.struct(*(
-        F.when(short, x["sentences"]).otherwise(x["lines"]).alias(n) for x, n in ((a, "ours"), (b, "theirs"))
-    ))
+    """Shared share (0 to 1) of two versions' sentences, from those that differ. Two empty texts are alike."""
+    chosen = F.struct(a["sentences"].alias("ours"), b["sentences"].alias("theirs"))
     counted = _with(chosen, lambda c: F.struct(
         (F.size(c["ours"]) + F.size(c["theirs"])).alias("all"),
         F.size(differing(c["ours"], c["theirs"])).alias("apart"),

@@ -257,3 +257,11 @@ def test_sketches_recover_what_differs(spark):
     assert rows[1].near_next == pytest.approx(39 / 41)
     assert rows[5].fingerprint == rows[6].fingerprint != rows[0].fingerprint
     assert paragraph_sketch.compare_with_edits(frame(spark, [])).count() == 0
+
+
+def test_long_texts_of_one_line_are_compared_by_sentences(spark):
+    sentences = [words(i, 6) for i in range(80, 380)]
+    texts = [". ".join(sentences), ". ".join(["new", *sentences[1:]])]
+    rows = {r.doc_id: r for r in paragraph_sketch.compare_with_edits(frame(spark, texts)).collect()}
+    assert rows[0].near_next == rows[1].near_next == pytest.approx(299 / 301)
+    assert rows[0].near_edited == pytest.approx(0.5, abs=0.01)
