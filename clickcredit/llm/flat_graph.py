@@ -218,20 +218,8 @@ def audited_recall(classes: DataFrame, links: DataFrame) -> float:
     return 1.0 if not sums[0] else (sums[1] or 0) / sums[0]
 
 
-def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for ``vectors`` (vec_id, embedding).
-
-    Vectors are linked from cosine 0.9 on. Equal vectors are searched once and
-    count as one another's links. Null and zero vectors, those with null or
-    non-finite components, and those whose length is not the most frequent one
-    link with nothing. A repeated row gives a row of its own. Raises RuntimeError if the audit still misses too many
-    links with the widest overlap.
-    """
-    rows = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
-    usable = rows.where(_usable(F.col("vector")))
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fits = _usable(F.col("vector")) & (F.size("vector") == (length.n if length else 0))
-    usable = rows.where(fits)
+def _linked_vectors(usable: DataFrame) -> DataFrame:
+    """(id, n_links, component_id) for ``usable`` (id, vector), at least one row, with vectors of one length."""
     key = F.sha2(F.to_json(F.struct("vector")), 256)
     keyed = stored(usable.withColumn("key", key), "vectors")
     classes = stored(
@@ -239,9 +227,6 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         "classes",
     )
     sample = classes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(CENTRE_SAMPLE).select("vector").collect()
-    if not sample:
-        none = F.lit(0).cast("long").alias("n_links")
-        return vectors.select("vec_id", none, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres = fit_centres(unit_rows([r.vector for r in sample]), min(MOST_CENTRES, math.ceil(classes.count() / GRAPH_ROWS)))
     for overlap in OVERLAPS:
         found = stored(_links(classes, centres, overlap), "found")
@@ -255,9 +240,24 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     groups = classes.select("key", "id", "copies").join(links, "id", "left").join(components, "id", "left").select(
         "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    linked = keyed.select("id", "key").join(groups, "key").select("id", "n_links", "component_id")
-    rest = rows.where(~fits).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return linked.union(rest).select(
+    return keyed.select("id", "key").join(groups, "key").select("id", "n_links", "component_id")
+
+
+def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for ``vectors`` (vec_id, embedding).
+
+    Vectors of the same length are linked from cosine 0.9 on; each length is
+    searched on its own. Equal vectors are searched once and count as one
+    another's links. Null and zero vectors and those with null or non-finite
+    components link with nothing. A repeated row gives a row of its own. Raises
+    RuntimeError if the audit still misses too many links with the widest overlap.
+    """
+    rows = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    fits, length = _usable(F.col("vector")), F.size("vector")
+    linked = rows.where(~fits).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for found in rows.where(fits).select(length.alias("n")).distinct().orderBy("n").collect():
+        linked = linked.union(_linked_vectors(rows.where(fits & (length == found.n))))
+    return linked.select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
 

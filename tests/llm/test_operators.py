@@ -245,6 +245,17 @@ def test_vector_links_match_brute_force(spark):
     assert flat_graph.near_duplicate_vectors(twice.union(twice)).count() == 4
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    pick = np.random.default_rng(9)
+    rows = [(i, pick.normal(size=16).tolist()) for i in range(40)]
+    rare = pick.normal(size=8)
+    rows += [(40, rare.tolist()), (41, rare.tolist()), (42, (2 * rare).tolist()), (43, (-rare).tolist()), (44, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in flat_graph.near_duplicate_vectors(vectors).collect()}
+    assert [found[i] for i in range(40, 45)] == [(2, 40), (2, 40), (2, 40), (0, 43), (0, 44)]
+    assert len(found) == len(rows)
+
+
 def test_sketches_recover_what_differs(spark):
     lines = [words(i, 6) for i in range(30, 70)]
     texts = ["\n".join(lines), "\n".join([*lines[:-1], "new"]), *ODD, "one"]
