@@ -9,6 +9,7 @@ each other, with no other licence sentence between them.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.common import read_table
 
+def normalised(sentence: str) -> str:
+    """Lower-case words and numbers with single spaces."""
+    return " ".join(re.findall(r"\w+", sentence.lower()))
+
+
 #: Known licence sentences by identifier, as published with each licence.
 SENTENCES = {
     "apache-2-notice": "Licensed under the Apache License, Version 2.0.",
@@ -47,6 +53,29 @@ SENTENCES = {
     "cc-by-4-notice": "Licensed under CC BY 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "mpl-2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    " is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee"
+    " is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-notice": "Released under the ISC License.",
+    "isc-licensed": "Licensed under the ISC License.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    " is hereby granted.",
+    "unlicense-release": "This is free and unencumbered software released into the public domain.",
+    "unlicense-notice": "Released under the Unlicense.",
+    "unlicense-licensed": "Licensed under the Unlicense.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial"
+    " applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "bsl-1-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "bsl-1-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "epl-2-title": "Eclipse Public License - v 2.0",
+    "cc0-1-title": "CC0 1.0 Universal",
+    "cc-by-sa-4-notice": "Licensed under CC BY-SA 4.0.",
+    "cc-by-sa-4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nc-4-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International"
+    " License.",
 }
 #: Sequences of sentence identifiers that prove a licence; where several fit, the first wins.
 RULES = [
@@ -63,26 +92,76 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("MPL-2.0", ["mpl-2-terms"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("ISC", ["isc-notice"]),
+    ("ISC", ["isc-licensed"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-release"]),
+    ("Unlicense", ["unlicense-notice"]),
+    ("Unlicense", ["unlicense-licensed"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["bsl-1-title"]),
+    ("BSL-1.0", ["bsl-1-notice"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("CC0-1.0", ["cc0-1-title"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-4-work"]),
 ]
 
+#: GNU licences: identifier, name, version as written, and the date in the title of the full text.
+GNU_LICENCES = [
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+]
+
+
+def _add_gnu_licences() -> None:
+    """Add the notices of the GNU licences, which differ in name and version only, and the titles of their texts."""
+    for licence, name, version, date in GNU_LICENCES:
+        only, later = [f"GNU {name} Version {version}, {date}"], []
+        for start in ("This work is licensed", "Licensed", "Released"):
+            only.append(f"{start} under the GNU {name}, version {version}.")
+            later.append(f"{start} under the GNU {name}, version {version} or later.")
+        for work in ("program", "library", "software"):
+            terms = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+            founded = "as published by the Free Software Foundation"
+            only += [f"{terms} version {version} {founded}.", f"{terms}, version {version}, {founded}."]
+            only += [f"{terms} {founded}, version {version}{end}." for end in ("", " of the License")]
+            later.append(f"{terms} {founded}, either version {version} of the License, or (at your option) any later version.")
+        known = {normalised(text): key for key, text in SENTENCES.items()}
+        for kind, texts in (("only", only), ("or-later", later)):
+            for i, text in enumerate(texts):
+                if normalised(text) not in known:
+                    key = f"{licence.lower()}-{kind}-{i}"
+                    known[normalised(text)] = key
+                    SENTENCES[key] = text
+                    RULES.append((f"{licence}-{kind}", [key]))
+        # The full text ends with a sample notice, which says nothing about later versions of the text's own licence.
+        samples = [known[normalised(t)] for t in later if "free software" in t]
+        RULES[:0] = [(f"{licence}-only", [known[normalised(only[0])], sample]) for sample in samples]
+
+
 #: Places where a sentence can end: marks before white space, and line breaks.
 SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*")
 #: Most such places within one licence sentence, wrapped lines included.
 MOST_ENDS = 20
 FOUND = "array<struct<licence:string,start:int,end:int>>"
+Rules = Sequence[tuple[str, Sequence[str]]]
 
 
-def normalised(sentence: str) -> str:
-    """Lower-case words and numbers with single spaces."""
-    return " ".join(re.findall(r"\w+", sentence.lower()))
-
-
-KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-FIRST_WORDS = {tuple(key.split()[:2]) for key in KNOWN}
+_add_gnu_licences()
 
 
-def licence_sentences(text: str) -> list[tuple[str, int, int]]:
-    """(identifier, start, end) of each known sentence, in text order.
+def licence_sentences(text: str, known: Mapping[str, str], first_words: set[tuple]) -> list[tuple[str, int, int]]:
+    """(identifier, start, end) of each ``known`` normalised sentence, in text order.
 
     A line break can end a sentence or wrap it, so a sentence is also tried from
     each line start, and over the few marks that some licence sentences contain.
@@ -91,9 +170,10 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     found, i = [], 0
     while i < len(cuts) - 1:
         start = text[cuts[i] : cuts[i] + 60].lower()
-        if tuple(re.findall(r"\w+", start)[:2]) in FIRST_WORDS:
+        words = tuple(re.findall(r"\w+", start)[:2])
+        if words in first_words or words[:1] in first_words:
             for j in range(i + 1, min(len(cuts), i + 1 + MOST_ENDS)):
-                name = KNOWN.get(normalised(text[cuts[i] : cuts[j]]))
+                name = known.get(normalised(text[cuts[i] : cuts[j]]))
                 if name:
                     found.append((name, cuts[i], cuts[i] + len(text[cuts[i] : cuts[j]].rstrip())))
                     i = j - 1
@@ -102,30 +182,37 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def recognise(text: str) -> list[tuple[str, int, int]]:
+def recognise(
+    text: str, known: Mapping[str, str], first_words: set[tuple], rules: Rules
+) -> list[tuple[str, int, int]]:
     """(licence, start, end) in code points for every match of a rule, left to right."""
-    sentences, found, i = licence_sentences(text), [], 0
+    sentences, found, i = licence_sentences(text, known, first_words), [], 0
     names = [s[0] for s in sentences]
     while i < len(names):
-        rule = next((r for r in RULES if names[i : i + len(r[1])] == r[1]), None)
+        rule = next((r for r in rules if names[i : i + len(r[1])] == r[1]), None)
         if rule:
             found.append((rule[0], sentences[i][1], sentences[i + len(rule[1]) - 1][2]))
         i += len(rule[1]) if rule else 1
     return found
 
 
-def _recognised(texts: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    keys = ("licence", "start", "end")
-    return pa.array([[dict(zip(keys, x, strict=True)) for x in recognise(t.as_py() or "")] for t in texts], kind)
-
-
-def scan_licences(docs: DataFrame) -> DataFrame:
+def scan_licences(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Rules = RULES) -> DataFrame:
     """(doc_id, licences, matches) for ``docs`` (doc_id, text): distinct licences by name, and each match's place.
 
-    Null and empty texts have empty lists.
+    ``sentences`` and ``rules`` say which licences are known; add to ``SENTENCES``
+    and ``RULES`` to find more. Null and empty texts have empty lists.
     """
-    matches = F.arrow_udf(_recognised, FOUND)("text").alias("matches")
+    known = {normalised(text): name for name, text in sentences.items()}
+    first_words = {tuple(key.split()[:2]) for key in known}
+    rules = [(licence, list(names)) for licence, names in rules]
+
+    def recognised(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        keys = ("licence", "start", "end")
+        rows = (recognise(t.as_py() or "", known, first_words, rules) for t in texts)
+        return pa.array([[dict(zip(keys, x, strict=True)) for x in row] for row in rows], kind)
+
+    matches = F.arrow_udf(recognised, FOUND)("text").alias("matches")
     found = docs.select("doc_id", matches)
     names = F.array_sort(F.array_distinct(F.transform("matches", lambda x: x["licence"])))
     return found.select("doc_id", names.alias("licences"), "matches")

@@ -177,6 +177,27 @@ def test_repeated_passage_stays_in_one_document(spark):
     assert [rows[i + 1].text for i in range(len(ODD))] == [t or "" for t in ODD]
 
 
+def test_common_licences_and_those_of_the_caller_are_known(spark):
+    terms = "is free software; you can redistribute it and/or modify\nit under the terms of the GNU"
+    by = "as published by\nthe Free Software Foundation; either version"
+    later = "of the License, or\n(at your option) any later version."
+    title = "    GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Copyright (C) 2007\n"
+    texts = {
+        f"This program {terms} General Public License {by} 2 {later}": "GPL-2.0-or-later",
+        f"This program {terms} General Public License {by} 3 {later}": "GPL-3.0-or-later",
+        f"This library {terms} Lesser General Public\nLicense {by} 2.1 {later}": "LGPL-2.1-or-later",
+        f"This program {terms} Affero General Public License {by} 3 {later}": "AGPL-3.0-or-later",
+        title: "GPL-3.0-only",
+        f"{title}Terms.\n  This program {terms} General Public License {by} 3 {later}\n": "GPL-3.0-only",
+        licence_rules.SENTENCES["isc-grant"]: "ISC",
+        "This is free and unencumbered software released into the public domain.\n": "Unlicense",
+    }
+    rows = {r.doc_id: r.licences for r in licence_rules.scan_licences(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [[x] for x in texts.values()]
+    own = licence_rules.scan_licences(frame(spark, ["Only for friends."]), {"own": "Only for friends."}, [("Own", ["own"])])
+    assert own.first().licences == ["Own"]
+
+
 @pytest.mark.parametrize("marks", [(), (17, 34), range(1, 50)])
 def test_repeated_passage_of_few_or_many_sentences_stays_in_one_document(spark, marks):
     passage = " ".join(w + "," * (i in marks) for i, w in enumerate(words(10, 50).split()))
