@@ -24,6 +24,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def frequent_from(counts: DataFrame, count: str, most: int) -> int:
+    """The smallest power of two that at most ``most`` rows of ``counts`` reach in the column ``count``."""
+    bits = F.length(F.bin(count)).alias("bits")
+    sizes = {r.bits: r["count"] for r in counts.where(F.col(count) > 0).groupBy(bits).count().collect()}
+    least, rows = 63, 0
+    while least and rows + sizes.get(least, 0) <= most:
+        rows += sizes.get(least, 0)
+        least -= 1
+    return 1 << least
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in ``edges`` (a, b): the smallest id reachable from it.
 

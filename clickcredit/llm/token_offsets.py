@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcredit.llm.common import read_table
 
@@ -25,6 +27,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The visible mark that SentencePiece models use for a space.
 SPACE = "▁"
 
+#: Bytes of text that are encoded before their results leave the task.
+SLICE_BYTES = 1 << 20
+
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string"
 
@@ -178,28 +183,44 @@ def model_bytes(folder: str | None = None, file: str = MODEL_FILE) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], file).read_bytes()
 
 
-def encoded(text, model: bytes):
-    """Column struct(ids, starts, ends) of the column ``text``; null texts count as empty."""
-
-    @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, kind = encoder_of(model), pa.list_(pa.int32())
-        rows = [encoder.encode(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([r[i] for r in rows], kind) for i in range(3)], names=["ids", "starts", "ends"]
-        )
-
-    return encode(text)
+def slices(batch: pa.RecordBatch, texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive runs of rows with about ``size`` bytes of text, one row at least."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    start, held = 0, 0
+    for i, length in enumerate(lengths.tolist()):
+        if held and held + length > size:
+            yield start, i - start
+            start, held = i, 0
+        held += length
+    if start < batch.num_rows:
+        yield start, batch.num_rows - start
 
 
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with a column ``encoding``: struct(ids, starts, ends).
 
     ``ids`` hold begin and end ids; ``starts`` and ``ends`` are byte offsets
-    (UTF-8, end exclusive) of each piece in the text. Null texts count as empty
-    and give the begin and end ids alone. A column named ``encoding`` is replaced.
+    (UTF-8, end exclusive) of each piece in the text. Null and empty texts give
+    the begin and end ids alone, repeated rows are encoded alike, and a column
+    named ``encoding`` is replaced. Results leave a task in slices, so its
+    memory does not depend on how many documents Spark hands it at once.
     """
-    return docs.withColumn("encoding", encoded(F.col(text), model))
+    kept = docs.drop("encoding")
+    schema = T.StructType([*kept.schema.fields, T.StructField("encoding", T.StructType.fromDDL(ENCODED))])
+    at = kept.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, kind = encoder_of(model), pa.list_(pa.int32())
+        for batch in batches:
+            for start, length in slices(batch, batch.column(at)):
+                part = batch.slice(start, length)
+                rows = [encoder.encode(t.as_py() or "") for t in part.column(at)]
+                encoding = pa.StructArray.from_arrays(
+                    [pa.array([r[i] for r in rows], kind) for i in range(3)], names=["ids", "starts", "ends"]
+                )
+                yield pa.RecordBatch.from_arrays([*part.columns, encoding], names=schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def document_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
