@@ -1,8 +1,8 @@
 """Token counts of whole texts, added up from the piece counts of their pre-tokens.
 
-A pre-token is a run of spaces with what follows up to the next space. No piece
-of a supported model reaches over its start, so a text has as many tokens as its
-pre-tokens have together. Each distinct pre-token of the corpus is cut into
+A pre-token starts at a run of spaces, or where a Latin letter is followed by something
+else, and ends with its next run of letters. No piece of a supported model reaches
+over its start, so a text has as many tokens as its pre-tokens have together. Each distinct pre-token of the corpus is cut into
 pieces once; documents only meet the resulting counts, never the ids.
 
 Pre-tokens that many documents share would be hot keys of that join. A bounded
@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from clickcredit.llm.common import frequent_from, read_table, stored
 from clickcredit.llm.token_offsets import model_bytes
 
-PRE_TOKEN = re.compile("[ ▁]+[^ ▁]*")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Spaces with letters, or spaces with other signs and letters; either part may be missing.
+PRE_TOKEN = re.compile(f"[ ▁]+[{LATIN}]+|[ ▁]*[^ ▁{LATIN}]+[{LATIN}]*|[ ▁]+")
+#: What no piece may hold: something before a space, or after a letter.
+REACHING = re.compile(f"[^▁]▁|[{LATIN}][^{LATIN}]")
 #: Pre-tokens of more characters are looked up by their digest.
 LONGEST_KEY = 32
 #: Most pre-tokens whose counts every task gets; each takes at most 64 characters.
@@ -61,8 +65,10 @@ def pre_token_processor(model: bytes):
     plain = rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces
     if not plain or rules.precompiled_charsmap or proto.trainer_spec.treat_whitespace_as_suffix:
         raise ValueError("the model rewrites texts, so pre-tokens cannot be counted on their own")
-    if any(re.search("[^▁]▁", p.piece) for p in proto.pieces):
-        raise ValueError("the model has pieces that reach over the start of a word")
+    kinds = ModelProto.SentencePiece
+    cut = [p.piece for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED, kinds.UNUSED)]
+    if any(map(REACHING.search, cut)):
+        raise ValueError("the model has pieces that reach over the start of a pre-token")
     rules.add_dummy_prefix = False
     return SentencePieceProcessor(model_proto=proto.SerializeToString())
 

@@ -17,7 +17,7 @@ DOCS = "doc_id long, text string, n_tokens string, `row` string"
 
 def random_text(seed: int) -> str:
     pick = random.Random(seed)
-    return "".join(pick.choices(["the", " ", " ", "  ", "ing", "Ω", "\n", "▁", ".", "12", "straße"], k=pick.randrange(200)))
+    return "".join(pick.choices(["the", " ", " ", "  ", "ing", "Ω", "\n", "▁", ".", "12", "straße", "(", "--", "x²", "_", "%%%", "हिन्दी", "漢字"], k=pick.randrange(200)))
 
 
 @pytest.mark.parametrize("most_shared", [0, 5, 100_000])
@@ -41,7 +41,7 @@ def test_models_with_pieces_across_words_are_refused():
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
     proto = ModelProto.FromString(token_offsets.model_bytes())
-    proto.pieces.add(piece="in▁the", score=-1.0)
+    proto.pieces.add(piece="don't", score=-1.0, type=1)
     with pytest.raises(ValueError, match="reach over"):
         token_counts.pre_token_processor(proto.SerializeToString())
 
