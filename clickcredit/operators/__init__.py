@@ -1,7 +1,9 @@
 """DataFrame-to-DataFrame operators of last-paid-click attribution.
 
-Every operator is lazy: it builds a logical plan and never collects, caches
-or changes session settings. Callers decide what to persist.
+Operators build a logical plan and never cache or change session settings;
+callers decide what to persist. Only ``channel_removal_effects`` and
+``lead_purchase_scores`` run Spark jobs while they build it: each collects counts
+of bounded number to solve its model.
 """
 
 from clickcredit.operators.approx import (
@@ -11,6 +13,7 @@ from clickcredit.operators.approx import (
     approx_visitors_by_channel,
 )
 from clickcredit.operators.campaigns import attach_spend, daily_campaigns, daily_outcomes, unmatched_spend
+from clickcredit.operators.cleaning import clean_visits, unusable_visits
 from clickcredit.operators.clicks import (
     attribute_leads,
     credit_leads,
@@ -19,6 +22,8 @@ from clickcredit.operators.clicks import (
     last_paid_time,
     with_lead_lag,
 )
+from clickcredit.operators.cohorts import payback_days, visitor_cohorts
+from clickcredit.operators.history import campaign_history
 from clickcredit.operators.metrics import (
     campaign_metrics,
     daily_payback,
@@ -33,7 +38,9 @@ from clickcredit.operators.metrics import (
     spend_reconciliation,
     unit_economics,
 )
+from clickcredit.operators.models import attribution_models
 from clickcredit.operators.ordering import top_attributions, top_campaigns_by_visitors, top_daily_campaigns
+from clickcredit.operators.paths import channel_removal_effects
 from clickcredit.operators.reports import (
     attributed_lead_count,
     attribution_by_learning_format,
@@ -43,10 +50,12 @@ from clickcredit.operators.reports import (
     lead_lag_histogram,
     lead_lag_percentile,
     leads_by_channel,
+    retargeting_audiences,
     unattributed_leads,
     visitors_by_campaign,
     visitors_by_channel,
 )
+from clickcredit.operators.scores import lead_purchase_scores
 from clickcredit.operators.spend import combined_spend, cross_platform_spend_keys, platform_spend
 from clickcredit.operators.traffic import (
     daily_leads,
@@ -65,7 +74,11 @@ __all__ = [
     "attribute_leads",
     "attributed_lead_count",
     "attribution_by_learning_format",
+    "attribution_models",
+    "campaign_history",
     "campaign_metrics",
+    "channel_removal_effects",
+    "clean_visits",
     "closing_reasons_by_channel",
     "combined_spend",
     "credit_leads",
@@ -84,12 +97,15 @@ __all__ = [
     "lead_lag_by_source",
     "lead_lag_histogram",
     "lead_lag_percentile",
+    "lead_purchase_scores",
     "leads_by_channel",
     "organic_paid_correlation",
     "organic_vs_paid",
     "organic_vs_paid_as_written",
     "payback",
+    "payback_days",
     "platform_spend",
+    "retargeting_audiences",
     "source_daily_payback",
     "source_funnel",
     "source_metrics",
@@ -102,6 +118,8 @@ __all__ = [
     "unattributed_leads",
     "unit_economics",
     "unmatched_spend",
+    "unusable_visits",
+    "visitor_cohorts",
     "visitors_by_campaign",
     "visitors_by_channel",
     "with_lead_lag",

@@ -20,10 +20,13 @@ from clickcredit.operators.clicks import (
     copy_per_split,
     credit_paid_clicks,
     hot_visitor_splits,
+    last_paid_sessions,
     split_of,
 )
 from clickcredit.schemas import UTM
 
+# utm_source values of the two ad platforms.
+AD_SOURCES = ("vk", "yandex")
 # Share of attributed leads the lead-lag reports cover.
 LEAD_LAG_SHARE = 0.9
 
@@ -157,6 +160,24 @@ def closing_reasons_by_channel(attributed: DataFrame) -> DataFrame:
     )
 
 
+def retargeting_audiences(
+    sessions: DataFrame, leads: DataFrame, sources: Sequence[str] = AD_SOURCES, organic: str = ORGANIC
+) -> DataFrame:
+    """Visitors without any lead whose last paid click came from one of ``sources``, once per source.
+
+    Columns: utm_source, visitor_id, last_paid_click_date. Clicks tied between
+    sources put a visitor in each of their lists.
+    """
+    clicks = (
+        last_paid_sessions(sessions, organic)
+        .where(F.col("source").isin(*sources))
+        .select(F.col("source").alias("utm_source"), "visitor_id", F.col("visit_date").alias("last_paid_click_date"))
+        .distinct()
+    )
+    known = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
+    return clicks.join(known, "visitor_id", "left_anti").select(*clicks.columns)
+
+
 def unattributed_leads(
     sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, hot_lead_rows: int = HOT_VISITOR_LEAD_ROWS
 ) -> DataFrame:
@@ -299,3 +320,14 @@ SELECT one.*,
 FROM one LEFT JOIN t ON t.visitor_id = one.visitor_id AND t.t IS NOT NULL
 WHERE one.lead_id NOT IN (SELECT lead_id FROM a WHERE lead_id IS NOT NULL)
 """
+
+RETARGETING_AUDIENCES_SQL = """
+WITH t AS (
+  SELECT visitor_id, max(visit_date) AS t FROM sessions
+  WHERE medium IS NOT NULL AND medium <> 'organic' AND visitor_id IS NOT NULL GROUP BY visitor_id
+)
+SELECT DISTINCT s.source AS utm_source, s.visitor_id, s.visit_date AS last_paid_click_date
+FROM sessions s JOIN t ON t.visitor_id = s.visitor_id AND t.t = s.visit_date
+WHERE s.medium IS NOT NULL AND s.medium <> 'organic' AND s.source IN ('vk', 'yandex')
+  AND NOT EXISTS (SELECT 1 FROM leads l WHERE l.visitor_id = s.visitor_id)
+"""

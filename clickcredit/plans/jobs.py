@@ -12,6 +12,7 @@ and write under the session's shared work folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Callable
 
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from clickcredit import operators as ops
 from clickcredit.functions.channels import is_paid
 from clickcredit.operators.campaigns import attach_spend, outcomes_of_clicks
+from clickcredit.operators.cleaning import clean_visits, unusable_visits
 from clickcredit.operators.clicks import paid_clicks
+from clickcredit.operators.history import campaign_history
+from clickcredit.operators.reports import AD_SOURCES
 from clickcredit.schemas import ATTRIBUTION_COLUMNS
 from clickcredit.sources.export import export_csv, read_csv, stage_csv
 from clickcredit.sources.storage import (
@@ -112,6 +116,54 @@ def export_daily_campaigns_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, top.schema)
 
 
+def run_campaign_history(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
+    """Store the daily campaign table of every past week's end under ``out/campaign_history``; a later run replaces it."""
+    history = campaign_history(sessions, leads, *ad_tables)
+    return StoredTable(sessions.sparkSession, f"{out}/campaign_history").replace(history)
+
+
+def campaign_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_folder(spark, "campaign_history", folder)
+    return run_campaign_history(
+        read_sessions(spark, folder), read_leads(spark, folder), read_ad_tables(spark, folder), out
+    )
+
+
+# Visits ------------------------------------------------------------------------
+
+
+def run_clean_visits(sessions: DataFrame, out: str) -> DataFrame:
+    """Store clean visits under ``out/visits``, and those without visitor or time unchanged under ``out/quarantine``."""
+    spark = sessions.sparkSession
+    StoredTable(spark, f"{out}/quarantine").replace(unusable_visits(sessions))
+    return StoredTable(spark, f"{out}/visits").replace(clean_visits(sessions))
+
+
+def clean_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_clean_visits(read_sessions(spark, folder), output_folder(spark, "clean_visits", folder))
+
+
+def run_retargeting_audiences(
+    sessions: DataFrame, leads: DataFrame, out: str, sources: tuple[str, ...] = AD_SOURCES
+) -> DataFrame:
+    """Store one audience list for each of ``sources`` under ``out/<source>``, in place of the earlier one.
+
+    A list holds the visitors whose last paid click came from the source and who
+    never left a lead. An empty list replaces the earlier one too.
+    """
+    spark = sessions.sparkSession
+    audiences = ops.retargeting_audiences(sessions, leads, sources)
+    lists = [
+        StoredTable(spark, f"{out}/{source}").replace(audiences.where(F.col("utm_source") == source)) for source in sources
+    ]
+    return functools.reduce(DataFrame.unionByName, lists)
+
+
+def retargeting_audiences_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_folder(spark, "retargeting_audiences", folder)
+    return run_retargeting_audiences(read_sessions(spark, folder), read_leads(spark, folder), out)
+
+
 # Dashboard -------------------------------------------------------------------
 
 

@@ -102,6 +102,22 @@ def unattributed_leads(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unattributed_leads(read_sessions(spark, folder), read_leads(spark, folder))
 
 
+def attribution_models(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.attribution_models(read_sessions(spark, folder), read_leads(spark, folder))
+
+
+def channel_removal_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.channel_removal_effects(read_sessions(spark, folder), read_leads(spark, folder))
+
+
+def lead_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lead_purchase_scores(read_sessions(spark, folder), read_leads(spark, folder))
+
+
+def visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.visitor_cohorts(read_sessions(spark, folder), read_leads(spark, folder))
+
+
 # Spend ---------------------------------------------------------------------
 
 
@@ -160,6 +176,10 @@ def source_daily_payback(spark: SparkSession, folder: str) -> DataFrame:
     return ops.source_daily_payback(_daily(spark, folder))
 
 
+def payback_days(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.payback_days(read_sessions(spark, folder), read_leads(spark, folder), *read_ad_tables(spark, folder))
+
+
 def funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.funnel(_daily(spark, folder))
 

@@ -27,7 +27,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        # Sums of doubles differ in their last digits with the order of addition.
+        return float(f"{value:.10g}")
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
     if isinstance(value, dt.datetime):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickcredit.operators import campaigns, clicks, metrics, ordering, reports, spend, traffic
+from clickcredit.operators import campaigns, clicks, cohorts, metrics, models, ordering, reports, spend, traffic
 from clickcredit.plans import queries as q
 from oracle import assert_same_rows, duckdb_rows
 
@@ -45,6 +45,9 @@ REFERENCE_SQL = {
     "spend_by_source": metrics.SPEND_BY_SOURCE_SQL,
     "daily_spend_by_source": metrics.DAILY_SPEND_BY_SOURCE_SQL,
     "spend_reconciliation": metrics.SPEND_RECONCILIATION_SQL,
+    "attribution_models": models.ATTRIBUTION_MODELS_SQL,
+    "payback_days": cohorts.PAYBACK_DAYS_SQL,
+    "visitor_cohorts": cohorts.VISITOR_COHORTS_SQL,
     "daily_traffic": traffic.DAILY_TRAFFIC_SQL,
     "daily_leads": traffic.DAILY_LEADS_SQL,
     "organic_vs_paid": traffic.ORGANIC_VS_PAID_SQL,
