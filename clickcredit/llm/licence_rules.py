@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall(r"\w+", sentence.lower()))
 
 
-#: Known licence sentences by identifier, as published with each licence.
+#: Known licence sentences by identifier, as published with each licence. A * stands for a name.
 SENTENCES = {
     "apache-2-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-2-the-license": 'Licensed under the Apache License, Version 2.0 (the "License");'
@@ -47,8 +48,8 @@ SENTENCES = {
     " the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions"
     " and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
-    " promote products derived from this software without specific prior written permission.",
+    "bsd-names": "Neither the name of * nor the names of its contributors may be used to endorse or promote"
+    " products derived from this software without specific prior written permission.",
     "cc-by-nc-4-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-4-notice": "Licensed under CC BY 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -151,8 +152,8 @@ def _add_gnu_licences() -> None:
 
 #: Places where a sentence can end: marks before white space, and line breaks.
 SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*")
-#: Most such places within one licence sentence, wrapped lines included.
-MOST_ENDS = 20
+#: Most words of a name within a licence sentence.
+NAME_WORDS = 40
 FOUND = "array<struct<licence:string,start:int,end:int>>"
 Rules = Sequence[tuple[str, Sequence[str]]]
 
@@ -160,33 +161,70 @@ Rules = Sequence[tuple[str, Sequence[str]]]
 _add_gnu_licences()
 
 
-def licence_sentences(text: str, known: Mapping[str, str], first_words: set[tuple]) -> list[tuple[str, int, int]]:
-    """(identifier, start, end) of each ``known`` normalised sentence, in text order.
+@dataclass
+class Sentence:
+    """A known sentence: its words, up to and after the name that it leaves open, if any."""
 
-    A line break can end a sentence or wrap it, so a sentence is also tried from
-    each line start, and over the few marks that some licence sentences contain.
+    name: str
+    head: list[str]
+    tail: list[str]
+    opens: bool
+
+    @staticmethod
+    def of(name: str, text: str) -> Sentence:
+        head, mark, tail = text.partition("*")
+        return Sentence(name, normalised(head).split(), normalised(tail).split(), bool(mark))
+
+    def fits(self, words: list[str]) -> bool:
+        if not self.opens:
+            return words == self.head
+        ends = words[len(words) - len(self.tail) :] == self.tail
+        return ends and len(words) > len(self.head) + len(self.tail) and words[: len(self.head)] == self.head
+
+    def goes_on(self, words: list[str]) -> bool:
+        """Whether more words can still complete the sentence."""
+        most = len(self.head) + self.opens * (len(self.tail) + NAME_WORDS)
+        return len(words) < most and words[: len(self.head)] == self.head[: len(words)]
+
+
+def by_first_words(sentences: Mapping[str, str]) -> dict[str, list[Sentence]]:
+    """Known sentences by their first word."""
+    found: dict[str, list[Sentence]] = {}
+    for name, text in sentences.items():
+        sentence = Sentence.of(name, text)
+        found.setdefault(sentence.head[0], []).append(sentence)
+    return found
+
+
+def licence_sentences(text: str, known: Mapping[str, list[Sentence]]) -> list[tuple[str, int, int]]:
+    """(identifier, start, end) of each known sentence, in text order.
+
+    A line break can end a sentence or wrap it, and some sentences contain marks,
+    so words are added from one such place to the next for as long as a known
+    sentence can still follow, however short the lines are.
     """
     cuts = sorted({0, len(text), *(m.end() for m in SENTENCE_END.finditer(text))})
     found, i = [], 0
     while i < len(cuts) - 1:
-        start = text[cuts[i] : cuts[i] + 60].lower()
-        words = tuple(re.findall(r"\w+", start)[:2])
-        if words in first_words or words[:1] in first_words:
-            for j in range(i + 1, min(len(cuts), i + 1 + MOST_ENDS)):
-                name = known.get(normalised(text[cuts[i] : cuts[j]]))
-                if name:
-                    found.append((name, cuts[i], cuts[i] + len(text[cuts[i] : cuts[j]].rstrip())))
-                    i = j - 1
-                    break
+        first = re.search(r"\w+", text[cuts[i] : cuts[i] + 60].lower())
+        possible, words = known.get(first[0], []) if first else [], []
+        for j in range(i + 1, len(cuts)):
+            if not possible:
+                break
+            words += normalised(text[cuts[j - 1] : cuts[j]]).split()
+            whole = next((s for s in possible if s.fits(words)), None)
+            if whole:
+                found.append((whole.name, cuts[i], cuts[i] + len(text[cuts[i] : cuts[j]].rstrip())))
+                i = j - 1
+                break
+            possible = [s for s in possible if s.goes_on(words)]
         i += 1
     return found
 
 
-def recognise(
-    text: str, known: Mapping[str, str], first_words: set[tuple], rules: Rules
-) -> list[tuple[str, int, int]]:
+def recognise(text: str, known: Mapping[str, list[Sentence]], rules: Rules) -> list[tuple[str, int, int]]:
     """(licence, start, end) in code points for every match of a rule, left to right."""
-    sentences, found, i = licence_sentences(text, known, first_words), [], 0
+    sentences, found, i = licence_sentences(text, known), [], 0
     names = [s[0] for s in sentences]
     while i < len(names):
         rule = next((r for r in rules if names[i : i + len(r[1])] == r[1]), None)
@@ -200,16 +238,16 @@ def scan_licences(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rul
     """(doc_id, licences, matches) for ``docs`` (doc_id, text): distinct licences by name, and each match's place.
 
     ``sentences`` and ``rules`` say which licences are known; add to ``SENTENCES``
-    and ``RULES`` to find more. Null and empty texts have empty lists.
+    and ``RULES`` to find more; a * in a sentence stands for any name. Repeated
+    rows are scanned alike. Null and empty texts have empty lists.
     """
-    known = {normalised(text): name for name, text in sentences.items()}
-    first_words = {tuple(key.split()[:2]) for key in known}
+    known = by_first_words(sentences)
     rules = [(licence, list(names)) for licence, names in rules]
 
     def recognised(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         keys = ("licence", "start", "end")
-        rows = (recognise(t.as_py() or "", known, first_words, rules) for t in texts)
+        rows = (recognise(t.as_py() or "", known, rules) for t in texts)
         return pa.array([[dict(zip(keys, x, strict=True)) for x in row] for row in rows], kind)
 
     matches = F.arrow_udf(recognised, FOUND)("text").alias("matches")
