@@ -29,6 +29,7 @@ LANGUAGE_TARGETS = {"en": 0.60, "de": 0.15, "fr": 0.14, "es": 0.10, OTHER: 0.01}
 TOPIC_TARGETS = {"records": 0.05, "licensed": 0.03, OTHER: 0.92}
 
 Targets = Mapping[str, Mapping[str, float]]
+TARGETS: Targets = {"source_group": SOURCE_TARGETS, "lang_group": LANGUAGE_TARGETS, "topic": TOPIC_TARGETS}
 
 
 def token_count(text: Column) -> Column:
@@ -84,32 +85,52 @@ def rake(totals: np.ndarray, targets: list[np.ndarray], share: float = 0.0) -> n
     return fitted
 
 
+def _sums(fitted: np.ndarray) -> list[np.ndarray]:
+    """Totals of every value, axis by axis."""
+    return [np.moveaxis(fitted, i, 0).reshape(n, -1).sum(axis=1) for i, n in enumerate(fitted.shape)]
+
+
 def largest_share(totals: np.ndarray, targets: list[np.ndarray]) -> float:
     """Largest share of ``totals``, from ``LEAST_SHARE`` on, whose sample meets the targets.
 
-    Small targets do not count, nor do those that even the least share cannot meet.
+    Small targets do not count. A target that even the least share cannot meet
+    counts by how much of it that sample reaches: one that is nearly met keeps the
+    sample small, and one with a few documents leaves it large.
     """
     def sums(share: float) -> np.ndarray:
-        fitted = rake(totals, targets, share)
-        return np.concatenate([np.moveaxis(fitted, i, 0).reshape(len(t), -1).sum(axis=1) for i, t in enumerate(targets)])
+        return np.concatenate(_sums(rake(totals, targets, share)))
 
-    ideal = sums(0.0)
-    goal = np.where((np.concatenate(targets) > SMALL_TARGET) & (sums(LEAST_SHARE) >= 0.999 * ideal), ideal, 0.0)
+    ideal, least = sums(0.0), sums(LEAST_SHARE)
+    counted = (np.concatenate(targets) > SMALL_TARGET) & (ideal > 0)
+    reached = np.divide(least, ideal, out=np.ones_like(ideal), where=ideal > 0)
+    goal = np.where(counted & (reached >= 0.999), ideal, 0.0)
     low, high = LEAST_SHARE, 1.0
     for _ in range(10):
         middle = (low + high) / 2
         low, high = (middle, high) if (sums(middle) >= 0.999 * goal).all() else (low, middle)
-    return low
+    return min([low, *(LEAST_SHARE ** reached[counted & (reached < 0.999)] ** 2).tolist()])
+
+
+def missed_targets(sampled: np.ndarray, targets: Targets, values: list[list[str]]) -> dict[tuple[str, str], str]:
+    """What is said about each (target name, value) whose share of the sample lies 5 % or more below its target."""
+    shares = _sums(sampled / max(sampled.sum(), 1e-300))
+    return {
+        (name, value): f"{name} {value}: {share:.3f} instead of {targets[name][value]:.3f}"
+        for name, known, got in zip(targets, values, shares, strict=True)
+        for value, share in zip(known, got.tolist(), strict=True)
+        if share < 0.95 * targets[name].get(value, 0.0)
+    }
 
 
 def mixing_probabilities(
     docs: DataFrame, targets: Targets, tokens: str = "tokens", share: float | None = None
 ) -> DataFrame:
-    """(one column per target, probability) for each combination of target values.
+    """(one column per target, probability, missed) for each combination of target values.
 
     The sample has ``share`` of all tokens, by default the largest that meets the
     targets. Values with too few documents for theirs keep all of them, and the
-    others make up for the rest. One row per combination of named targets reaches the Spark
+    others make up for the rest; ``missed`` names such targets of the combination,
+    and is null without any. One row per combination of named targets reaches the Spark
     driver, whatever the number of documents or of different values.
     """
     names = list(targets)
@@ -122,33 +143,40 @@ def mixing_probabilities(
     share = share or largest_share(totals, wanted)
     sampled = rake(totals, wanted, share) * share * totals.sum()
     weight = np.minimum(np.divide(sampled, totals, out=np.zeros_like(totals), where=totals > 0), 1.0)
-    rows = [(*(v[i] for v, i in zip(values, at, strict=True)), float(w)) for at, w in np.ndenumerate(weight)]
-    schema = ", ".join(f"`{n}` string" for n in names) + ", probability double"
+    missed = missed_targets(sampled, targets, values)
+    rows = []
+    for at, w in np.ndenumerate(weight):
+        cell = [v[i] for v, i in zip(values, at, strict=True)]
+        said = "; ".join(missed[key] for key in zip(names, cell, strict=True) if key in missed)
+        rows.append((*cell, float(w), said or None))
+    schema = ", ".join(f"`{n}` string" for n in names) + ", probability double, missed string"
     return docs.sparkSession.createDataFrame(rows, schema)
 
 
-def mixing_decisions(docs: DataFrame, share: float | None = None) -> DataFrame:
-    """(doc, source_group, lang_group, topic, tokens, probability, sampled), where ``doc`` is the whole row.
+def mixing_decisions(docs: DataFrame, share: float | None = None, targets: Targets = TARGETS) -> DataFrame:
+    """(doc, source_group, lang_group, topic, tokens, probability, missed, sampled), where ``doc`` is the whole row.
 
     Needs columns ``doc_id``, ``text``, ``source`` and ``lang``. Null or unlisted values of
     source and language count as "other". Documents without a word carry no
     weight and are never sampled. A document's draw depends on its id alone, so
     a repeated run samples the same documents. ``share`` is the sample's share of
-    all tokens, by default the largest that meets the targets.
+    all tokens, by default the largest that meets the targets; ``missed`` says which
+    of a document's targets the sample falls short of. ``targets`` gives the wanted
+    shares of the three columns' values, "other" included. Repeated rows are
+    sampled together, and an empty table gives no rows.
     """
-    targets = {"source_group": SOURCE_TARGETS, "lang_group": LANGUAGE_TARGETS, "topic": TOPIC_TARGETS}
     cells = docs.select(
         F.struct("*").alias("doc"),
-        _grouped(F.col("source"), SOURCE_TARGETS).alias("source_group"),
-        _grouped(F.col("lang"), LANGUAGE_TARGETS).alias("lang_group"),
-        topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
+        _grouped(F.col("source"), targets["source_group"]).alias("source_group"),
+        _grouped(F.col("lang"), targets["lang_group"]).alias("lang_group"),
+        _grouped(topic_of(F.coalesce("text", F.lit(""))), targets["topic"]).alias("topic"),
         token_count(F.coalesce("text", F.lit(""))).alias("tokens"),
     )
     probabilities = mixing_probabilities(cells, targets, share=share)
     draw = F.pmod(F.xxhash64("doc.doc_id", F.lit(SEED)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (
         cells.join(F.broadcast(probabilities), list(targets))
-        .select("doc", *targets, "tokens", "probability")
+        .select("doc", *targets, "tokens", "probability", "missed")
         .withColumn("sampled", (F.col("tokens") > 0) & (draw < F.col("probability")))
     )
 
