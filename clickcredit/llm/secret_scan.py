@@ -1,13 +1,20 @@
 """Secrets in texts: fixed patterns, and random-looking strings found by character models.
 
 Two first-order Markov models, one of random strings and one of ordinary
-identifiers, are counted from labelled samples. A long token is a secret when
-the first explains it much better than the second. Everything is a DataFrame
+identifiers, are counted from labelled samples: strings drawn from each usual
+alphabet and names in each usual style, with as much weight for the secrets and
+words of the corpus itself. A long token is a secret when the first model
+explains it much better than the second. Everything is a DataFrame
 expression; one row per pair of characters reaches the Spark driver.
 """
 
 from __future__ import annotations
 
+import random
+import string
+from collections.abc import Iterable
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +31,38 @@ ACCESS_PATTERN, ACCESS_CHARACTERS = "AKIA[A-Z0-9]+", 16
 HEX_PATTERN, HEX_CHARACTERS = "[0-9a-f]+", 32
 
 #: Tokens that the models judge: long, and not only digits.
-TOKEN_PATTERN = "[A-Za-z0-9+/_=-]{16,}"
+TOKEN_CHARACTERS = 16
+TOKEN_PATTERN = f"[A-Za-z0-9+/_=-]{{{TOKEN_CHARACTERS},}}"
 #: Ordinary identifiers for training: long words of letters and underscores.
 IDENTIFIER_PATTERN = r"\b[A-Za-z_]{12,}\b"
 #: Least log-likelihood ratio of a secret: odds of e^12 for it outweigh its rarity.
 LEAST_RATIO = 12.0
 
+#: Identifiers of this form look random but are no secrets.
+UUID_PATTERN = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+
+#: Alphabets of keys, and how many strings of each are drawn as samples.
+ALPHABETS = [
+    "0123456789abcdef",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+]
+DRAWN, SEED = 2_000, 1
+#: Common words in the names of files, settings and code.
+NAME_WORDS = """
+account active address admin alert amount archive array backup balance batch binary block browser buffer build button
+cache calendar change channel check city class client cloud code column comment company config content context count
+create currency custom data date debug default delete detail device display document domain download email engine error
+event export factory field file filter final folder format function global group handler header history home host image
+import index input install interface invoice item job key language last layer length level library link list local
+location manager map media member memory message method mode model month name network next node number object office
+order output owner package page parameter path payment phone player point policy position price print private process
+product profile project property public query queue range read record register release remote report request response
+""".split()
+
 #: Weight of a character's overall share in each transition, and of an equal share in that.
 SMOOTHING, EVEN_SHARE = 5.0, 0.01
 
@@ -88,10 +121,41 @@ def labelled_samples(found: DataFrame) -> DataFrame:
     )
 
 
+def styled_names(words: list[str] = NAME_WORDS) -> list[str]:
+    """Ordinary names in the usual styles: joined words, capitals, paths, versions, settings, dates and times, long runs."""
+    names = []
+    for i, a in enumerate(words):
+        b, c = words[(7 * i + 3) % len(words)], words[(13 * i + 5) % len(words)]
+        year, month, day = f"20{i % 30:02}", f"{1 + i % 12:02}", f"{1 + i % 28:02}"
+        hour, minute, second = f"{i % 24:02}", f"{i % 60:02}", f"{7 * i % 60:02}"
+        names += [f"{a}_{b}_{c}", f"{a}_{b}_{c}".upper(), f"{a}{b.title()}{c.title()}", f"{a.title()}{b.title()}", f"{a}/{b}/{c}"]
+        names += [f"{a}-{b}-{i % 100}", f"{a}={b}_{37 * i}", f"{year}-{month}-{day}T{hour}-{minute}-{second}Z_{a}"]
+        names += [f"{b}_{year}{month}{day}_{hour}{minute}{second}", f"{a}/{year}/{month}/{day}"]
+    return names + [chr(c) * 200 for c in range(FIRST, FIRST + CHARACTERS)]
+
+
+def pair_counts(values: Iterable[str]) -> np.ndarray:
+    counts = np.zeros((CHARACTERS, CHARACTERS))
+    for value in values:
+        codes = np.frombuffer(value.encode(), np.uint8).astype(int) - FIRST
+        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    return counts
+
+
+@cache
+def made_counts() -> np.ndarray:
+    """Pairs of characters in ordinary names and in strings drawn at random, the same in every run."""
+    pick = random.Random(SEED)
+    drawn = ("".join(pick.choices(alphabet, k=32)) for alphabet in ALPHABETS for _ in range(DRAWN))
+    return np.stack([pair_counts(styled_names()), pair_counts(drawn)])
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each character after each other.
 
     ``samples`` holds (value, random). Characters outside a token's are skipped.
+    They join the made samples, with no more weight than these have, so a large
+    corpus of plain words does not make digits and capitals suspicious.
     Each transition is smoothed with the character's share in all samples of its
     kind, and that with an equal share for every character, so characters that
     neither kind has say nothing.
@@ -106,11 +170,12 @@ def train_ratios(samples: DataFrame) -> list[float]:
     counts = np.zeros((2, CHARACTERS, CHARACTERS))
     for row in pairs.collect():
         counts[int(row.random), ord(row.pair[0]) - FIRST, ord(row.pair[1]) - FIRST] += row["count"]
+    made = made_counts()
+    weight = made.sum(axis=(1, 2)) / np.maximum(counts.sum(axis=(1, 2)), 1)
+    counts = made + counts * np.minimum(weight, 1)[:, None, None]
     shares = counts.sum(axis=1, keepdims=True)
     shares = (1 - EVEN_SHARE) * shares / np.maximum(shares.sum(axis=2, keepdims=True), 1) + EVEN_SHARE / CHARACTERS
     chances = np.log((counts + SMOOTHING * shares) / (counts.sum(axis=2, keepdims=True) + SMOOTHING))
-    if not counts.any(axis=(1, 2)).all():
-        return [0.0] * CHARACTERS**2
     return (chances[1] - chances[0]).ravel().tolist()
 
 
@@ -129,7 +194,9 @@ def random_tokens(text: Column, known: Column, ratios: list[float]) -> Column:
     """Matches of long tokens that look random and touch no span in ``known``."""
     def wanted(x: Column) -> Column:
         apart = ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-        return x["value"].rlike("[A-Za-z]") & apart & (log_ratio(x["value"], ratios) >= LEAST_RATIO)
+        rest = F.regexp_replace(x["value"], UUID_PATTERN, "")
+        judged = F.when(F.length(rest) >= TOKEN_CHARACTERS, log_ratio(rest, ratios) >= LEAST_RATIO).otherwise(False)
+        return x["value"].rlike("[A-Za-z]") & apart & judged
 
     return F.when(text.rlike(TOKEN_PATTERN), F.filter(matches(text, TOKEN_PATTERN), wanted)).otherwise(_none())
 
@@ -151,8 +218,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``base`` holds the pattern matches and ``spans`` those and the random-looking
     tokens. Null texts count as empty and have no spans. The models are trained
-    on all of ``docs``. Without any pattern match there is no sample of random
-    strings, and only patterns count.
+    on all of ``docs`` besides their own samples. Repeated rows have equal spans.
     """
     found = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     found = found.select("doc", "text", *(c.alias(k) for k, c in pattern_matches(F.col("text")).items()))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,50 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert not any(k in r.text for r in clean for k in keys)
 
 
+def test_random_strings_stand_out_from_ordinary_names(spark):
+    # Neither the strings nor the names are among the training samples; all are made up for the test.
+    pick = random.Random(77)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = [letters, letters + "0123456789", letters[:26] + "0123456789", letters[26:] + "0123456789"]
+    strings = ["".join(pick.choices(a, k=20)) for a in alphabets for _ in range(50)]
+    names = """2023-04-15T10-22-33Z_backup src/main/java/com/example/App getElementsByTagName IMG_20230415_102233
+    home/user/works/thesis MAX_CONNECTIONS_PER_HOST backup-2024-01-31-final abstractSingletonProxyFactoryBean
+    utm_campaign=spring_sale_2024 section-12-subsection-4 internationalization HTTP_INTERNAL_SERVER_ERROR
+    123e4567-e89b-12d3-a456-426614174000 id=123e4567-e89b-12d3-a456-426614174000 ====================
+    aaaaaaaaaaaaaaaaaaaaaaaa node_modules/lodash/fp""".split()
+    rows = secret_scan.find_secrets(frame(spark, [*strings, *names])).collect()
+    found = {r.doc.doc_id for r in rows if r.spans}
+    assert len(found & set(range(len(strings)))) >= 0.9 * len(strings)
+    assert [n for i, n in enumerate(names, len(strings)) if i in found] == []
+
+
+@pytest.mark.parametrize("width", [16, 24, 40, 80, 10_000])
+def test_licences_are_found_at_every_line_width_and_for_every_holder(spark, width):
+    known = licence_rules.SENTENCES
+    terms = " ".join(known[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = {f"{known['mit-grant']} {known['mit-condition']}": "MIT", f"{terms} The end.": "BSD-2-Clause"}
+    texts |= {f"{terms} {known['bsd-names'].replace('*', n)}": "BSD-3-Clause" for n in ("Google Inc.", "the University of Q., R. and S.")}
+    wrapped = ["\n".join(textwrap.wrap(t, width, break_long_words=False, break_on_hyphens=False)) for t in texts]
+    rows = {r.doc_id: r.licences for r in licence_rules.scan_licences(frame(spark, wrapped)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [[x] for x in texts.values()]
+
+
+def test_a_shrinking_source_changes_the_mix_smoothly():
+    shares = [source_mixing.largest_share(np.array([a, 1 - a]), [np.array([0.3, 0.7])]) for a in np.arange(0.04, 0.02, -0.0005)]
+    assert max(abs(a - b) for a, b in zip(shares, shares[1:])) < 0.03
+
+
+def test_missed_targets_are_reported_and_callers_pass_their_own(spark):
+    docs = frame(spark, [words(i, 20) for i in range(1_000)]).withColumn("source", F.when(F.col("doc_id") < 20, "rare").otherwise("web"))
+    targets = {"source_group": {"rare": 0.3, "other": 0.7}, "lang_group": {"other": 1.0}, "topic": {"other": 1.0}}
+    rows = source_mixing.mixing_decisions(docs, targets=targets).collect()
+    assert {r.missed is not None for r in rows if r.source_group == "rare"} == {True}
+    assert {r.missed for r in rows if r.source_group == "other"} == {None}
+    assert "rare" in next(r.missed for r in rows if r.source_group == "rare")
+    met = source_mixing.mixing_decisions(docs, targets=targets | {"source_group": {"rare": 0.02, "other": 0.98}}).collect()
+    assert {r.missed for r in met} == {None}
+
+
 def test_mix_meets_its_targets():
     totals = np.array([[[50.0, 5.0]], [[20.0, 25.0]]])
     fitted = source_mixing.rake(totals, [np.array([0.3, 0.7]), np.array([1.0]), np.array([0.6, 0.4])])
