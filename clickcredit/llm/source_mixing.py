@@ -38,10 +38,14 @@ def token_count(text: Column) -> Column:
     return F.when(F.length(words) > 0, F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).otherwise(0)
 
 
-def topic_of(text: Column) -> Column:
-    """A coarse topic by content: texts that carry licence terms, texts with numbers of records, others."""
+def topic_of(text: Column, targets: Mapping[str, float] = TOPIC_TARGETS) -> Column:
+    """A coarse topic by content: texts that carry licence terms, texts with numbers of records, others.
+
+    Topics without a target of their own count as "other".
+    """
+    licences, records = (name if name in targets else OTHER for name in ("licensed", "records"))
     licensed = text.contains("icensed under") | text.contains("icense,") | text.contains(" License.")
-    return F.when(licensed, "licensed").when(text.rlike("[0-9]{4}"), "records").otherwise(OTHER)
+    return F.when(licensed, licences).when(text.rlike("[0-9]{4}"), records).otherwise(OTHER)
 
 
 def _grouped(column: Column, targets: Mapping[str, float]) -> Column:
@@ -169,7 +173,7 @@ def mixing_decisions(docs: DataFrame, share: float | None = None, targets: Targe
         F.struct("*").alias("doc"),
         _grouped(F.col("source"), targets["source_group"]).alias("source_group"),
         _grouped(F.col("lang"), targets["lang_group"]).alias("lang_group"),
-        _grouped(topic_of(F.coalesce("text", F.lit(""))), targets["topic"]).alias("topic"),
+        topic_of(F.coalesce("text", F.lit("")), targets["topic"]).alias("topic"),
         token_count(F.coalesce("text", F.lit(""))).alias("tokens"),
     )
     probabilities = mixing_probabilities(cells, targets, share=share)
