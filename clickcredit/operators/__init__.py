@@ -1,9 +1,10 @@
 """DataFrame-to-DataFrame operators of last-paid-click attribution.
 
 Operators build a logical plan and never cache or change session settings;
-callers decide what to persist. Only ``channel_removal_effects`` and
-``lead_purchase_scores`` run Spark jobs while they build it: each collects counts
-of bounded number to solve its model.
+callers decide what to persist. A few run Spark jobs while they build it:
+``channel_removal_effects``, ``lead_purchase_scores`` and ``campaign_history``
+collect counts or weeks of bounded number, and those that follow visitors'
+timelines write these to the work folder.
 """
 
 from clickcredit.operators.approx import (

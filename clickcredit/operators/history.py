@@ -104,20 +104,12 @@ def campaign_history(
     )
     by_week = Window.partitionBy(*_KEY).orderBy("week")
     states = changes.select(*_KEY, "week", F.lead("week").over(by_week).alias("changed"), *[F.sum(c).over(by_week).alias(c) for c in _COUNTS])
-    # One row for each week of the data, however many visits it has.
-    snapshots = F.broadcast(
-        sessions.select(week_end("visit_date").alias("snapshot_date"))
-        .union(leads.select(week_end("created_at")))
-        .where("snapshot_date IS NOT NULL")
-        .distinct()
-        .agg(F.collect_list("snapshot_date").alias("weeks"))
-        .withColumn("_all", F.lit(0))
-    )
-    lasting = F.filter("weeks", lambda w: (w >= F.col("week")) & (F.col("changed").isNull() | (w < F.col("changed"))))
+    # One value for each week of the data reaches the driver, however many visits it has.
+    active = sessions.select(week_end("visit_date").alias("week")).union(leads.select(week_end("created_at"))).distinct()
+    weeks = F.array(*[F.lit(r.week) for r in active.where("week IS NOT NULL").collect()]).cast("array<date>")
+    lasting = F.filter(weeks, lambda w: (w >= F.col("week")) & (F.col("changed").isNull() | (w < F.col("changed"))))
     outcomes = (
         states.where("visitors_count > 0")
-        .withColumn("_all", F.lit(0))
-        .join(snapshots, "_all")
         .select(F.explode(lasting).alias("snapshot_date"), *_KEY, *_COUNTS)
         .withColumn("revenue", F.when(F.col("amounts") > 0, F.col("revenue")))
     )

@@ -40,14 +40,6 @@ def _timeline(sessions: DataFrame, leads: DataFrame, purchase_status: int) -> Da
     return touches.unionByName(outcomes, allowMissingColumns=True).fillna(0, _OUTCOMES)
 
 
-def _credited(picked: DataFrame, model: str, touches: Column, credit: list[Column]) -> DataFrame:
-    return picked.select(
-        F.lit(model).alias("model"),
-        F.explode(touches).alias("touch"),
-        *[c.cast("double").alias(name) for c, name in zip(credit, _OUTCOMES, strict=True)],
-    )
-
-
 def attribution_models(
     sessions: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS, organic: str = ORGANIC
 ) -> DataFrame:
@@ -71,21 +63,39 @@ def attribution_models(
         | {"paid_from_here": F.col("paid_here")},
         backwards=True,
     )
-    followed = later.where("here > 0 AND later_leads > 0")
-    first = followed.where("so_far = here")
-    last_paid = followed.where("paid_here > 0 AND paid_from_here = paid_here")
-    # Leads that follow the same touches have the same number of touches so far.
-    last = (
-        known.where("so_far > 0")
+    # A touch and the leads up to the next one have the same number of touches so far.
+    instant = F.struct("here", "paid_here", "paid_from_here", "touches", *[f"{kind}_{c}" for kind in ("later", "shared") for c in _OUTCOMES])
+    picked = (
+        later.where("so_far > 0")
         .groupBy("visitor_id", "so_far")
-        .agg(F.max("here").alias("here"), F.first("touches", ignorenulls=True).alias("touches"), *[F.sum(c).alias(c) for c in _OUTCOMES])
-        .where("leads > 0")
+        .agg(F.first(F.when(F.col("here") > 0, instant), ignorenulls=True).alias("touch"), *[F.sum(c).alias(f"next_{c}") for c in _OUTCOMES])
+        .select("so_far", "touch.*", *[f"next_{c}" for c in _OUTCOMES])
+        .where("later_leads > 0")
     )
+
+    def credit(model: str, picks: Column, touches: Column, kind: str, among: Column) -> Column:
+        shares = [(F.col(f"{kind}_{c}") / among).cast("double").alias(c) for c in _OUTCOMES]
+        return F.when(picks, F.struct(F.lit(model).alias("model"), touches.alias("touches"), *shares))
+
+    every, here = F.col("touches"), F.col("here")
     credits = (
-        _credited(first, "first_click", F.col("touches"), [F.col(f"later_{c}") / F.col("here") for c in _OUTCOMES])
-        .union(_credited(last, "last_click", F.col("touches"), [F.col(c) / F.col("here") for c in _OUTCOMES]))
-        .union(_credited(followed, "linear", F.col("touches"), [F.col(f"shared_{c}") for c in _OUTCOMES]))
-        .union(_credited(last_paid, "last_paid_click", paid, [F.col(f"later_{c}") / F.col("paid_here") for c in _OUTCOMES]))
+        picked.select(
+            F.explode(
+                F.array_compact(
+                    F.array(
+                        credit("first_click", F.col("so_far") == here, every, "later", here),
+                        credit("last_click", F.col("next_leads") > 0, every, "next", here),
+                        credit("linear", F.lit(True), every, "shared", F.lit(1)),
+                        credit(
+                            "last_paid_click", (F.col("paid_here") > 0) & (F.col("paid_from_here") == F.col("paid_here")),
+                            F.filter("touches", lambda t: is_paid(t["medium"], organic)), "later", F.greatest("paid_here", F.lit(1)),
+                        ),
+                    )
+                )
+            ).alias("credit")
+        )
+        .select("credit.*")
+        .select("model", F.explode("touches").alias("touch"), *_OUTCOMES)
     )
     return credits.groupBy("model", F.col("touch.source").alias("utm_source")).agg(
         *[F.sum(c).alias(f"{c}_credit") for c in _OUTCOMES]

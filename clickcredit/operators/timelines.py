@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit.sources.storage import new_folder, work_root
+
 # Tasks that the visits of one visitor are spread over when they meet a value of that visitor.
 VISITOR_SPREAD = 16
 
@@ -30,6 +32,14 @@ def join_visitor_values(rows: DataFrame, values: DataFrame, how: str, spread: in
     return rows.withColumn("_copy", copy).join(copies, ["visitor_id", "_copy"], how).drop("_copy")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared work folder and read back."""
+    spark = df.sparkSession
+    folder = new_folder(work_root(spark), "timeline")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def running_totals(
     timeline: DataFrame, totals: dict[str, Column], backwards: bool = False, latest: dict[str, Column] | None = None
 ) -> DataFrame:
@@ -37,11 +47,13 @@ def running_totals(
 
     A row's figures take in all rows up to its time, those at the same time
     included; with ``backwards`` they run from the latest row down to its time.
+    The timeline is written out first: hours and rows both read it, and repeated
+    use would otherwise compute it anew each time.
     """
     latest = latest or {}
     order = (lambda c: F.col(c).desc()) if backwards else F.col
     values = {f"_{name}": value for name, value in (totals | latest).items()}
-    rows = timeline.withColumns(values).withColumn("_hour", hour_of("at"))
+    rows = _written(timeline.withColumns(values).withColumn("_hour", hour_of("at")))
     earlier = Window.partitionBy("visitor_id").orderBy(order("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = (
         rows.groupBy("visitor_id", "_hour")
