@@ -2,8 +2,8 @@
 
 Operators build a logical plan and never cache or change session settings;
 callers decide what to persist. A few run Spark jobs while they build it:
-``channel_removal_effects``, ``lead_purchase_scores`` and ``campaign_history``
-collect counts or weeks of bounded number, and those that follow visitors'
+``channel_removal_effects``, ``lead_purchase_scores``, ``campaign_history`` and
+``lead_conversion_curves`` collect counts or dates of bounded number, and those that follow visitors'
 timelines write these to the work folder.
 """
 
@@ -23,7 +23,7 @@ from clickcredit.operators.clicks import (
     last_paid_time,
     with_lead_lag,
 )
-from clickcredit.operators.cohorts import payback_days, visitor_cohorts
+from clickcredit.operators.cohorts import lead_conversion_curves, payback_days, visitor_cohorts
 from clickcredit.operators.history import campaign_history
 from clickcredit.operators.metrics import (
     campaign_metrics,
@@ -39,7 +39,7 @@ from clickcredit.operators.metrics import (
     spend_reconciliation,
     unit_economics,
 )
-from clickcredit.operators.models import attribution_models
+from clickcredit.operators.models import attribution_models, landing_page_leads
 from clickcredit.operators.ordering import top_attributions, top_campaigns_by_visitors, top_daily_campaigns
 from clickcredit.operators.paths import channel_removal_effects
 from clickcredit.operators.reports import (
@@ -91,9 +91,11 @@ __all__ = [
     "daily_spend_by_source",
     "daily_traffic",
     "funnel",
+    "landing_page_leads",
     "last_paid_sessions",
     "last_paid_sessions_any_medium",
     "last_paid_time",
+    "lead_conversion_curves",
     "lead_lag_by_campaign",
     "lead_lag_by_source",
     "lead_lag_histogram",

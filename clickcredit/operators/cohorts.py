@@ -1,4 +1,4 @@
-"""Reports that follow clicks and visitors over time: days to payback, weekly cohorts."""
+"""Reports that follow clicks and visitors over time: days to payback, conversion curves, weekly cohorts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS
 from clickcredit.operators.campaigns import DAILY_CAMPAIGNS_SQL
-from clickcredit.operators.clicks import click_instants, credit_leads, last_paid_sessions_any_medium
+from clickcredit.operators.clicks import click_instants, credit_leads, last_paid_sessions, last_paid_sessions_any_medium
 from clickcredit.operators.spend import combined_spend
 from clickcredit.operators.timelines import join_visitor_values
 from clickcredit.schemas import UTM
@@ -41,6 +41,37 @@ def payback_days(sessions: DataFrame, leads: DataFrame, *ad_tables: DataFrame, o
     )
 
 
+def lead_conversion_curves(sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC) -> DataFrame:
+    """Share of last paid clicks followed by a lead within each number of days, per utm_source.
+
+    The Kaplan-Meier estimate: a click without a lead counts for as many days as
+    lie between it and the latest lead of all, so recent clicks do not pull the
+    curve down. One row for each day on which some click converts. Repeated
+    visits and leads change nothing.
+    """
+    latest = leads.agg(F.max("created_at").cast("date")).first()[0]
+    followed = (
+        join_visitor_values(leads.where("visitor_id IS NOT NULL").select("visitor_id", "created_at"), click_instants(sessions, organic), "inner")
+        .where("created_at >= last_paid_click_date")
+        .groupBy("visitor_id")
+        .agg(F.min("created_at").alias("first_lead"))
+    )
+    clicks = last_paid_sessions(sessions, organic).select("visitor_id", "visit_date", F.col("source").alias("utm_source")).distinct()
+    until = F.coalesce(F.to_date("first_lead"), F.lit(latest).cast("date"))
+    # Days bound the rows of a source that the windows below bring together.
+    by_days = (
+        clicks.join(followed, "visitor_id", "left")
+        .groupBy("utm_source", F.datediff(until, F.to_date("visit_date")).alias("days"))
+        .agg(F.count(F.lit(1)).alias("clicks"), F.count("first_lead").alias("clicks_converted"))
+    )
+    source = Window.partitionBy("utm_source")
+    at_risk = by_days.withColumn("clicks_at_risk", F.sum("clicks").over(source.orderBy(F.desc("days"))))
+    left = F.product(1 - F.col("clicks_converted") / F.col("clicks_at_risk")).over(source.orderBy("days"))
+    return at_risk.where("clicks_converted > 0").select(
+        "utm_source", "days", "clicks_at_risk", "clicks_converted", (1 - left).alias("lead_share")
+    )
+
+
 def _weeks_between(first: str, time: str | Column) -> Column:
     return (F.datediff(F.trunc(F.to_date(time), "week"), first) / 7).cast("int")
 
@@ -99,6 +130,31 @@ SELECT d.visit_date, d.utm_source, d.utm_medium, d.utm_campaign, d.total_cost, d
 FROM daily d
 """
 
+LEAD_CONVERSION_CURVES_SQL = """
+WITH t AS (
+  SELECT visitor_id, max(visit_date) AS t FROM sessions
+  WHERE medium IS NOT NULL AND medium <> 'organic' AND visitor_id IS NOT NULL GROUP BY visitor_id
+), clicks AS (
+  SELECT DISTINCT s.visitor_id, s.source, t.t FROM sessions s JOIN t ON t.visitor_id = s.visitor_id AND t.t = s.visit_date
+  WHERE s.medium IS NOT NULL AND s.medium <> 'organic'
+), watched AS (
+  SELECT c.source, CAST(c.t AS DATE) AS day, CAST(min(l.created_at) AS DATE) AS lead_day,
+         (SELECT CAST(max(created_at) AS DATE) FROM leads) AS last_day
+  FROM clicks c LEFT JOIN leads l ON l.visitor_id = c.visitor_id AND l.created_at >= c.t
+  GROUP BY c.visitor_id, c.source, c.t
+), counted AS (
+  SELECT source, CAST(lead_day - day AS INTEGER) AS days, count(*) AS clicks_converted
+  FROM watched WHERE lead_day IS NOT NULL GROUP BY ALL
+), rated AS (
+  SELECT k.source AS utm_source, k.days, (
+           SELECT count(*) FROM watched w WHERE w.source IS NOT DISTINCT FROM k.source
+             AND coalesce(w.lead_day, w.last_day) - w.day >= k.days) AS clicks_at_risk, k.clicks_converted
+  FROM counted k
+)
+SELECT *, 1 - product(1 - clicks_converted / clicks_at_risk) OVER (PARTITION BY utm_source ORDER BY days) AS lead_share
+FROM rated
+"""
+
 VISITOR_COHORTS_SQL = """
 WITH first AS (
   SELECT visitor_id, min(visit_date) AS t, CAST(date_trunc('week', min(visit_date)) AS DATE) AS cohort_week

@@ -17,8 +17,8 @@ from clickcredit.operators.timelines import join_visitor_values, running_totals
 _OUTCOMES = ["leads", "purchases", "revenue"]
 
 
-def _timeline(sessions: DataFrame, leads: DataFrame, purchase_status: int) -> DataFrame:
-    """One row per visit instant, with its touches, and one per lead instant, with its outcomes."""
+def _timeline(sessions: DataFrame, leads: DataFrame, purchase_status: int, touch: list[str]) -> DataFrame:
+    """One row per visit instant, with its different ``touch`` columns, and one per lead instant, with its outcomes."""
     outcomes = (
         leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL")
         .dropDuplicates(["lead_id"])
@@ -30,12 +30,12 @@ def _timeline(sessions: DataFrame, leads: DataFrame, purchase_status: int) -> Da
         )
     )
     visits = sessions.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select(
-        "visitor_id", F.col("visit_date").alias("at"), "source", "medium", "campaign"
+        "visitor_id", F.col("visit_date").alias("at"), *touch
     )
     touches = (
         join_visitor_values(visits, outcomes.select("visitor_id").distinct(), "left_semi")
         .groupBy("visitor_id", "at")
-        .agg(F.collect_set(F.struct("source", "medium", "campaign")).alias("touches"))
+        .agg(F.collect_set(F.struct(*touch)).alias("touches"))
     )
     return touches.unionByName(outcomes, allowMissingColumns=True).fillna(0, _OUTCOMES)
 
@@ -52,7 +52,7 @@ def attribution_models(
     once per lead_id; revenue sums amounts of every status.
     """
     paid = F.filter("touches", lambda t: is_paid(t["medium"], organic))
-    counted = _timeline(sessions, leads, purchase_status).withColumns(
+    counted = _timeline(sessions, leads, purchase_status, ["source", "medium", "campaign"]).withColumns(
         {"here": F.greatest(F.size("touches"), F.lit(0)), "paid_here": F.greatest(F.size(paid), F.lit(0))}
     ).fillna(0, ["here", "paid_here"])
     known = running_totals(counted, {"so_far": F.col("here")})
@@ -102,6 +102,55 @@ def attribution_models(
     )
 
 
+def page_of(landing_page: str | Column = "landing_page") -> Column:
+    """The landing page without its parameters, fragment and appended click ids."""
+    return F.regexp_extract(landing_page, r"\A[^?#&]*", 0)
+
+
+def landing_page_leads(sessions: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS) -> DataFrame:
+    """Visitors of each landing page, and the leads, purchases and revenue that followed an arrival on it.
+
+    A lead belongs to the page of its visitor's latest visit before it, of any
+    medium; pages tied at that instant each get it whole. Leads count once per
+    lead_id, and pages without any have zeros.
+    """
+    pages = sessions.withColumn("page", page_of())
+    timeline = _timeline(pages, leads, purchase_status, ["page"])
+    followed = (
+        running_totals(timeline, {"so_far": F.col("touches").isNotNull().cast("int")})
+        .where("so_far > 0")
+        .groupBy("visitor_id", "so_far")
+        .agg(F.first("touches", ignorenulls=True).alias("touches"), *[F.sum(c).alias(c) for c in _OUTCOMES])
+        .where("leads > 0")
+        .select(F.explode("touches").alias("touch"), *_OUTCOMES)
+        .groupBy(F.col("touch.page").alias("page"))
+        .agg(*[F.sum(c).alias(c) for c in _OUTCOMES])
+    )
+    names = {"leads": "leads_count", "purchases": "purchases_count", "revenue": "revenue"}
+    return (
+        pages.groupBy("page")
+        .agg(F.countDistinct("visitor_id").alias("visitors_count"))
+        .join(followed, "page", "left")
+        .select("page", "visitors_count", *[F.coalesce(c, F.lit(0)).alias(name) for c, name in names.items()])
+    )
+
+
+LANDING_PAGE_LEADS_SQL = """
+WITH visits AS (SELECT *, regexp_extract(landing_page, '^[^?#&]*') AS page FROM sessions
+), credited AS (
+  SELECT DISTINCT l.lead_id, l.status_id, l.amount, v.page, v.visit_date
+  FROM leads l JOIN visits v ON v.visitor_id = l.visitor_id AND v.visit_date <= l.created_at
+  QUALIFY v.visit_date = max(v.visit_date) OVER (PARTITION BY l.lead_id)
+), totals AS (
+  SELECT page, count(*) AS leads_count, count(CASE WHEN status_id = 142 THEN 1 END) AS purchases_count,
+         CAST(coalesce(sum(amount), 0) AS BIGINT) AS revenue
+  FROM credited GROUP BY page
+)
+SELECT page, count(DISTINCT visitor_id) AS visitors_count, coalesce(any_value(leads_count), 0) AS leads_count,
+       coalesce(any_value(purchases_count), 0) AS purchases_count, coalesce(any_value(t.revenue), 0) AS revenue
+FROM visits LEFT JOIN totals t USING (page) GROUP BY page
+"""
+
 ATTRIBUTION_MODELS_SQL = """
 WITH one AS (
   SELECT DISTINCT ON (lead_id) * FROM leads

@@ -114,6 +114,14 @@ def lead_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lead_purchase_scores(read_sessions(spark, folder), read_leads(spark, folder))
 
 
+def landing_page_leads(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.landing_page_leads(read_sessions(spark, folder), read_leads(spark, folder))
+
+
+def lead_conversion_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lead_conversion_curves(read_sessions(spark, folder), read_leads(spark, folder))
+
+
 def visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.visitor_cohorts(read_sessions(spark, folder), read_leads(spark, folder))
 

@@ -177,6 +177,25 @@ def test_payback_with_corrections_and_two_spend_totals(spark):
     assert sorted((r.total_cost, r.revenue, r.payback_days) for r in rows) == [(40, 60, 0), (100, 60, 2)]
 
 
+def test_conversion_curve_allows_for_recent_clicks(spark):
+    days = ["01-01", "01-01", "01-01", "01-04", "01-06"]
+    visits = [paid(v, ts(d, "09:00"), "vk") for v, d in zip("abcde", days, strict=True)]
+    leads = [("a", "L1", ts("01-01", "10:00"), 1, 10), ("b", "L2", ts("01-04", "08:00"), 1, 10), ("b", "L3", ts("01-05", "08:00"), 1, 10)]
+    rows = ops.lead_conversion_curves(sessions_df(spark, visits * 2), leads_df(spark, leads)).collect()
+    # The last lead came on 01-05: e clicked later and is never at risk, d is watched for one day only.
+    assert sorted(tuple(r)[1:4] for r in rows) == [(0, 4, 1), (3, 2, 1)]
+    assert max(r.lead_share for r in rows) == pytest.approx(1 - 3 / 4 * 1 / 2)
+    assert ops.lead_conversion_curves(sessions_df(spark, visits), leads_df(spark, [])).count() == 0
+
+
+def test_pages_get_the_leads_that_followed_them(spark):
+    visits = sessions_df(spark, [paid("a", ts("01-01", "09:00"), "vk")] * 2 + [paid("a", ts("01-02", "09:00"), "vk"), paid("b", ts("01-01", "09:00"), "vk")])
+    pages = F.when(F.col("visitor_id") == "b", "https://x/c").when(F.to_date("visit_date") == "2024-01-02", "https://x/b#f?g").otherwise("https://x/a&yclid=1")
+    leads = [("a", "L1", ts("01-01", "09:00"), 5, 142), ("a", "L1", ts("01-01", "09:00"), 5, 142), ("a", "L2", ts("01-03", "09:00"), None, 10)]
+    rows = ops.landing_page_leads(visits.withColumn("landing_page", pages), leads_df(spark, leads)).collect()
+    assert sorted(map(tuple, rows)) == [("https://x/a", 1, 1, 1, 5), ("https://x/b", 1, 1, 0, 0), ("https://x/c", 1, 0, 0, 0)]
+
+
 def test_cohorts_ignore_repeats_and_earlier_leads(spark):
     visits = [paid("a", ts("01-01", "09:00"), "vk"), ("a", ts("01-15", "09:00"), "vk", None, None), paid("b", ts("01-07", "23:59"), "vk")]
     leads = [("a", "L1", ts("01-01", "08:00"), 9, 142), ("a", "L2", ts("01-23", "08:00"), 9, 142), ("b", "L3", ts("01-07", "23:59"), None, 10)]

@@ -46,6 +46,8 @@ REFERENCE_SQL = {
     "daily_spend_by_source": metrics.DAILY_SPEND_BY_SOURCE_SQL,
     "spend_reconciliation": metrics.SPEND_RECONCILIATION_SQL,
     "attribution_models": models.ATTRIBUTION_MODELS_SQL,
+    "landing_page_leads": models.LANDING_PAGE_LEADS_SQL,
+    "lead_conversion_curves": cohorts.LEAD_CONVERSION_CURVES_SQL,
     "payback_days": cohorts.PAYBACK_DAYS_SQL,
     "visitor_cohorts": cohorts.VISITOR_COHORTS_SQL,
     "daily_traffic": traffic.DAILY_TRAFFIC_SQL,
