@@ -14,6 +14,8 @@ key per map task.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def combined_spend(*ad_tables: DataFrame) -> DataFrame:
     return merged.distinct()
 
 
+def total_spend(*ad_tables: DataFrame) -> DataFrame:
+    """Spend of all platforms added up, in the columns of :func:`platform_spend`."""
+    return platform_spend(functools.reduce(DataFrame.unionByName, ad_tables))
+
+
 def cross_platform_spend_keys(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
     """Keys (all parts non-NULL) with spend on both platforms, and both totals.
 

@@ -21,15 +21,20 @@ def hour_of(time: str | Column) -> Column:
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
 
 
-def join_visitor_values(rows: DataFrame, values: DataFrame, how: str, spread: int = VISITOR_SPREAD) -> DataFrame:
-    """Join ``rows`` with ``values``, which has at most one row per visitor_id, on that column.
+def join_spread(rows: DataFrame, values: DataFrame, on: list[str], how: str, spread: int = VISITOR_SPREAD) -> DataFrame:
+    """Join ``rows`` with ``values``, which has at most one row per ``on``, on these columns.
 
     Each value is copied ``spread`` times and rows take a copy by their content,
-    so a visitor with very many rows is joined in that many tasks.
+    so a key with very many rows is joined in that many tasks.
     """
     copies = values.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     copy = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(spread)).cast("int")
-    return rows.withColumn("_copy", copy).join(copies, ["visitor_id", "_copy"], how).drop("_copy")
+    return rows.withColumn("_copy", copy).join(copies, [*on, "_copy"], how).drop("_copy")
+
+
+def join_visitor_values(rows: DataFrame, values: DataFrame, how: str, spread: int = VISITOR_SPREAD) -> DataFrame:
+    """:func:`join_spread` on visitor_id."""
+    return join_spread(rows, values, ["visitor_id"], how, spread)
 
 
 def _written(df: DataFrame) -> DataFrame:

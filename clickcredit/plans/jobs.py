@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from clickcredit.operators.cleaning import clean_visits, unusable_visits
 from clickcredit.operators.clicks import paid_clicks
 from clickcredit.operators.history import campaign_history
 from clickcredit.operators.reports import AD_SOURCES
-from clickcredit.schemas import ATTRIBUTION_COLUMNS
+from clickcredit.schemas import ATTRIBUTION_COLUMNS, SPEND_KEY
 from clickcredit.sources.export import export_csv, read_csv, stage_csv
 from clickcredit.sources.storage import (
     Manifest,
@@ -164,6 +165,76 @@ def retargeting_audiences_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_retargeting_audiences(read_sessions(spark, folder), read_leads(spark, folder), out)
 
 
+def run_invalid_clicks(sessions: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
+    """Store people's visits under ``out/visits``, those of bots under ``out/quarantine``, and the report of wasted clicks.
+
+    The list of bots is kept under ``out/bots`` and the report under ``out/invalid_clicks``.
+    """
+    spark = sessions.sparkSession
+    bots = StoredTable(spark, f"{out}/bots").replace(ops.bots(sessions))
+    valid = StoredTable(spark, f"{out}/visits").replace(ops.visits_of(sessions, bots, others=True))
+    invalid = StoredTable(spark, f"{out}/quarantine").replace(ops.visits_of(sessions, bots))
+    return StoredTable(spark, f"{out}/invalid_clicks").replace(ops.invalid_clicks(valid, invalid, *ad_tables))
+
+
+def invalid_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_folder(spark, "invalid_clicks", folder)
+    return run_invalid_clicks(read_sessions(spark, folder), read_ad_tables(spark, folder), out)
+
+
+# Spend -------------------------------------------------------------------------
+
+
+def run_acquisition_costs(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
+    """Store what every lead cost under ``out/lead_costs``, and the spend that reached no lead.
+
+    ``out/spend_without_visits`` has the spend of days and campaigns without a visit,
+    ``out/spend_without_leads`` that on visits that no lead follows. If the three do
+    not add up to all spend, the run fails and leaves the earlier tables in place.
+    """
+    spark = sessions.sparkSession
+    shared = StoredTable(spark, f"{out}/work/spend_per_visit").replace(ops.spend_per_visit(sessions, *ad_tables))
+    visits = StoredTable(spark, f"{out}/work/bought_visits").replace(ops.bought_visits(sessions, leads, shared))
+    results = {
+        "lead_costs": ops.acquisition_costs(visits, leads),
+        "spend_without_visits": shared.where("visits_count = 0").select(*SPEND_KEY, "spend"),
+        "spend_without_leads": visits.where("NOT followed")
+        .groupBy(*SPEND_KEY)
+        .agg(F.count(F.lit(1)).alias("clicks_count"), F.sum("visit_cost").alias("spend")),
+    }
+    tables = {name: StoredTable(spark, f"{out}/{name}") for name in results}
+    data = {name: tables[name].write_folder(df) for name, df in results.items()}
+    written = {name: spark.read.schema(df.schema).parquet(data[name]) for name, df in results.items()}
+    amount = lambda df, column: df.agg(F.sum(column).cast("double")).first()[0] or 0.0
+    # Taken from the ad rows themselves, so that rows lost on the way are noticed.
+    spent = sum(amount(ads, "daily_spent") for ads in ad_tables)
+    told = sum(amount(df, "acquisition_cost" if name == "lead_costs" else "spend") for name, df in written.items())
+    if not math.isclose(spent, told, rel_tol=1e-6, abs_tol=0.01):
+        raise RuntimeError(f"costs of {told} do not add up to the spend of {spent}")
+    for name, df in results.items():
+        tables[name].commit(Manifest(parts={"all": data[name]}, schema=df.schema.json()))
+    return tables["lead_costs"].read()
+
+
+def acquisition_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_folder(spark, "acquisition_cost", folder)
+    return run_acquisition_costs(
+        read_sessions(spark, folder), read_leads(spark, folder), read_ad_tables(spark, folder), out
+    )
+
+
+def run_budget_plan(sessions: DataFrame, leads: DataFrame, ad_tables: list[DataFrame], out: str) -> DataFrame:
+    """Store the days with spend under ``out/spend_days`` and the plan learnt from them under ``out/budget_plan``."""
+    spark = sessions.sparkSession
+    days = StoredTable(spark, f"{out}/spend_days").replace(ops.spend_days(sessions, leads, *ad_tables))
+    return StoredTable(spark, f"{out}/budget_plan").replace(ops.budget_plan(days))
+
+
+def budget_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_folder(spark, "budget_plan", folder)
+    return run_budget_plan(read_sessions(spark, folder), read_leads(spark, folder), read_ad_tables(spark, folder), out)
+
+
 # Dashboard -------------------------------------------------------------------
 
 

@@ -235,6 +235,14 @@ def organic_paid_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return ops.organic_paid_correlation(ops.organic_vs_paid(read_sessions(spark, folder)))
 
 
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.audience_overlap(read_sessions(spark, folder))
+
+
+def campaign_traffic_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.campaign_traffic_alerts(read_sessions(spark, folder))
+
+
 # Estimates -----------------------------------------------------------------
 
 

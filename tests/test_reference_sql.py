@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from clickcredit.operators import campaigns, clicks, cohorts, metrics, models, ordering, reports, spend, traffic
+from clickcredit.operators import (
+    acquisition,
+    campaigns,
+    clicks,
+    cohorts,
+    metrics,
+    models,
+    ordering,
+    reports,
+    screening,
+    spend,
+    traffic,
+    watch,
+)
+from clickcredit.plans import jobs
 from clickcredit.plans import queries as q
 from oracle import assert_same_rows, duckdb_rows
 
@@ -50,12 +64,19 @@ REFERENCE_SQL = {
     "lead_conversion_curves": cohorts.LEAD_CONVERSION_CURVES_SQL,
     "payback_days": cohorts.PAYBACK_DAYS_SQL,
     "visitor_cohorts": cohorts.VISITOR_COHORTS_SQL,
+    "audience_overlap": watch.AUDIENCE_OVERLAP_SQL,
+    "campaign_traffic_alerts": watch.CAMPAIGN_TRAFFIC_ALERTS_SQL,
     "daily_traffic": traffic.DAILY_TRAFFIC_SQL,
     "daily_leads": traffic.DAILY_LEADS_SQL,
     "organic_vs_paid": traffic.ORGANIC_VS_PAID_SQL,
     "organic_paid_correlation": traffic.ORGANIC_PAID_CORRELATION_SQL,
 }
 
+JOBS_SQL = {
+    "acquisition_cost_job": acquisition.ACQUISITION_COSTS_SQL,
+    "invalid_clicks_job": screening.INVALID_CLICKS_SQL,
+}
+
 ORDERED = ("top_attributions", "top_campaigns_by_visitors", "top_daily_campaigns", "funnel")
 
 
@@ -69,6 +90,11 @@ def test_matches_reference_sql(spark, folder, name):
     assert_same_rows(getattr(q, name)(spark, folder), folder, REFERENCE_SQL[name])
 
 
+@pytest.mark.parametrize("name", sorted(JOBS_SQL))
+def test_job_matches_reference_sql(spark, folder, name):
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, JOBS_SQL[name])
+
+
 @pytest.mark.parametrize("name", ORDERED)
 def test_extract_row_order(spark, folder, name):
     sql = REFERENCE_SQL[name]
