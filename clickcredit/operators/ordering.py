@@ -63,11 +63,6 @@ def top_by_visitors(visitors: DataFrame, by: list[str], n: int = TOP_CAMPAIGNS)
     return visitors.orderBy(F.desc_nulls_last("visitors_count"), *[F.asc_nulls_last(c) for c in by]).limit(n)
 
 
-def by_measure_desc(df: DataFrame, measure: str) -> DataFrame:
-    """A report sorted by one measure, largest first (ties unordered)."""
-    return df.orderBy(F.desc_nulls_first(measure))
-
-
 def _attribution_sql() -> str:
     from clickcredit.operators.clicks import ATTRIBUTE_LEADS_SQL
 

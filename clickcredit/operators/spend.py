@@ -61,11 +61,6 @@ def cross_platform_spend_keys(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame
     )
 
 
-def tag_platform(platform: str, ads: DataFrame) -> DataFrame:
-    """Spend rows unchanged, with a leading ``platform`` column."""
-    return ads.select(F.lit(platform).alias("platform"), *ads.columns)
-
-
 VK_SPEND_SQL = """
 SELECT campaign_date, utm_source, utm_medium, utm_campaign, CAST(sum(daily_spent) AS BIGINT) AS total_cost
 FROM vk_ads GROUP BY ALL

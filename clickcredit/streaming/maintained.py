@@ -5,9 +5,8 @@ it to another day of the campaign table, which no append-only or
 aggregate-only streaming operator can express. These tables are therefore
 maintained from ``foreachBatch``:
 
-1. the batch's rows are added to a stored history of each input, keyed by
-   batch id, so a replayed batch replaces its own rows instead of adding
-   them twice;
+1. the batch's rows are added to a stored history of each input: plain Parquet
+   partitioned by batch id, so a replayed batch is not added twice, and by a key;
 2. the keys the batch can change are found (visitors for attribution, days
    for the campaign table) and only those keys are recomputed from history;
 3. the recomputed parts replace the stored ones in one manifest commit.
@@ -18,6 +17,8 @@ the attribution table is split into hash buckets of the visitor, so a batch
 reads only the buckets of the visitors it touches; history of the campaign
 table is split by month, so a batch writes few folders and the day filters of
 the update, which the scan applies, skip the rows of other months' files.
+Every batch adds its own files, so start refreshes on a schedule rather than
+for every few rows.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from pyspark.sql import types as T
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.plans.upsert import NULL_PART, bucket_key, store_parts, upsert_daily_campaigns, write_parts
-from clickcredit.sources.storage import Manifest, StoredTable
+from clickcredit.plans.upsert import NULL_PART, PART_KEY, bucket_key, store_parts, upsert_daily_campaigns
+from clickcredit.sources.storage import StoredTable, exists, move_file, new_folder
 
 TABLE_TAG = "_table"
 
@@ -63,51 +64,28 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(TABLE_TAG) == name).select(*[f.name for f in schemas.TABLES[name].fields])
 
 
-class History:
-    """Append-only stored history of one input, split by a part key and keyed by batch.
+def add_batch(rows: DataFrame, root: str, key: Column, batch_id: int) -> DataFrame:
+    """Store ``rows`` as plain Parquet under ``root/batch_id=<batch_id>``, split by ``key``; returns them as stored.
 
-    Parts are named ``<part key>/<level>-<batch>``. Once a part has ``FAN_IN``
-    folders of one level, they are merged into one of the next level, so a part
-    keeps few folders and a row is rewritten seldom, however many batches arrive.
+    The folder is moved into place when it is complete. A batch that is repeated
+    after a failure holds the same rows, so one already in place stays.
     """
+    spark, folder = rows.sparkSession, f"{root}/batch_id={batch_id}"
+    if not exists(spark, folder):
+        staged = new_folder(f"{root}/_staging", "batch")
+        rows.withColumn(PART_KEY, key).hint("rebalance", F.col(PART_KEY)).write.partitionBy(PART_KEY).parquet(staged)
+        move_file(spark, staged, folder)
+    return stored_batches(spark, folder, rows.schema)
 
-    FAN_IN = 16
-
-    def __init__(self, spark: SparkSession, root: str, key: Column):
-        self.store = StoredTable(spark, root)
-        self.key = key
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` as batch ``batch_id`` (replacing an earlier attempt); returns them as stored."""
-        base, own = self.store.manifest(), f"/0-{batch_id:012d}"
-        earlier = {k: v for k, v in base.parts.items() if not k.endswith(own)} if base else {}
-        added = write_parts(self.store, rows, self.key)
-        parts = self._merged(earlier, rows.schema) | {k + own: folder for k, folder in added.items()}
-        self.store.commit(Manifest(parts=parts, schema=rows.schema.json()))
-        return self.store.read_manifest(Manifest(parts=added, schema=rows.schema.json()))
-
-    def _merged(self, parts: dict[str, str], schema: T.StructType) -> dict[str, str]:
-        """``parts`` with every full level of a part merged into one folder of the next level."""
-        levels: dict[tuple[str, int], list[str]] = {}
-        for name in sorted(parts):
-            part, entry = name.rsplit("/", 1)
-            levels.setdefault((part, int(entry.split("-")[0])), []).append(name)
-        for level in sorted({lv for _, lv in levels}):
-            full = {part: names for (part, lv), names in levels.items() if lv == level and len(names) >= self.FAN_IN}
-            if full:
-                old = {n: parts[n] for names in full.values() for n in names}
-                rows = self.store.read_manifest(Manifest(parts=old, schema=schema.json()))
-                parts = {k: v for k, v in parts.items() if k not in old}
-                for part, folder in write_parts(self.store, rows, self.key).items():
-                    parts[f"{part}/{level + 1}-{full[part][-1].rsplit('-', 1)[1]}"] = folder
-        return parts
-
-    def read(self, part_values: Sequence[str] | None = None) -> DataFrame:
-        m = self.store.manifest()
-        if part_values is None:
-            return self.store.read_manifest(m)
-        wanted = set(part_values)
-        return self.store.read_manifest(m, [k for k in m.parts if k.split("/", 1)[0] in wanted])
+
+def stored_batches(
+    spark: SparkSession, root: str, schema: T.StructType, part_values: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows of all batches under ``root``; with ``part_values`` only files of these values of the key are read."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(PART_KEY, T.StringType())])).parquet(root)
+    if part_values is not None:
+        rows = rows.where(F.col(PART_KEY).isin(list(part_values)))
+    return rows.select(*schema.names)
 
 
 class AttributionMaintainer:
@@ -118,25 +96,28 @@ class AttributionMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sessions_h = History(spark, f"{self.root}/history/sessions", bucket_key(F.col("visitor_id")))
-        leads_h = History(spark, f"{self.root}/history/leads", bucket_key(F.col("visitor_id")))
-        new_s = sessions_h.add(rows_of(batch, "sessions"), batch_id)
-        new_l = leads_h.add(rows_of(batch, "leads"), batch_id)
-        visitors = (
-            new_s.select("visitor_id").unionByName(new_l.select("visitor_id")).where(F.col("visitor_id").isNotNull())
-        ).distinct()
-        buckets = sorted(r[0] for r in visitors.select(bucket_key(F.col("visitor_id")).alias("b")).distinct().collect())
+        bucket, tables = bucket_key(F.col("visitor_id")), ("sessions", "leads")
+        new = [
+            add_batch(rows_of(batch, name), f"{self.root}/history/{name}", bucket, batch_id).select("visitor_id")
+            for name in tables
+        ]
+        visitors = new[0].unionByName(new[1]).where(F.col("visitor_id").isNotNull()).distinct()
+        buckets = sorted(r[0] for r in visitors.select(bucket.alias("b")).distinct().collect())
         if not buckets:
             return
-        sessions = sessions_h.read(buckets).join(visitors, "visitor_id", "left_semi")
-        leads = leads_h.read(buckets).join(visitors, "visitor_id", "left_semi")
+        sessions, leads = (
+            stored_batches(spark, f"{self.root}/history/{name}", schemas.TABLES[name], buckets).join(
+                visitors, "visitor_id", "left_semi"
+            )
+            for name in tables
+        )
         recomputed = ops.attribute_leads(sessions, leads)
         result = StoredTable(spark, f"{self.root}/attribution")
         base = result.manifest()
         if base is not None:
             kept = result.read_manifest(base, buckets).join(visitors, "visitor_id", "left_anti")
             recomputed = kept.unionByName(recomputed)
-        store_parts(result, recomputed, bucket_key(F.col("visitor_id")), buckets, base, note={"batch_id": batch_id})
+        store_parts(result, recomputed, bucket, buckets, base, note={"batch_id": batch_id})
 
 
 def month_key(col: Column) -> Column:
@@ -154,14 +135,12 @@ class DailyCampaignMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        histories = {
-            "sessions": History(spark, f"{self.root}/history/sessions", month_key(F.col("visit_date"))),
-            "leads": History(spark, f"{self.root}/history/leads", month_key(F.col("created_at"))),
-        }
-        for name in self.AD_TABLES:
-            histories[name] = History(spark, f"{self.root}/history/{name}", month_key(F.col("campaign_date")))
-        new = {name: h.add(rows_of(batch, name), batch_id) for name, h in histories.items()}
-        every = {name: h.read() for name, h in histories.items()}
+        times = {"sessions": "visit_date", "leads": "created_at"} | dict.fromkeys(self.AD_TABLES, "campaign_date")
+        new, every = {}, {}
+        for name, time in times.items():
+            history = f"{self.root}/history/{name}"
+            new[name] = add_batch(rows_of(batch, name), history, month_key(F.col(time)), batch_id)
+            every[name] = stored_batches(spark, history, schemas.TABLES[name])
         upsert_daily_campaigns(
             every["sessions"],
             every["leads"],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickcredit import operators as ops
 from clickcredit.plans.jobs import resumable_attribution, run_id_of
 from clickcredit.sources.storage import list_files
-from clickcredit.streaming.maintained import History, month_key
+from clickcredit.streaming.maintained import add_batch, month_key, stored_batches
 from fixture_tables import inputs
 
 
@@ -17,27 +17,27 @@ def visits(spark, first: int, count: int):
     )
 
 
-def test_history_keeps_every_row_once_in_few_folders(spark, scratch, monkeypatch):
-    monkeypatch.setattr(History, "FAN_IN", 3)
-    history = History(spark, f"{scratch}/h", month_key(F.col("visit_date")))
-    for batch in range(11):
-        history.add(visits(spark, 10 * batch, 10), batch)
-        if batch % 4 == 2:  # the same batch again, as after a failure
-            assert history.add(visits(spark, 10 * batch, 10), batch).count() == 10
-    assert sorted(r.id for r in history.read().collect()) == list(range(110))
-    assert len(history.store.manifest().parts) <= 6
-    assert history.read(["2026-03"]).count() == 110 and history.read(["2026-04"]).count() == 0
+def test_every_batch_is_stored_once(spark, scratch):
+    month, root = month_key(F.col("visit_date")), f"{scratch}/h"
+    for batch in range(5):
+        rows = visits(spark, 10 * batch, 10)
+        add_batch(rows, root, month, batch)
+        if batch % 2:  # the same batch again, as after a failure
+            assert add_batch(rows, root, month, batch).count() == 10
+    add_batch(visits(spark, 0, 0), root, month, 5)
+    # What a stopped attempt left behind is not read.
+    visits(spark, 900, 5).write.parquet(f"{root}/_staging/stopped")
+    assert sorted(r.id for r in stored_batches(spark, root, rows.schema).collect()) == list(range(50))
+    assert [stored_batches(spark, root, rows.schema, [m]).count() for m in ("2026-03", "2026-04")] == [50, 0]
 
 
 def test_one_large_month_is_written_by_many_tasks(spark, scratch):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
-        history = History(spark, f"{scratch}/h", month_key(F.col("visit_date")))
-        history.add(visits(spark, 0, 200_000).repartition(8), 0)
+        add_batch(visits(spark, 0, 200_000).repartition(8), f"{scratch}/h", month_key(F.col("visit_date")), 0)
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    (folder,) = history.store.manifest().parts.values()
-    assert len([f for f in list_files(spark, folder) if "part-" in f]) > 3
+    assert len([f for f in list_files(spark, f"{scratch}/h/batch_id=0/part_key=2026-03") if "part-" in f]) > 3
 
 
 def test_changed_files_never_return_the_old_table(spark, scratch):

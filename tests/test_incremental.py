@@ -16,6 +16,7 @@ from clickcredit.plans.upsert import (
     upsert_daily_traffic,
 )
 from clickcredit.sources.storage import StoredTable
+from clickcredit.streaming.maintained import AttributionMaintainer, DailyCampaignMaintainer, tagged_union
 from fixture_tables import ADS_ROWS_LATE, LEADS, SESSIONS, VK_ADS, YA_ADS, ads_df, leads_df, sessions_df, ts
 from oracle import normalise
 
@@ -97,3 +98,18 @@ def test_streaming_refreshes_match_batch(spark, scratch):
     for j, (refresh, batch_query) in enumerate(refreshes.items()):
         got = streaming.current_result(spark, refresh, f"{state}/{j}")
         assert _rows(got) == _rows(batch_query(s, leads, ads)), refresh.__name__
+
+
+def test_repeated_batches_change_nothing(spark, scratch):
+    tables = {
+        0: {"sessions": sessions_df(spark, SESSIONS), "leads": leads_df(spark, LEADS), "vk_ads": ads_df(spark, VK_ADS), "ya_ads": ads_df(spark, YA_ADS)},
+        1: {"sessions": sessions_df(spark, LATE_SESSIONS), "leads": leads_df(spark, LATE_LEADS), "vk_ads": ads_df(spark, ADS_ROWS_LATE), "ya_ads": ads_df(spark, [])},
+    }
+    s, leads, *ads = (tables[0][name].union(tables[1][name]) for name in tables[0])
+    attribution, campaigns = AttributionMaintainer(f"{scratch}/a"), DailyCampaignMaintainer(f"{scratch}/d")
+    # After a failure, a batch comes again with the same rows.
+    for batch in (0, 0, 1, 1):
+        attribution(tagged_union({name: tables[batch][name] for name in ("sessions", "leads")}), batch)
+        campaigns(tagged_union(tables[batch]), batch)
+    assert _rows(StoredTable(spark, f"{scratch}/a/attribution").read()) == _rows(ops.attribute_leads(s, leads))
+    assert _rows(StoredTable(spark, f"{scratch}/d/daily_campaigns/daily").read()) == _rows(ops.daily_campaigns(s, leads, *ads))
