@@ -15,7 +15,7 @@ from clickcredit.llm.common import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the compression classifier does not reject."""
+    """Documents that the compression classifier does not reject; null texts are judged as empty ones."""
     model = compression_quality.train_quality_model(docs, read_table(spark, folder, "labels"))
     return docs.where(compression_quality.quality_score(F.col("text"), model) >= compression_quality.GOOD_FROM)
 
@@ -41,12 +41,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents sampled so that sources, languages and topics have their target shares."""
+    """Documents sampled so that sources, languages and topics have their target shares.
+
+    Documents without a word, null texts included, add nothing to a mix and go. Repeated rows stay or go together.
+    """
     return source_mixing.mixing_decisions(docs).where("sampled").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document with each token's byte span in the text."""
+    """Token ids of every document with each token's byte span in the text; null texts are encoded as empty ones."""
     encoded = token_offsets.encode_documents(docs.select("doc_id", "text"), token_offsets.model_bytes())
     return encoded.select("doc_id", "encoding.*")
 
