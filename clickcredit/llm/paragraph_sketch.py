@@ -1,10 +1,11 @@
 """Document fingerprints that tell which sentences differ between two versions.
 
-A fingerprint is an invertible Bloom lookup table. Each sentence's digest is
-added to three cells, and each cell keeps the number, the exclusive or of the
-digests and that of their check sums. Subtracting two tables leaves only the
-digests that differ. Cells holding a single one reveal it, and removing it
-from its other cells reveals more. If that stops early, larger tables are used.
+A sketch is a row of invertible Bloom lookup tables. Each sentence's digest is
+added to three cells of one table, and each cell keeps the number and the
+exclusive or of its digests. Subtracting two sketches leaves only the digests
+that differ. Cells holding a single one reveal it, and removing it from its
+other cells reveals more. Where that stops early, larger tables are made from
+the sentences concerned.
 
 All steps are DataFrame expressions on one row, so they need no shuffle.
 """
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.common import read_table
 
-#: Digests are dealt to tables of about this many, so that long texts take time in proportion.
+#: A sketch has a table for at most this many digests on average, so that long texts take time in proportion.
 TABLE_DIGESTS = 6
-#: Cells in each third of a table, in the first try and in repeated ones.
-TABLE_CELLS = (10, 20, 64)
+#: Cells in each third of a sketch's tables, and of the larger ones made where those cannot be peeled.
+TABLE_CELLS, LARGER_CELLS = 10, (20, 64)
 #: Peeling steps; each removes all digests that stand alone in a cell.
 STEPS = 8
-LINE_END, SENTENCE_END = r"\n+", r"[.!?]+\s+|\n+"
+SENTENCE_END = r"[.!?]+\s+|\n+"
+#: The lowest bits of a digest check the others, which tells a digest from several mixed ones.
+CHECK_BITS = 20
 
 #: Rows in a range of neighbouring documents, and most ranges.
 RANGE_ROWS, MOST_RANGES = 1_000, 65_536
@@ -37,10 +40,17 @@ def _with(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def digests(text: Column, end: str) -> Column:
-    """Distinct 64-bit digests of the parts of ``text`` between matches of ``end``."""
-    parts = F.filter(F.split(text, end), lambda x: x != "")
-    return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
+def _checked(digest: Column) -> Column:
+    """``digest`` with the lowest bits that belong to its other ones."""
+    low = F.lit((1 << CHECK_BITS) - 1).cast("bigint")
+    high = digest.bitwiseAND(F.bitwise_not(low))
+    return high.bitwiseOR(F.xxhash64(F.shiftright(digest, CHECK_BITS)).bitwiseAND(low))
+
+
+def digests(text: Column) -> Column:
+    """Distinct 64-bit digests of the sentences of ``text``."""
+    parts = F.filter(F.split(text, SENTENCE_END), lambda x: x != "")
+    return F.array_distinct(F.transform(parts, lambda x: _checked(F.xxhash64(x))))
 
 
 def _cells_of(digest: Column, cells: int) -> Column:
@@ -50,16 +60,11 @@ def _cells_of(digest: Column, cells: int) -> Column:
     )))
 
 
-def _cell(number: Column, digest: Column, check: Column) -> Column:
-    return F.struct(number.cast("int").alias("number"), digest.alias("digest"), check.alias("check"))
-
-
-def _added(cell: Column, entry: Column, sign: int) -> Column:
-    """``cell`` with an entry added, or taken away."""
-    return _cell(
-        cell["number"] + sign * entry["number"],
-        cell["digest"].bitwiseXOR(entry["digest"]),
-        cell["check"].bitwiseXOR(F.xxhash64(entry["digest"])),
+def _sum(cell: Column, other: Column, sign: int = 1) -> Column:
+    """``cell`` with what ``other`` holds added, or taken away."""
+    return F.struct(
+        (cell["number"] + sign * other["number"]).cast("int").alias("number"),
+        cell["digest"].bitwiseXOR(other["digest"]).alias("digest"),
     )
 
 
@@ -69,31 +74,32 @@ def _apply(table: Column, entries: Column, cells: int, sign: int) -> Column:
         e["digest"].alias("digest"), e["number"].alias("number"), _cells_of(e["digest"], cells).alias("cells")
     ))
     return _with(placed, lambda placed: F.transform(table, lambda cell, i: F.aggregate(
-        F.filter(placed, lambda e: F.array_contains(e["cells"], i)), cell, lambda c, e: _added(c, e, sign)
+        F.filter(placed, lambda e: F.array_contains(e["cells"], i)), cell, lambda c, e: _sum(c, e, sign)
     )))
 
 
-def sketch(entries: Column, cells: int) -> Column:
+def _empty(cells: int) -> Column:
+    return F.array_repeat(F.struct(F.lit(0).alias("number"), F.lit(0).cast("bigint").alias("digest")), 3 * cells)
+
+
+def _signed(entries: Column, number: int) -> Column:
+    return F.transform(entries, lambda d: F.struct(d.alias("digest"), F.lit(number).alias("number")))
+
+
+def _table(entries: Column, cells: int) -> Column:
     """Lookup table of ``entries``, an array of digests."""
-    zero = F.lit(0).cast("bigint")
-    empty = F.array_repeat(_cell(F.lit(0), zero, zero), 3 * cells)
-    single = F.transform(entries, lambda d: F.struct(d.alias("digest"), F.lit(1).alias("number")))
-    return _apply(empty, single, cells, 1)
+    return _apply(_empty(cells), _signed(entries, 1), cells, 1)
 
 
 def subtract(a: Column, b: Column) -> Column:
     """Table of what ``a`` has more than ``b`` (number 1) and less (number -1)."""
-    return F.zip_with(a, b, lambda x, y: _cell(
-        x["number"] - y["number"], x["digest"].bitwiseXOR(y["digest"]), x["check"].bitwiseXOR(y["check"])
-    ))
+    return F.zip_with(a, b, lambda x, y: _sum(x, y, -1))
 
 
 def peel(table: Column, cells: int) -> Column:
     """Array of struct(digest, number) that a subtracted ``table`` holds, or null if some stay hidden."""
     def step(state: Column, _: Column) -> Column:
-        alone = F.filter(
-            state["table"], lambda c: (F.abs(c["number"]) == 1) & (c["check"] == F.xxhash64(c["digest"]))
-        )
+        alone = F.filter(state["table"], lambda c: (F.abs(c["number"]) == 1) & (c["digest"] == _checked(c["digest"])))
         new = F.array_distinct(
             F.transform(alone, lambda c: F.struct(c["digest"].alias("digest"), c["number"].alias("number")))
         )
@@ -108,76 +114,109 @@ def peel(table: Column, cells: int) -> Column:
     )
 
 
-def _dealt(entries: Column, parts: Column) -> Column:
-    """``entries`` dealt to ``parts`` arrays: first to groups of arrays, so that few are looked at for each array."""
-    def group(first: Column) -> Column:
-        last = F.least(first + width, parts) - 1
-        near = F.filter(entries, lambda d: F.pmod(d, parts).between(first, last))
-        return _with(near, lambda near: F.transform(
-            F.sequence(first, last), lambda i: F.filter(near, lambda d: F.pmod(d, parts) == i)
-        ))
+def _dealt(entries: Column, parts: Column, key) -> Column:
+    """``entries`` dealt to ``parts`` arrays by ``key``.
+
+    They are sorted by array, together with a null that opens each array, so
+    even the many arrays of a very long text are cut out at once.
+    """
+    place = lambda part, digest: F.struct(part.cast("int").alias("part"), digest.cast("bigint").alias("digest"))
+    opened = F.concat(
+        F.transform(entries, lambda d: place(F.pmod(key(d), parts), d)),
+        F.transform(F.sequence(F.lit(0), parts - 1), lambda i: place(i, F.lit(None))),
+    )
+
+    def cut(ordered: Column) -> Column:
+        starts = F.array_compact(F.transform(ordered, lambda d, i: F.when(d.isNull(), i + 1)))
+        return _with(starts, lambda starts: F.transform(starts, lambda start, i: F.slice(
+            ordered, start + 1, F.coalesce(F.get(starts, i + 1), F.size(ordered) + 1) - start - 1
+        )))
 
-    width = F.ceil(F.sqrt(parts)).cast("int")
-    return F.flatten(F.transform(F.sequence(F.lit(0), parts - 1, width), group))
+    return _with(F.sort_array(opened)["digest"], cut)
 
 
-def _parts(*sizes: Column) -> Column:
-    """Number of tables for sets of these sizes."""
-    return F.greatest(F.lit(1), *(F.ceil(s / TABLE_DIGESTS) for s in sizes)).cast("int")
+def sketch(entries: Column) -> Column:
+    """The tables of a text's distinct ``entries``: a power of two of them, and a digest's remainder names its table."""
+    needed = F.greatest(F.ceil(F.size(entries) / TABLE_DIGESTS), F.lit(1))
+    parts = F.pow(F.lit(2), F.length(F.bin(2 * needed - 1)) - 1).cast("int")
+    return _with(parts, lambda parts: F.transform(
+        _dealt(entries, parts, lambda d: d), lambda part: _table(part, TABLE_CELLS)
+    ))
 
 
-def differing(a: Column, b: Column) -> Column:
-    """Array of struct(digest, number): digests only in ``a`` (1) or only in ``b`` (-1).
+def _folded(tables: Column, parts: Column) -> Column:
+    """A sketch brought to ``parts`` tables, by adding those that its digests would have shared."""
+    added = F.aggregate(
+        F.sequence(F.lit(0), F.size(tables) - 1, parts),
+        F.array_repeat(_empty(TABLE_CELLS), parts),
+        lambda sums, first: F.zip_with(
+            sums, F.slice(tables, first + 1, parts), lambda x, y: F.zip_with(x, y, lambda c, d: _sum(c, d))
+        ),
+    )
+    return F.when(F.size(tables) == parts, tables).otherwise(added)
+
+
+def difference(a: Column, b: Column) -> Column:
+    """What two sketches tell of their difference, from nothing but the sketches.
 
-    A table that cannot be peeled is made again with more cells. Should even the
-    largest fail, which takes two digests that share all three of its cells, the
-    part is compared directly.
+    For each table an array of struct(digest, number): digests only in ``a`` (1)
+    or only in ``b`` (-1). It is null where more differ than the table can tell.
+    """
+    return _with(F.least(F.size(a), F.size(b)), lambda parts: F.zip_with(
+        _folded(a, parts), _folded(b, parts), lambda x, y: peel(subtract(x, y), TABLE_CELLS)
+    ))
+
+
+def _by_larger_tables(a: Column, b: Column) -> Column:
+    """The difference of two arrays of digests, by tables that grow until they can be peeled.
+
+    Should even the largest fail, which takes two digests that share all three of
+    its cells, the part is compared directly.
     """
     def compared(ours: Column, theirs: Column) -> Column:
-        tries = [peel(subtract(sketch(ours, n), sketch(theirs, n)), n) for n in TABLE_CELLS]
-        direct = F.concat(*(
-            F.transform(F.array_except(x, y), signed) for x, y, signed in ((ours, theirs, _more), (theirs, ours, _less))
-        ))
+        tries = [peel(subtract(_table(ours, n), _table(theirs, n)), n) for n in LARGER_CELLS]
+        direct = F.concat(_signed(F.array_except(ours, theirs), 1), _signed(F.array_except(theirs, ours), -1))
         return F.coalesce(*tries, direct)
 
-    return F.flatten(_with(
-        _parts(F.size(a), F.size(b)), lambda parts: F.zip_with(_dealt(a, parts), _dealt(b, parts), compared)
-    ))
+    parts = F.greatest(F.lit(1), *(F.ceil(F.size(x) / TABLE_DIGESTS) for x in (a, b))).cast("int")
+    key = lambda d: F.shiftright(d, CHECK_BITS)
+    return F.flatten(_with(parts, lambda parts: F.zip_with(_dealt(a, parts, key), _dealt(b, parts, key), compared)))
 
 
-def _more(digest: Column) -> Column:
-    return F.struct(digest.alias("digest"), F.lit(1).alias("number"))
-
+def differing(a: Column, b: Column, a_digests: Column, b_digests: Column) -> Column:
+    """Array of struct(digest, number): digests only in ``a`` (1) or only in ``b`` (-1).
 
-def _less(digest: Column) -> Column:
-    return F.struct(digest.alias("digest"), F.lit(-1).alias("number"))
+    The sketches ``a`` and ``b`` are subtracted. Only digests whose table cannot
+    be peeled are taken from the texts' own digests, for larger tables.
+    """
+    def completed(told: Column) -> Column:
+        untold = lambda entries: F.filter(entries, lambda d: F.get(told, F.pmod(d, F.size(told)).cast("int")).isNull())
+        known = F.flatten(F.filter(told, lambda t: t.isNotNull()))
+        both = F.struct(untold(a_digests).alias("a"), untold(b_digests).alias("b"))
+        return F.when(F.forall(told, lambda t: t.isNotNull()), known).otherwise(
+            F.concat(known, _with(both, lambda both: _by_larger_tables(both["a"], both["b"])))
+        )
 
+    return _with(difference(a, b), completed)
 
-def versions(text: Column) -> Column:
-    """struct(lines, sentences): digests of a text's lines and of its sentences."""
-    return F.struct(digests(text, LINE_END).alias("lines"), digests(text, SENTENCE_END).alias("sentences"))
 
+def fingerprint(tables: Column) -> Column:
+    """A sketch's short name: 32 hexadecimal digits, equal for equal sketches."""
+    return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(tables, F.lit(i))), 16, "0") for i in range(2))))
 
-def fingerprint(version: Column) -> Column:
-    """The tables of a text's lines and sentences, hashed to 32 hexadecimal digits."""
-    def tables(entries: Column) -> Column:
-        return _with(_parts(F.size(entries)), lambda parts: F.transform(
-            _dealt(entries, parts), lambda part: sketch(part, TABLE_CELLS[0])
-        ))
 
-    both = F.array(tables(version["lines"]), tables(version["sentences"]))
-    return _with(both, lambda t: F.lower(
-        F.concat(*(F.lpad(F.hex(F.xxhash64(t, F.lit(i))), 16, "0") for i in range(2)))
+def _held(tables: Column) -> Column:
+    """Number of digests in a sketch, each of which is once in the first third of a table."""
+    return F.aggregate(tables, F.lit(0), lambda n, table: F.aggregate(
+        F.slice(table, 1, TABLE_CELLS), n, lambda n, cell: n + cell["number"]
     ))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared share (0 to 1) of two versions' sentences, from those that differ. Two empty texts are alike."""
-    chosen = F.struct(a["sentences"].alias("ours"), b["sentences"].alias("theirs"))
-    counted = _with(chosen, lambda c: F.struct(
-        (F.size(c["ours"]) + F.size(c["theirs"])).alias("all"),
-        F.size(differing(c["ours"], c["theirs"])).alias("apart"),
-    ))
+def likeness(a: Column, b: Column, a_digests: Column, b_digests: Column) -> Column:
+    """Shared share (0 to 1) of two sketches' sentences, from those that differ. Two empty texts are alike."""
+    counted = F.struct(
+        (_held(a) + _held(b)).alias("all"), F.size(differing(a, b, a_digests, b_digests)).alias("apart")
+    )
     return _with(counted, lambda n: F.when(n["all"] == 0, 1.0).otherwise(
         (n["all"] - n["apart"]) / (n["all"] + n["apart"])
     ))
@@ -219,27 +258,32 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text of ``docs`` (doc_id, text) and of an edited version, and their likeness.
 
     The edit replaces the second half of a text by the beginning of the next
-    document's. Null texts count as empty.
+    document's. Null texts count as empty. ``sketch`` and ``edited_sketch`` are
+    what the fingerprints name: ``difference`` subtracts any two of them later,
+    without their texts.
     """
     texts = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
     texts = texts.select("doc_id", n.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    made = texts.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        *(versions(F.col(c)).alias(c) for c in ("text", "edited", "next_text")),
+    versions = ("text", "edited", "next_text")
+    split = texts.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(digests(F.col(v)).alias(v) for v in versions)
     )
+    # Plain columns, as Spark computes the fields of a struct again for every use.
+    made = split.select("*", *(sketch(F.col(v)).alias(f"{v}_sketch") for v in versions))
+    near = lambda other: likeness(*(F.col(c) for c in ("text_sketch", f"{other}_sketch", "text", other)))
     return made.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next_text")).alias("near_next"),
+        fingerprint(F.col("text_sketch")).alias("fingerprint"),
+        fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
+        near("edited").alias("near_edited"),
+        near("next_text").alias("near_next"),
+        F.col("text_sketch").alias("sketch"),
+        "edited_sketch",
     )
 
 
