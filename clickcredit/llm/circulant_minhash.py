@@ -122,8 +122,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     part further. Within a band's bucket the classes are first compared with
     the smallest id, then with the largest, which joins a large group of copies
     by few comparisons. In buckets that still hold several components, all
-    pairs of classes of different components are compared, so no link between
-    components is lost. Null and blank texts have no shingles and link with nothing.
+    pairs of classes of different components are compared, so no link that a
+    bucket holds is lost between components. About 6 in a million pairs exactly at
+    the limit are missed, as they share no bucket or differ in too many signature
+    bits; more similar pairs are missed far less often. Null and blank texts have
+    no shingles and link with nothing.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     features = stored(docs.select("id", F.arrow_udf(_features, FEATURES)("text").alias("f")).select("id", "f.*"), "features")
