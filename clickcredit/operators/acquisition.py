@@ -39,7 +39,7 @@ def bought_visits(sessions: DataFrame, leads: DataFrame, costs: DataFrame) -> Da
     priced = join_spread(visits, costs.where("visits_count > 0").select(*SPEND_KEY, "visit_cost"), SPEND_KEY, "inner")
     last = leads.where("visitor_id IS NOT NULL").groupBy("visitor_id").agg(F.max("created_at").alias("last_lead"))
     followed = F.coalesce(F.col("at") <= F.col("last_lead"), F.lit(False))
-    return join_visitor_values(priced, last, "left").select(
+    return join_visitor_values(priced, last, "left", counted=sessions).select(
         "visitor_id", "at", *SPEND_KEY, "visit_cost", followed.alias("followed")
     )
 

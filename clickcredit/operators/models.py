@@ -33,7 +33,7 @@ def _timeline(sessions: DataFrame, leads: DataFrame, purchase_status: int, touch
         "visitor_id", F.col("visit_date").alias("at"), *touch
     )
     touches = (
-        join_visitor_values(visits, outcomes.select("visitor_id").distinct(), "left_semi")
+        join_visitor_values(visits, outcomes.select("visitor_id").distinct(), "left_semi", counted=sessions)
         .groupBy("visitor_id", "at")
         .agg(F.collect_set(F.struct(*touch)).alias("touches"))
     )

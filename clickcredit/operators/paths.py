@@ -40,7 +40,7 @@ def visitor_paths(
         .distinct()
     )
     return (
-        join_visitor_values(steps, bought, "left")
+        join_visitor_values(steps, bought, "left", counted=sessions)
         .where("bought_at IS NULL OR at <= bought_at")
         .select("visitor_id", "at", "source", "source_type", F.col("bought_at").isNotNull().alias("bought"))
     )

@@ -7,13 +7,15 @@ is brought together for a whole visitor.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.sources.storage import new_folder, work_root
 
-# Tasks that the visits of one visitor are spread over when they meet a value of that visitor.
-VISITOR_SPREAD = 16
+# Rows of one key above which its rows are joined in several tasks, about so many in each.
+MOST_KEY_ROWS = 2_000
 
 
 def hour_of(time: str | Column) -> Column:
@@ -21,20 +23,40 @@ def hour_of(time: str | Column) -> Column:
     return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
 
 
-def join_spread(rows: DataFrame, values: DataFrame, on: list[str], how: str, spread: int = VISITOR_SPREAD) -> DataFrame:
+def join_spread(
+    rows: DataFrame, values: DataFrame, on: list[str], how: str, counted: DataFrame | None = None, most_rows: int = MOST_KEY_ROWS
+) -> DataFrame:
     """Join ``rows`` with ``values``, which has at most one row per ``on``, on these columns.
 
-    Each value is copied ``spread`` times and rows take a copy by their content,
-    so a key with very many rows is joined in that many tasks.
+    A key with more than ``most_rows`` rows has its value copied once for each so
+    many, and its rows take a copy by their content, so they are joined in that
+    many tasks. All other values stay single: there is at most one extra copy for
+    every ``most_rows`` rows. ``counted`` is a table that holds the keys of ``rows``
+    at least as often and is cheaper to count.
+
+    Values are never broadcast, since the size of their files says little about
+    the memory that the driver would need for them.
     """
-    copies = values.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    copy = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(spread)).cast("int")
-    return rows.withColumn("_copy", copy).join(copies, [*on, "_copy"], how).drop("_copy")
+    keys = [f"_key_{c}" for c in on]
+    many = F.broadcast(
+        (rows if counted is None else counted)
+        .groupBy(*[F.col(c).alias(k) for c, k in zip(on, keys, strict=True)])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > most_rows)
+        .select(*keys, F.ceil(F.col("_rows") / most_rows).cast("int").alias("_copies"))
+    )
+    # Rows without a key match no value, but may be many too.
+    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(on, keys, strict=True)])
+    single = F.coalesce("_copies", F.lit(1))
+    copies = values.join(many, same, "left").select(*values.columns, F.explode(F.sequence(F.lit(0), single - 1)).alias("_copy"))
+    copy = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), single).cast("int")
+    spread = rows.join(many, same, "left").select(*rows.columns, copy.alias("_copy"))
+    return spread.join(copies.hint("merge"), [*on, "_copy"], how).drop("_copy")
 
 
-def join_visitor_values(rows: DataFrame, values: DataFrame, how: str, spread: int = VISITOR_SPREAD) -> DataFrame:
+def join_visitor_values(rows: DataFrame, values: DataFrame, how: str, counted: DataFrame | None = None) -> DataFrame:
     """:func:`join_spread` on visitor_id."""
-    return join_spread(rows, values, ["visitor_id"], how, spread)
+    return join_spread(rows, values, ["visitor_id"], how, counted)
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -53,7 +75,8 @@ def running_totals(
     A row's figures take in all rows up to its time, those at the same time
     included; with ``backwards`` they run from the latest row down to its time.
     The timeline is written out first: hours and rows both read it, and repeated
-    use would otherwise compute it anew each time.
+    use would otherwise compute it anew each time. Hours are as many as visits in
+    the worst case, so they are merged with the rows, never broadcast.
     """
     latest = latest or {}
     order = (lambda c: F.col(c).desc()) if backwards else F.col
@@ -70,7 +93,7 @@ def running_totals(
         )
     )
     within = Window.partitionBy("visitor_id", "_hour").orderBy(order("at"))
-    return rows.join(hours, ["visitor_id", "_hour"]).select(
+    return rows.join(hours.hint("merge"), ["visitor_id", "_hour"]).select(
         *timeline.columns,
         *[(F.col(f"_before_{c}") + F.sum(f"_{c}").over(within)).alias(c) for c in totals],
         *[F.greatest(f"_before_{c}", F.max(f"_{c}").over(within)).alias(c) for c in latest],
