@@ -83,14 +83,19 @@ def visitor_cohorts(sessions: DataFrame, leads: DataFrame, purchase_status: int
     from their visitor's first visit on; repeated rows change nothing.
     """
     known = sessions.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL")
-    # A visitor's visits shrink to one row for each of its weeks before anything is joined.
-    weeks = known.groupBy("visitor_id", F.trunc(F.to_date("visit_date"), "week").alias("week")).agg(F.min("visit_date").alias("first"))
-    first = weeks.groupBy("visitor_id").agg(F.min("first").alias("first_visit"), F.min("week").alias("cohort_week"))
-    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    visits = weeks.join(first, "visitor_id").select(
-        "cohort_week", _weeks_between("cohort_week", "week").alias("weeks_since"), F.lit(1).alias("visitor"),
+    # A visitor's visits shrink to one row for each of its weeks before anything is brought together.
+    weeks = (
+        known.groupBy("visitor_id", F.trunc(F.to_date("visit_date"), "week").alias("week"))
+        .agg(F.min("visit_date").alias("first"))
+        .select("visitor_id", "first")
+        .withColumn("first_visit", F.min("first").over(Window.partitionBy("visitor_id")))
+        .withColumn("cohort_week", F.trunc(F.to_date("first_visit"), "week"))
+    )
+    visits = weeks.select(
+        "cohort_week", _weeks_between("cohort_week", "first").alias("weeks_since"), F.lit(1).alias("visitor"),
         *[F.lit(0).alias(c) for c in ("lead", "purchase", "amount")],
     )
+    first = weeks.where("first = first_visit").select("visitor_id", "first_visit", "cohort_week")
     one_per_lead = leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL").dropDuplicates(["lead_id"])
     followed = (
         join_visitor_values(one_per_lead.select("visitor_id", "lead_id", "created_at", "status_id", "amount"), first, "inner")
@@ -100,6 +105,8 @@ def visitor_cohorts(sessions: DataFrame, leads: DataFrame, purchase_status: int
             F.coalesce((F.col("status_id") == purchase_status).cast("int"), F.lit(0)), F.coalesce("amount", F.lit(0)),
         )
     )
+    # All visitors of a cohort are active in its first week.
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active_visitors"))).over(Window.partitionBy("cohort_week"))
     return (
         visits.union(followed)
         .groupBy("cohort_week", "weeks_since")
@@ -107,8 +114,7 @@ def visitor_cohorts(sessions: DataFrame, leads: DataFrame, purchase_status: int
             F.sum("visitor").alias("active_visitors"), F.sum("lead").alias("leads_count"),
             F.sum("purchase").alias("purchases_count"), F.sum("amount").alias("revenue"),
         )
-        .join(sizes, "cohort_week")
-        .select("cohort_week", "weeks_since", "cohort_size", "active_visitors", "leads_count", "purchases_count", "revenue")
+        .select("cohort_week", "weeks_since", size.alias("cohort_size"), "active_visitors", "leads_count", "purchases_count", "revenue")
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from clickcredit import operators as ops
 from clickcredit.operators.timelines import join_spread
+from fixture_tables import leads_df, sessions_df, ts
 
 
 def _tables(spark):
@@ -37,3 +39,13 @@ def test_values_of_rare_keys_are_joined_once(spark):
     # A right join keeps every copy: one for each of the 75 + 2 values, and 12 more for the 500 rows of one key and 7 for 300 without.
     unmatched = joined.where("n IS NULL").count()
     assert unmatched <= 50 + 12 + 8
+
+
+def test_cohorts_read_visits_once_for_visitors_and_once_for_leads(spark):
+    visits = sessions_df(spark, [("a", ts("01-01", "09:00"), "vk", "cpc", "x"), ("a", ts("01-09", "09:00"), "vk", "cpc", "x")])
+    leads = leads_df(spark, [("a", "L1", ts("01-09", "10:00"), 5, 142)])
+    cohorts = ops.visitor_cohorts(visits, leads)
+    assert [tuple(r)[1:] for r in cohorts.orderBy("weeks_since").collect()] == [(0, 1, 1, 0, 0, 0), (1, 1, 1, 1, 1, 5)]
+    # Each reading shrinks visits to weeks by the earliest visit; a third would be for the cohorts' sizes.
+    plan = cohorts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("min(visit_date") == 2
