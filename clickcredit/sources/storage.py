@@ -21,6 +21,8 @@ import json
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ from pyspark.sql import types as T
 
 MANIFESTS = "_manifests"
 
+# Files that one task keeps open while it writes to folders by key.
+OPEN_FILES = 16
+
 
 def _jvm_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -145,6 +150,22 @@ def new_folder(root: str, prefix: str = "data") -> str:
     return f"{root.rstrip('/')}/{prefix}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def files_kept_open(spark: SparkSession, most: int = OPEN_FILES) -> Iterator[None]:
+    """Within it, tasks that write to folders by key keep a file open for each key instead of sorting their rows.
+
+    A sort would hold a task's rows unpacked in memory. Tasks that meet more than
+    ``most`` keys sort the rows that are left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass
 class Manifest:
     """The live version of a stored table: data folders keyed by part."""
@@ -214,9 +235,11 @@ class StoredTable:
         """Write ``df`` to a fresh data folder (optionally split by a string column)."""
         folder = new_folder(self.root)
         writer = df.write.mode("errorifexists")
-        if partition_key is not None:
-            writer = writer.partitionBy(partition_key)
-        writer.parquet(folder)
+        if partition_key is None:
+            writer.parquet(folder)
+        else:
+            with files_kept_open(df.sparkSession):
+                writer.partitionBy(partition_key).parquet(folder)
         return folder
 
     def commit(self, manifest: Manifest) -> int:
@@ -243,6 +266,7 @@ __all__ = [
     "StoredTable",
     "exists",
     "file_fingerprint",
+    "files_kept_open",
     "list_files",
     "move_file",
     "new_folder",

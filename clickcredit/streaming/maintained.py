@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from clickcredit import operators as ops
 from clickcredit import schemas
 from clickcredit.plans.upsert import NULL_PART, PART_KEY, bucket_key, store_parts, upsert_daily_campaigns
-from clickcredit.sources.storage import StoredTable, exists, move_file, new_folder
+from clickcredit.sources.storage import StoredTable, exists, files_kept_open, move_file, new_folder
 
 TABLE_TAG = "_table"
 
@@ -73,7 +73,8 @@ def add_batch(rows: DataFrame, root: str, key: Column, batch_id: int) -> DataFra
     spark, folder = rows.sparkSession, f"{root}/batch_id={batch_id}"
     if not exists(spark, folder):
         staged = new_folder(f"{root}/_staging", "batch")
-        rows.withColumn(PART_KEY, key).hint("rebalance", F.col(PART_KEY)).write.partitionBy(PART_KEY).parquet(staged)
+        with files_kept_open(spark):
+            rows.withColumn(PART_KEY, key).hint("rebalance", F.col(PART_KEY)).write.partitionBy(PART_KEY).parquet(staged)
         move_file(spark, staged, folder)
     return stored_batches(spark, folder, rows.schema)
 

@@ -13,7 +13,7 @@ from clickcredit import schemas
 from clickcredit.plans.jobs import resumable_attribution, run_daily_campaigns, run_dashboard, run_last_paid_click
 from clickcredit.sources.export import export_csv, read_csv
 from clickcredit.sources.ingest import ingest_files, rejected_files
-from clickcredit.sources.storage import StoredTable
+from clickcredit.sources.storage import OPEN_FILES, StoredTable
 from fixture_tables import inputs, leads_df, sessions_df
 
 
@@ -150,3 +150,15 @@ def test_attribution_schema_is_declared(spark):
     sessions, leads, _ = inputs(spark)
     assert ops.attribute_leads(sessions, leads).columns == schemas.ATTRIBUTION_COLUMNS
     assert leads_df(spark).schema == schemas.LEADS
+
+
+def test_folders_by_key_hold_all_rows_of_tasks_with_many_keys(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    # More keys in one task than it keeps files open for.
+    rows = spark.range(0, 1_000, 1, 1).withColumn("key", (F.col("id") % (3 * OPEN_FILES)).cast("string"))
+    folder = StoredTable(spark, scratch).write_folder(rows, "key")
+    assert spark.conf.get(setting) == before
+    found = spark.read.parquet(folder)
+    assert sorted(r.id for r in found.collect()) == list(range(1_000))
+    assert found.where(f"id % {3 * OPEN_FILES} <> cast(key AS int)").isEmpty()
