@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
-from clickcredit.operators.timelines import join_spread
+from clickcredit.operators.timelines import join_spread, running_totals
 from fixture_tables import leads_df, sessions_df, ts
 
 
@@ -49,3 +49,9 @@ def test_cohorts_read_visits_once_for_visitors_and_once_for_leads(spark):
     # Each reading shrinks visits to weeks by the earliest visit; a third would be for the cohorts' sizes.
     plan = cohorts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("min(visit_date") == 2
+
+
+def test_hourly_totals_are_not_broadcast(spark):
+    timeline = spark.createDataFrame([("a", ts("01-01", "09:00"), 1)], "visitor_id string, at timestamp_ntz, n int")
+    plan = running_totals(timeline, {"total": F.col("n")})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
