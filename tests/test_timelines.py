@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
+from clickcredit.operators.scores import lead_features
 from clickcredit.operators.timelines import join_spread, running_totals
 from fixture_tables import leads_df, sessions_df, ts
 
@@ -55,3 +56,10 @@ def test_hourly_totals_are_not_broadcast(spark):
     timeline = spark.createDataFrame([("a", ts("01-01", "09:00"), 1)], "visitor_id string, at timestamp_ntz, n int")
     plan = running_totals(timeline, {"total": F.col("n")})._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan
+
+
+def test_features_of_leads_broadcast_nothing(spark):
+    visits = sessions_df(spark, [("a", ts("01-01", "09:00"), "vk", "cpc", "x")])
+    features = lead_features(visits, leads_df(spark, [("a", "L1", ts("01-09", "10:00"), 5, 142)]))
+    assert "BroadcastExchange" not in features._jdf.queryExecution().executedPlan().toString()
+    assert [r.lead_id for r in features.collect()] == ["L1"]
