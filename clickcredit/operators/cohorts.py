@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS
+from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS, is_paid
 from clickcredit.operators.campaigns import DAILY_CAMPAIGNS_SQL
-from clickcredit.operators.clicks import click_instants, credit_leads, last_paid_sessions, last_paid_sessions_any_medium
+from clickcredit.operators.clicks import click_instants, credit_leads, last_paid_sessions_any_medium
 from clickcredit.operators.spend import combined_spend
 from clickcredit.operators.timelines import join_visitor_values
 from clickcredit.schemas import UTM
@@ -50,19 +50,28 @@ def lead_conversion_curves(sessions: DataFrame, leads: DataFrame, organic: str =
     visits and leads change nothing.
     """
     latest = leads.agg(F.max("created_at").cast("date")).first()[0]
-    followed = (
-        join_visitor_values(leads.where("visitor_id IS NOT NULL").select("visitor_id", "created_at"), click_instants(sessions, organic), "inner")
-        .where("created_at >= last_paid_click_date")
+    # Visits shrink to one row for each source of a visitor, and leads to one for each day, before they meet.
+    clicks = (
+        sessions.where(is_paid("medium", organic) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy("visitor_id", F.col("source").alias("utm_source"))
+        .agg(F.max("visit_date").alias("visit_date"))
+        .withColumn("last_click", F.max("visit_date").over(Window.partitionBy("visitor_id")))
+        .where("visit_date = last_click")
+    )
+    lead_days = (
+        leads.where("visitor_id IS NOT NULL AND created_at IS NOT NULL")
+        .groupBy("visitor_id", F.to_date("created_at").alias("day"))
+        .agg(F.max("created_at").alias("latest"))
         .groupBy("visitor_id")
-        .agg(F.min("created_at").alias("first_lead"))
+        .agg(F.collect_list(F.struct("day", "latest")).alias("lead_days"))
     )
-    clicks = last_paid_sessions(sessions, organic).select("visitor_id", "visit_date", F.col("source").alias("utm_source")).distinct()
-    until = F.coalesce(F.to_date("first_lead"), F.lit(latest).cast("date"))
+    followed = F.filter("lead_days", lambda d: d["latest"] >= F.col("visit_date"))
+    watched = clicks.join(lead_days.hint("merge"), "visitor_id", "left").withColumn("lead_day", F.array_min(followed)["day"])
+    until = F.coalesce("lead_day", F.lit(latest).cast("date"))
     # Days bound the rows of a source that the windows below bring together.
     by_days = (
-        clicks.join(followed, "visitor_id", "left")
-        .groupBy("utm_source", F.datediff(until, F.to_date("visit_date")).alias("days"))
-        .agg(F.count(F.lit(1)).alias("clicks"), F.count("first_lead").alias("clicks_converted"))
+        watched.groupBy("utm_source", F.datediff(until, F.to_date("visit_date")).alias("days"))
+        .agg(F.count(F.lit(1)).alias("clicks"), F.count("lead_day").alias("clicks_converted"))
     )
     source = Window.partitionBy("utm_source")
     at_risk = by_days.withColumn("clicks_at_risk", F.sum("clicks").over(source.orderBy(F.desc("days"))))

@@ -63,3 +63,11 @@ def test_features_of_leads_broadcast_nothing(spark):
     features = lead_features(visits, leads_df(spark, [("a", "L1", ts("01-09", "10:00"), 5, 142)]))
     assert "BroadcastExchange" not in features._jdf.queryExecution().executedPlan().toString()
     assert [r.lead_id for r in features.collect()] == ["L1"]
+
+
+def test_conversion_curves_read_visits_and_leads_once(spark):
+    visits = sessions_df(spark, [("a", ts("01-01", "09:00"), "vk", "cpc", "x"), ("a", ts("01-01", "09:00"), "ya", "cpc", "x")])
+    leads = leads_df(spark, [("a", "L1", ts("01-01", "08:00"), 5, 142), ("a", "L2", ts("01-03", "08:00"), 5, 142)])
+    curves = ops.lead_conversion_curves(visits, leads)
+    assert sorted(tuple(r)[:4] for r in curves.collect()) == [("vk", 2, 1, 1), ("ya", 2, 1, 1)]
+    assert curves._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
