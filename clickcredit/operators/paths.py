@@ -8,12 +8,14 @@ the driver, where the chain is solved.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, PURCHASE_STATUS, source_type
-from clickcredit.operators.timelines import hour_of, join_visitor_values
+from clickcredit.operators.timelines import hour_of
 
 # Channels up to which the chain is solved as one dense matrix (about 200 MB).
 MOST_CHANNELS = 5_000
@@ -24,59 +26,80 @@ START, PURCHASE, LOSS = (("start", None, None), ("purchase", None, None), ("loss
 def visitor_paths(
     sessions: DataFrame, leads: DataFrame, purchase_status: int = PURCHASE_STATUS, organic: str = ORGANIC
 ) -> DataFrame:
-    """Steps of all paths: visitor_id, at, source, source_type and bought, the end of the visitor's path.
+    """Steps between channels within each visitor's hours, and the purchases of the visitor.
 
-    Visits after a visitor's first purchase are left out, and visits of one
-    channel at one instant are one step.
+    Visits of one channel at one instant are one step. Equal steps (origin, channel)
+    of an hour are one row with their number ``n`` and latest time ``at``; origin is
+    NULL for an hour's first step. So a visitor has no more rows than hours times
+    pairs of channels. Rows with ``bought_at`` are purchases. Visits after the first
+    purchase of their hour are left out.
     """
-    bought = (
-        leads.where((F.col("status_id") == purchase_status) & F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("visitor_id")
-        .agg(F.min("created_at").alias("bought_at"))
+    visits = sessions.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select(
+        "visitor_id", F.col("visit_date").alias("at"), "source", source_type("medium", organic).alias("source_type")
     )
-    steps = (
-        sessions.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL")
-        .select("visitor_id", F.col("visit_date").alias("at"), "source", source_type("medium", organic).alias("source_type"))
-        .distinct()
+    purchases = leads.where(
+        (F.col("status_id") == purchase_status) & F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()
+    ).select("visitor_id", F.col("created_at").alias("at"), F.col("created_at").alias("bought_at"))
+    channel = F.struct(F.col("source").isNull().alias("none"), "source", "source_type")
+    events = visits.unionByName(purchases, allowMissingColumns=True).select(
+        "visitor_id", hour_of("at").alias("hour"), "at", "bought_at", channel.alias("channel")
     )
+    # Visits come first, then purchases, since NULLs do.
+    in_order = Window.partitionBy("visitor_id", "hour").orderBy("bought_at", "at", "channel")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = F.struct("at", "channel")
     return (
-        join_visitor_values(steps, bought, "left", counted=sessions)
-        .where("bought_at IS NULL OR at <= bought_at")
-        .select("visitor_id", "at", "source", "source_type", F.col("bought_at").isNotNull().alias("bought"))
+        events.withColumns({"before": F.lag(step).over(in_order), "first_bought": F.min("bought_at").over(whole)})
+        .where(
+            F.col("bought_at").isNotNull()
+            | (~F.col("before").eqNullSafe(step) & (F.col("first_bought").isNull() | (F.col("at") <= F.col("first_bought"))))
+        )
+        .groupBy("visitor_id", "hour", "bought_at", F.col("before.channel").alias("origin"), "channel")
+        .agg(F.max("at").alias("at"), F.count(F.lit(1)).alias("n"))
     )
 
 
-def _state(kind: str, source: str | None = None, channel_type: str | None = None) -> F.Column:
-    column = lambda name: F.col(name) if name else F.lit(None).cast("string")
-    return F.struct(F.lit(kind).alias("kind"), column(source).alias("source"), column(channel_type).alias("source_type"))
+def _state(kind: str, channel: str | None = None) -> F.Column:
+    column = lambda name: F.col(f"{channel}.{name}") if channel else F.lit(None).cast("string")
+    return F.struct(F.lit(kind).alias("kind"), column("source").alias("source"), column("source_type").alias("source_type"))
 
 
 def path_transitions(paths: DataFrame) -> DataFrame:
-    """(origin, target, n): how often one state of the chain follows another.
+    """(origin, target, n, paths): how often one state of the chain follows another.
 
     States are struct(kind, source, source_type), where kind is start, channel,
-    purchase or loss. Steps are ordered by time, source and type, NULLs last.
-    Neighbours are found within an hour first; then only the first and last step
-    of each hour meet for a whole visitor.
+    purchase or loss. Steps are ordered by time, source and type, NULLs last, and
+    end with the visitor's first purchase. ``paths`` counts those that reach the
+    target for the first time by this transition, so its sum over all origins is
+    the number of paths with the target.
     """
-    order = F.struct("at", F.col("source").isNull().alias("none"), "source", "source_type")
-    channel = _state("channel", "source", "source_type")
-    steps = paths.select("visitor_id", hour_of("at").alias("hour"), "bought", order.alias("step"), channel.alias("channel"))
-    following = F.lead("channel").over(Window.partitionBy("visitor_id", "hour").orderBy("step"))
-    within = steps.select(F.col("channel").alias("origin"), following.alias("target")).where("target IS NOT NULL")
-    hours = steps.groupBy("visitor_id", "hour", "bought").agg(
-        F.min_by("channel", "step").alias("first"), F.max_by("channel", "step").alias("last")
+    in_order = Window.partitionBy("visitor_id").orderBy("bought_at", "at", "channel")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = (
+        paths.withColumns(
+            {
+                "first_bought": F.min("bought_at").over(whole),
+                "before": F.lag("channel").over(in_order),
+                "next_at": F.lead(F.when(F.col("bought_at").isNull(), F.col("at"))).over(in_order),
+            }
+        )
+        .where("bought_at IS NULL AND (first_bought IS NULL OR at <= first_bought)")
+        .withColumn("time", F.row_number().over(Window.partitionBy("visitor_id", "channel").orderBy("at")))
     )
-    by_hour = Window.partitionBy("visitor_id").orderBy("hour")
-    end = F.when(F.col("bought"), _state("purchase")).otherwise(_state("loss"))
-    linked = hours.select(
-        "first", "last", F.coalesce(F.lead("first").over(by_hour), end).alias("next"), F.row_number().over(by_hour).alias("place")
+    origin = (
+        F.when(F.col("origin").isNotNull(), _state("channel", "origin"))
+        .when(F.col("before").isNotNull(), _state("channel", "before"))
+        .otherwise(_state("start"))
     )
+    here, bought = _state("channel", "channel"), F.col("first_bought").isNotNull()
+    link = lambda origin, target, n, paths: F.struct(origin.alias("origin"), target.alias("target"), n.alias("n"), paths.alias("paths"))
+    reached = link(origin, here, F.col("n"), (F.col("time") == 1).cast("long"))
+    ended = link(here, F.when(bought, _state("purchase")).otherwise(_state("loss")), F.lit(1).cast("long"), F.lit(1).cast("long"))
+    is_last = F.col("next_at").isNull() | F.coalesce(F.col("next_at") > F.col("first_bought"), F.lit(False))
     return (
-        within.union(linked.select("last", "next"))
-        .union(linked.where("place = 1").select(_state("start"), "first"))
-        .groupBy("origin", "target")
-        .agg(F.count(F.lit(1)).alias("n"))
+        steps.select(F.explode(F.array_compact(F.array(reached, F.when(is_last, ended)))).alias("link"))
+        .groupBy("link.origin", "link.target")
+        .agg(F.sum("link.n").alias("n"), F.sum("link.paths").alias("paths"))
     )
 
 
@@ -116,17 +139,14 @@ def channel_removal_effects(
     Both figures are rounded to 6 places, and NULL if no path ends in a purchase.
     More than ``MOST_CHANNELS`` channels raise an error rather than being cut.
     """
-    paths = visitor_paths(sessions, leads, purchase_status, organic)
-    counts = {(tuple(r.origin), tuple(r.target)): r.n for r in path_transitions(paths).collect()}
-    effects = removal_effects(counts)
+    transitions = path_transitions(visitor_paths(sessions, leads, purchase_status, organic)).collect()
+    effects = removal_effects({(tuple(r.origin), tuple(r.target)): r.n for r in transitions})
+    containing = Counter()
+    for r in transitions:
+        containing[tuple(r.target)] += r.paths
     total = sum(e or 0.0 for e in effects.values())
     rounded = lambda value: None if value is None or not total else round(value, 6)
-    rows = [(*s[1:], rounded(e), rounded(e and e / total)) for s, e in effects.items()]
-    solved = paths.sparkSession.createDataFrame(
-        rows, "channel string, type string, removal_effect double, credit_share double"
-    )
-    containing = (
-        paths.select("visitor_id", "source", "source_type").distinct().groupBy("source", "source_type").agg(F.count(F.lit(1)).alias("paths_count"))
+    rows = [(*s[1:], containing[s], rounded(e), rounded(e and e / total)) for s, e in effects.items()]
+    return sessions.sparkSession.createDataFrame(
+        rows, "source string, source_type string, paths_count long, removal_effect double, credit_share double"
     )
-    same = F.col("source").eqNullSafe(F.col("channel")) & (F.col("source_type") == F.col("type"))
-    return containing.join(F.broadcast(solved), same).select("source", "source_type", "paths_count", "removal_effect", "credit_share")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
+from clickcredit.operators import paths
 from clickcredit.operators.scores import lead_features
 from clickcredit.operators.timelines import join_spread, running_totals
 from fixture_tables import leads_df, sessions_df, ts
@@ -71,3 +72,13 @@ def test_conversion_curves_read_visits_and_leads_once(spark):
     curves = ops.lead_conversion_curves(visits, leads)
     assert sorted(tuple(r)[:4] for r in curves.collect()) == [("vk", 2, 1, 1), ("ya", 2, 1, 1)]
     assert curves._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_equal_steps_of_an_hour_meet_as_one_row(spark):
+    visits = [("a", ts("01-01", f"09:{minute:02}"), "vk" if minute % 2 else "ya", "cpc", "x") for minute in range(60)]
+    found = paths.visitor_paths(sessions_df(spark, visits * 2), leads_df(spark, [("a", "L1", ts("01-01", "10:00"), 5, 142)]))
+    # The first step, both ways between the channels, and the purchase.
+    assert found.count() == 4
+    vk, ya = (("channel", source, "paid") for source in ("vk", "ya"))
+    links = {(tuple(r.origin), tuple(r.target)): r.n for r in paths.path_transitions(found).collect()}
+    assert links == {(paths.START, ya): 1, (ya, vk): 30, (vk, ya): 29, (vk, paths.PURCHASE): 1}
