@@ -36,6 +36,7 @@ from clickcredit.sources.storage import (
     new_folder,
     read_text,
     replace_file,
+    tasks_kept_small,
     work_root,
     write_text_new,
 )
@@ -137,7 +138,9 @@ def run_clean_visits(sessions: DataFrame, out: str) -> DataFrame:
     """Store clean visits under ``out/visits``, and those without visitor or time unchanged under ``out/quarantine``."""
     spark = sessions.sparkSession
     StoredTable(spark, f"{out}/quarantine").replace(unusable_visits(sessions))
-    return StoredTable(spark, f"{out}/visits").replace(clean_visits(sessions))
+    # Hardly any visit repeats, so a task that drops repeats holds nearly all rows it gets.
+    with tasks_kept_small(sessions):
+        return StoredTable(spark, f"{out}/visits").replace(clean_visits(sessions))
 
 
 def clean_visits_job(spark: SparkSession, folder: str) -> DataFrame:

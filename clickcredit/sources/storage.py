@@ -32,6 +32,9 @@ MANIFESTS = "_manifests"
 
 # Files that one task keeps open while it writes to folders by key.
 OPEN_FILES = 16
+# What one task takes of a table whose rows it has to hold: bytes of files, and rows after a shuffle.
+TASK_BYTES = 32 * 2**20
+TASK_ROWS = 500_000
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -166,6 +169,25 @@ def files_kept_open(spark: SparkSession, most: int = OPEN_FILES) -> Iterator[Non
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def tasks_kept_small(df: DataFrame) -> Iterator[None]:
+    """Within it, tasks over the rows of ``df`` grow in number with them, not in size.
+
+    They read at most ``TASK_BYTES`` of files and get about ``TASK_ROWS`` rows after
+    a shuffle. Smaller sizes that the session asks for stay. Rows are counted once.
+    """
+    spark, read, shuffled = df.sparkSession, "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (read, shuffled)}
+    read_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before[read])
+    spark.conf.set(read, min(read_bytes, TASK_BYTES))
+    spark.conf.set(shuffled, max(int(before[shuffled]), -(-df.count() // TASK_ROWS)))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @dataclass
 class Manifest:
     """The live version of a stored table: data folders keyed by part."""
@@ -273,6 +295,7 @@ __all__ = [
     "part_folder",
     "read_text",
     "replace_file",
+    "tasks_kept_small",
     "work_root",
     "write_text_new",
     "list_names",

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from clickcredit import operators as ops
 from clickcredit import schemas
+from clickcredit.plans import jobs
 from clickcredit.plans.jobs import resumable_attribution, run_daily_campaigns, run_dashboard, run_last_paid_click
 from clickcredit.sources.export import export_csv, read_csv
 from clickcredit.sources.ingest import ingest_files, rejected_files
+from clickcredit.sources import storage
 from clickcredit.sources.storage import OPEN_FILES, StoredTable
 from fixture_tables import inputs, leads_df, sessions_df
 
@@ -162,3 +164,18 @@ def test_folders_by_key_hold_all_rows_of_tasks_with_many_keys(spark, scratch):
     found = spark.read.parquet(folder)
     assert sorted(r.id for r in found.collect()) == list(range(1_000))
     assert found.where(f"id % {3 * OPEN_FILES} <> cast(key AS int)").isEmpty()
+
+
+def test_more_visits_are_cleaned_by_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"]
+    before, seen = [spark.conf.get(n) for n in names], []
+    write = StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda *a, **k: seen.append([spark.conf.get(n) for n in names]) or write(*a, **k))
+    monkeypatch.setattr(storage, "TASK_ROWS", 1)
+    visits = sessions_df(spark)
+    many = visits.unionByName(visits).unionByName(visits)
+    jobs.run_clean_visits(many, scratch)
+    assert int(seen[-1][0]) <= storage.TASK_BYTES
+    assert int(seen[-1][1]) == max(int(before[1]), many.count())
+    assert many.count() > int(before[1])
+    assert [spark.conf.get(n) for n in names] == before
