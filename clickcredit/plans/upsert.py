@@ -26,7 +26,7 @@ visitors with new rows are rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,32 +110,47 @@ def store_parts(
     return store.commit(Manifest(parts=parts, schema=df.schema.json(), note=note or {}))
 
 
-# Daily traffic -----------------------------------------------------------------
+# Daily series ------------------------------------------------------------------
 
 
-def build_daily_traffic(sessions: DataFrame, root: str) -> DataFrame:
-    """Store daily traffic over ``sessions`` as a new table at ``root``."""
-    store = StoredTable(sessions.sparkSession, root)
-    store_parts(store, ops.daily_traffic(sessions), day_key(F.col("visit_date")), None, None)
+def build_daily_series(series: Callable[[DataFrame], DataFrame], time: str, rows: DataFrame, root: str) -> DataFrame:
+    """Store ``series`` over ``rows`` as a new table at ``root``; ``time`` names the time of a row and the series' day."""
+    store = StoredTable(rows.sparkSession, root)
+    store_parts(store, series(rows), day_key(F.col(time)), None, None)
     return store.read()
 
 
-def upsert_daily_traffic(sessions: DataFrame, new_sessions: DataFrame, root: str) -> DataFrame:
-    """Bring the stored daily traffic at ``root`` up to date with ``new_sessions``.
+def upsert_daily_series(
+    series: Callable[[DataFrame], DataFrame], time: str, rows: DataFrame, new_rows: DataFrame, root: str
+) -> DataFrame:
+    """Bring the stored daily series at ``root`` up to date: the days of ``new_rows`` are taken from ``rows`` again.
 
-    ``sessions`` holds all visits now present, the new ones included.
+    ``rows`` holds all rows now present, the new ones included.
     """
-    store = StoredTable(sessions.sparkSession, root)
+    store = StoredTable(rows.sparkSession, root)
     base = store.manifest()
     if base is None:
-        return build_daily_traffic(sessions, root)
-    days = distinct_keys(new_sessions, day_key(F.col("visit_date")))
+        return build_daily_series(series, time, rows, root)
+    days = distinct_keys(new_rows, day_key(F.col(time)))
     if days:
-        touched = ops.daily_traffic(sessions.where(keys_filter(F.col("visit_date"), days)))
-        store_parts(store, touched, day_key(F.col("visit_date")), days, base)
+        touched = series(rows.where(keys_filter(F.col(time), days)))
+        store_parts(store, touched, day_key(F.col(time)), days, base)
     return store.read()
 
 
+def build_daily_traffic(sessions: DataFrame, root: str) -> DataFrame:
+    """Store daily traffic over ``sessions`` as a new table at ``root``."""
+    return build_daily_series(ops.daily_traffic, "visit_date", sessions, root)
+
+
+def upsert_daily_traffic(sessions: DataFrame, new_sessions: DataFrame, root: str) -> DataFrame:
+    """Bring the stored daily traffic at ``root`` up to date with ``new_sessions``.
+
+    ``sessions`` holds all visits now present, the new ones included.
+    """
+    return upsert_daily_series(ops.daily_traffic, "visit_date", sessions, new_sessions, root)
+
+
 # Daily campaigns ---------------------------------------------------------------
 
 

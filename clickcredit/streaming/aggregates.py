@@ -1,11 +1,9 @@
-"""Streaming versions of the daily series and of the last paid click time.
+"""Streaming versions of the organic and paid series and of the last paid click time.
 
 These are Structured Streaming stateful aggregations; no row is ever dropped
 for lateness (no watermark), because a late visit must still update its own
 day. The state therefore grows with the data:
 
-* daily traffic keeps one entry per distinct (day, UTM triple, visitor) and
-  one count per group; daily leads one entry per (day, lead);
 * the last paid click time keeps one maximum per visitor;
 * organic versus paid keeps two counters per day.
 
@@ -13,9 +11,8 @@ On a cluster, run them with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
 local disk and in checkpoints rather than in executor memory.
 
-Distinct counts are made exact by deduplicating before counting: a repeated
-or late row of an already counted visitor finds its (group, visitor) key in
-the state and adds nothing.
+Distinct counts would need an entry for every visitor of every group, so they
+are kept current from stored rows (see :mod:`clickcredit.streaming.maintained`).
 """
 
 from __future__ import annotations
@@ -24,31 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.channels import ORGANIC, is_organic, is_paid
-from clickcredit.operators.traffic import TRAFFIC_KEYS, traffic_groups
 from clickcredit.plans.upsert import bucket_key, distinct_keys, store_parts
 from clickcredit.sources.storage import StoredTable
 
 
-def daily_traffic_counts(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
-    """Streaming distinct visitors per day, UTM triple and organic/paid tag."""
-    return (
-        traffic_groups(sessions, organic)
-        .dropDuplicates([*TRAFFIC_KEYS, "visitor_id"])
-        .groupBy(*TRAFFIC_KEYS)
-        .agg(F.count("visitor_id").alias("visitors_count"))
-    )
-
-
-def daily_leads_counts(leads: DataFrame) -> DataFrame:
-    """Streaming distinct leads per creation day."""
-    return (
-        leads.select(F.to_date("created_at").alias("created_at"), "lead_id")
-        .dropDuplicates(["created_at", "lead_id"])
-        .groupBy("created_at")
-        .agg(F.count("lead_id").alias("leads_count"))
-    )
-
-
 def last_paid_time_updates(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
     """Streaming latest paid visit time per visitor (emit in update mode)."""
     return (

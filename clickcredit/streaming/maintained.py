@@ -1,14 +1,16 @@
-"""Streaming tables that revise earlier rows: attribution and daily campaigns.
+"""Streaming tables made from stored rows: attribution, daily campaigns, traffic and leads.
 
 A later paid click withdraws a visitor's earlier attribution rows and moves
 it to another day of the campaign table, which no append-only or
-aggregate-only streaming operator can express. These tables are therefore
-maintained from ``foreachBatch``:
+aggregate-only streaming operator can express. Distinct visitors and leads of a
+day could be kept in streaming state, but it would hold every visitor of every
+group and be loaded for each batch. These tables are therefore maintained from
+``foreachBatch``:
 
 1. the batch's rows are added to a stored history of each input: plain Parquet
    partitioned by batch id, so a replayed batch is not added twice, and by a key;
 2. the keys the batch can change are found (visitors for attribution, days
-   for the campaign table) and only those keys are recomputed from history;
+   for the daily tables) and only those keys are recomputed from history;
 3. the recomputed parts replace the stored ones in one manifest commit.
 
 The input streams are merged into one stream tagged with the table name, so
@@ -23,7 +25,7 @@ for every few rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,14 @@ from pyspark.sql import types as T
 
 from clickcredit import operators as ops
 from clickcredit import schemas
-from clickcredit.plans.upsert import NULL_PART, PART_KEY, bucket_key, store_parts, upsert_daily_campaigns
+from clickcredit.plans.upsert import (
+    NULL_PART,
+    PART_KEY,
+    bucket_key,
+    store_parts,
+    upsert_daily_campaigns,
+    upsert_daily_series,
+)
 from clickcredit.sources.storage import StoredTable, exists, files_kept_open, move_file, new_folder
 
 TABLE_TAG = "_table"
@@ -67,6 +76,8 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
 def add_batch(rows: DataFrame, root: str, key: Column, batch_id: int) -> DataFrame:
     """Store ``rows`` as plain Parquet under ``root/batch_id=<batch_id>``, split by ``key``; returns them as stored.
 
+    Rows are written by the tasks that read them, so ``key`` should have few values in
+    each file that arrives, as months have.
     The folder is moved into place when it is complete. A batch that is repeated
     after a failure holds the same rows, so one already in place stays.
     """
@@ -74,7 +85,7 @@ def add_batch(rows: DataFrame, root: str, key: Column, batch_id: int) -> DataFra
     if not exists(spark, folder):
         staged = new_folder(f"{root}/_staging", "batch")
         with files_kept_open(spark):
-            rows.withColumn(PART_KEY, key).hint("rebalance", F.col(PART_KEY)).write.partitionBy(PART_KEY).parquet(staged)
+            rows.withColumn(PART_KEY, key).write.partitionBy(PART_KEY).parquet(staged)
         move_file(spark, staged, folder)
     return stored_batches(spark, folder, rows.schema)
 
@@ -126,6 +137,33 @@ def month_key(col: Column) -> Column:
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NULL_PART))
 
 
+class DailySeriesMaintainer:
+    """``foreachBatch`` sink keeping a daily series of one table current under ``root/result``."""
+
+    def __init__(self, root: str, series: Callable[[DataFrame], DataFrame], time: str):
+        self.root, self.series, self.time = root.rstrip("/"), series, time
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        history = f"{self.root}/history"
+        new = add_batch(batch, history, month_key(F.col(self.time)), batch_id)
+        every = stored_batches(batch.sparkSession, history, batch.schema)
+        upsert_daily_series(self.series, self.time, every, new, f"{self.root}/result")
+
+
+class DailyTrafficMaintainer(DailySeriesMaintainer):
+    """Keeps distinct visitors per day, UTM triple and organic/paid tag current."""
+
+    def __init__(self, root: str):
+        super().__init__(root, ops.daily_traffic, "visit_date")
+
+
+class DailyLeadsMaintainer(DailySeriesMaintainer):
+    """Keeps distinct leads per creation day current."""
+
+    def __init__(self, root: str):
+        super().__init__(root, ops.daily_leads, "created_at")
+
+
 class DailyCampaignMaintainer:
     """``foreachBatch`` sink keeping the daily campaign table under ``root/daily_campaigns`` current."""
 

@@ -15,15 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickcredit.sources.storage import StoredTable
 from clickcredit.streaming.aggregates import (
-    daily_leads_counts,
-    daily_traffic_counts,
     last_paid_time_updates,
     merge_by_visitor,
     organic_paid_counts,
     organic_vs_paid_rows,
     replace_each_batch,
 )
-from clickcredit.streaming.maintained import AttributionMaintainer, DailyCampaignMaintainer, tagged_union
+from clickcredit.streaming.maintained import (
+    AttributionMaintainer,
+    DailyCampaignMaintainer,
+    DailyLeadsMaintainer,
+    DailyTrafficMaintainer,
+    tagged_union,
+)
 from clickcredit.streaming.sources import run_stream, stream_table
 
 
@@ -42,16 +46,17 @@ def _finish(query: StreamingQuery, until_caught_up: bool) -> StreamingQuery:
 def refresh_daily_traffic(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    counts = daily_traffic_counts(stream_table(spark, _landing(landing, "sessions"), "sessions", max_files))
-    q = run_stream(counts, replace_each_batch(f"{root}/result"), f"{root}/checkpoint", "complete", until_caught_up)
+    visits = stream_table(spark, _landing(landing, "sessions"), "sessions", max_files)
+    visits = visits.select("visitor_id", "visit_date", "source", "medium", "campaign")
+    q = run_stream(visits, DailyTrafficMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
 
 def refresh_daily_leads(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    counts = daily_leads_counts(stream_table(spark, _landing(landing, "leads"), "leads", max_files))
-    q = run_stream(counts, replace_each_batch(f"{root}/result"), f"{root}/checkpoint", "complete", until_caught_up)
+    leads = stream_table(spark, _landing(landing, "leads"), "leads", max_files).select("lead_id", "created_at")
+    q = run_stream(leads, DailyLeadsMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
 

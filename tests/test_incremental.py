@@ -113,3 +113,23 @@ def test_repeated_batches_change_nothing(spark, scratch):
         campaigns(tagged_union(tables[batch]), batch)
     assert _rows(StoredTable(spark, f"{scratch}/a/attribution").read()) == _rows(ops.attribute_leads(s, leads))
     assert _rows(StoredTable(spark, f"{scratch}/d/daily_campaigns/daily").read()) == _rows(ops.daily_campaigns(s, leads, *ads))
+
+
+def test_daily_refreshes_recount_only_days_with_new_rows(spark, scratch):
+    visits = [("a", ts("01-01", "10:00"), "vk", "cpc", "x"), ("a", ts("01-02", "10:00"), "vk", "cpc", "x")]
+    leads = [("a", "L1", ts("01-01", "10:00"), 400, 142), ("a", "L2", ts("01-02", "10:00"), 10, 143)]
+    cases = {
+        streaming.refresh_daily_traffic: ("sessions", sessions_df, visits),
+        streaming.refresh_daily_leads: ("leads", leads_df, leads),
+    }
+    for refresh, (table, maker, rows) in cases.items():
+        landing, state = f"{scratch}/landing", f"{scratch}/{table}"
+        parts = []
+        for i, arriving in enumerate((rows, rows[1:])):
+            _land(maker(spark, arriving), landing, table, i)
+            query = refresh(spark, landing, state)
+            assert not any(p["stateOperators"] for p in query.recentProgress)
+            parts.append(StoredTable(spark, f"{state}/result").manifest().parts)
+        changed = [day[-5:] for day in parts[0] if parts[0][day] != parts[1][day]]
+        assert changed == ["01-02"]
+        assert [r[-1] for r in streaming.current_result(spark, refresh, state).collect()] == [1, 1]
