@@ -14,11 +14,11 @@ group and be loaded for each batch. These tables are therefore maintained from
 3. the recomputed parts replace the stored ones in one manifest commit.
 
 The input streams are merged into one stream tagged with the table name, so
-every batch sees visits, leads and spend that arrived together. History of
-the attribution table is split into hash buckets of the visitor, so a batch
-reads only the buckets of the visitors it touches; history of the campaign
-table is split by month, so a batch writes few folders and the day filters of
-the update, which the scan applies, skip the rows of other months' files.
+every batch sees visits, leads and spend that arrived together. History is split
+by month, so a batch writes few folders and the day filters of an update, which
+the scan applies, skip the rows of other months' files. The attribution table and
+its clicks are split into hash buckets of the visitor, and a batch recomputes only
+the buckets of the visitors it touches.
 Every batch adds its own files, so start refreshes on a schedule rather than
 for every few rows.
 """
@@ -32,18 +32,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickcredit import operators as ops
-from clickcredit import schemas
+from clickcredit.functions.channels import is_paid
 from clickcredit.plans.upsert import (
     NULL_PART,
     PART_KEY,
     bucket_key,
+    distinct_keys,
     store_parts,
     upsert_daily_campaigns,
     upsert_daily_series,
 )
-from clickcredit.sources.storage import StoredTable, exists, files_kept_open, move_file, new_folder
+from clickcredit.sources.storage import (
+    StoredTable,
+    exists,
+    files_kept_open,
+    move_file,
+    new_folder,
+    tasks_kept_small,
+)
 
 TABLE_TAG = "_table"
+# Columns that the streamed tables are made from; the others are not stored.
+SPEND_COLUMNS = ("campaign_date", "utm_source", "utm_medium", "utm_campaign", "daily_spent")
+COLUMNS = {
+    "sessions": ("visitor_id", "visit_date", "source", "medium", "campaign"),
+    "leads": ("lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id"),
+    "vk_ads": SPEND_COLUMNS,
+    "ya_ads": SPEND_COLUMNS,
+}
+# The time of a row, by whose month it is stored.
+TIMES = {"sessions": "visit_date", "leads": "created_at", "vk_ads": "campaign_date", "ya_ads": "campaign_date"}
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -69,8 +87,8 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def rows_of(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of table ``name`` in a tagged batch, in its declared columns."""
-    return batch.where(F.col(TABLE_TAG) == name).select(*[f.name for f in schemas.TABLES[name].fields])
+    """The rows of table ``name`` in a tagged batch, in the columns that are stored."""
+    return batch.where(F.col(TABLE_TAG) == name).select(*COLUMNS[name])
 
 
 def add_batch(rows: DataFrame, root: str, key: Column, batch_id: int) -> DataFrame:
@@ -100,41 +118,50 @@ def stored_batches(
     return rows.select(*schema.names)
 
 
+def month_key(col: Column) -> Column:
+    """Part key of a date or timestamp by month (yyyy-MM), 'none' for NULL."""
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NULL_PART))
+
+
+def add_rows(batch: DataFrame, name: str, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of table ``name`` in a tagged batch; returns them and all rows of the table stored so far."""
+    history = f"{root}/history/{name}"
+    new = add_batch(rows_of(batch, name), history, month_key(F.col(TIMES[name])), batch_id)
+    return new, stored_batches(batch.sparkSession, history, new.schema)
+
+
 class AttributionMaintainer:
-    """``foreachBatch`` sink keeping the attribution table under ``root/attribution`` current."""
+    """``foreachBatch`` sink keeping the attribution table under ``root/attribution`` current.
+
+    A visitor's last paid clicks are among those stored before and its new visits, so they
+    are stored under ``root/clicks`` and old visits are never read again.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket, tables = bucket_key(F.col("visitor_id")), ("sessions", "leads")
-        new = [
-            add_batch(rows_of(batch, name), f"{self.root}/history/{name}", bucket, batch_id).select("visitor_id")
-            for name in tables
-        ]
-        visitors = new[0].unionByName(new[1]).where(F.col("visitor_id").isNotNull()).distinct()
-        buckets = sorted(r[0] for r in visitors.select(bucket.alias("b")).distinct().collect())
+        spark, bucket = batch.sparkSession, bucket_key(F.col("visitor_id"))
+        clicks, result = StoredTable(spark, f"{self.root}/clicks"), StoredTable(spark, f"{self.root}/attribution")
+        base = result.manifest()
+        if base is not None and base.note["batch_id"] >= batch_id:
+            return  # Its visits are among the stored clicks already.
+        visits, _ = add_rows(batch, "sessions", self.root, batch_id)
+        new_leads, leads = add_rows(batch, "leads", self.root, batch_id)
+        visits = visits.where(is_paid("medium"))
+        visitors = visits.select("visitor_id").unionByName(new_leads.select("visitor_id"))
+        buckets = distinct_keys(visitors.where(F.col("visitor_id").isNotNull()), bucket)
         if not buckets:
             return
-        sessions, leads = (
-            stored_batches(spark, f"{self.root}/history/{name}", schemas.TABLES[name], buckets).join(
-                visitors, "visitor_id", "left_semi"
-            )
-            for name in tables
-        )
-        recomputed = ops.attribute_leads(sessions, leads)
-        result = StoredTable(spark, f"{self.root}/attribution")
-        base = result.manifest()
-        if base is not None:
-            kept = result.read_manifest(base, buckets).join(visitors, "visitor_id", "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        store_parts(result, recomputed, bucket, buckets, base, note={"batch_id": batch_id})
-
-
-def month_key(col: Column) -> Column:
-    """Part key of a date or timestamp by month (yyyy-MM), 'none' for NULL."""
-    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NULL_PART))
+        with tasks_kept_small(visits):
+            clicks_base = None
+            if base is not None:
+                clicks_base = clicks.manifest(base.note["clicks_version"])
+                visits = clicks.read_manifest(clicks_base, buckets).unionByName(visits)
+            version = store_parts(clicks, ops.last_paid_sessions(visits), bucket, buckets, clicks_base)
+            recomputed = ops.attribute_leads(clicks.read(version, buckets), leads.where(bucket.isin(buckets)))
+            note = {"batch_id": batch_id, "clicks_version": version}
+            store_parts(result, recomputed, bucket, buckets, base, note=note)
 
 
 class DailySeriesMaintainer:
@@ -173,13 +200,9 @@ class DailyCampaignMaintainer:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        times = {"sessions": "visit_date", "leads": "created_at"} | dict.fromkeys(self.AD_TABLES, "campaign_date")
         new, every = {}, {}
-        for name, time in times.items():
-            history = f"{self.root}/history/{name}"
-            new[name] = add_batch(rows_of(batch, name), history, month_key(F.col(time)), batch_id)
-            every[name] = stored_batches(spark, history, schemas.TABLES[name])
+        for name in TIMES:
+            new[name], every[name] = add_rows(batch, name, self.root, batch_id)
         upsert_daily_campaigns(
             every["sessions"],
             every["leads"],

@@ -133,3 +133,17 @@ def test_daily_refreshes_recount_only_days_with_new_rows(spark, scratch):
         changed = [day[-5:] for day in parts[0] if parts[0][day] != parts[1][day]]
         assert changed == ["01-02"]
         assert [r[-1] for r in streaming.current_result(spark, refresh, state).collect()] == [1, 1]
+
+
+def test_streamed_attribution_keeps_the_last_paid_clicks_instead_of_reading_old_visits(spark, scratch):
+    first = [("a", ts("01-01", "10:00"), "vk", "cpc", "x"), ("a", ts("01-03", "10:00"), "vk", "cpc", "y")]
+    # A repeat of the last click, an older click, an organic visit and a later click of someone else.
+    second = [first[1], first[0], ("a", ts("01-05", "10:00"), "site", "organic", None), ("b", ts("01-04", "10:00"), "vk", "cpc", "x")]
+    leads = [("a", "L1", ts("01-02", "10:00"), 5, 142), ("a", "L2", ts("01-06", "10:00"), 7, 143)]
+    maintainer = AttributionMaintainer(scratch)
+    for i, visits in enumerate((first, second)):
+        tables = {"sessions": sessions_df(spark, visits), "leads": leads_df(spark, leads[i:][:1])}
+        maintainer(tagged_union(tables), i)
+    every = sessions_df(spark, first + second)
+    assert _rows(StoredTable(spark, f"{scratch}/clicks").read()) == _rows(ops.last_paid_sessions(every))
+    assert _rows(StoredTable(spark, f"{scratch}/attribution").read()) == _rows(ops.attribute_leads(every, leads_df(spark, leads)))
