@@ -22,6 +22,7 @@ from clickcredit.streaming.aggregates import (
     replace_each_batch,
 )
 from clickcredit.streaming.maintained import (
+    COLUMNS,
     AttributionMaintainer,
     DailyCampaignMaintainer,
     DailyLeadsMaintainer,
@@ -35,6 +36,11 @@ def _landing(landing: str, table: str) -> str:
     return f"{landing.rstrip('/')}/{table}"
 
 
+def _stream(spark: SparkSession, landing: str, table: str, max_files: int | None) -> DataFrame:
+    """Arriving rows of ``table`` in the columns that are stored; the scan reads no others."""
+    return stream_table(spark, _landing(landing, table), table, max_files).select(*COLUMNS[table])
+
+
 def _finish(query: StreamingQuery, until_caught_up: bool) -> StreamingQuery:
     if until_caught_up:
         query.awaitTermination()
@@ -46,8 +52,7 @@ def _finish(query: StreamingQuery, until_caught_up: bool) -> StreamingQuery:
 def refresh_daily_traffic(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    visits = stream_table(spark, _landing(landing, "sessions"), "sessions", max_files)
-    visits = visits.select("visitor_id", "visit_date", "source", "medium", "campaign")
+    visits = _stream(spark, landing, "sessions", max_files)
     q = run_stream(visits, DailyTrafficMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
@@ -55,7 +60,7 @@ def refresh_daily_traffic(
 def refresh_daily_leads(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    leads = stream_table(spark, _landing(landing, "leads"), "leads", max_files).select("lead_id", "created_at")
+    leads = _stream(spark, landing, "leads", max_files).select("lead_id", "created_at")
     q = run_stream(leads, DailyLeadsMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
@@ -80,9 +85,7 @@ def refresh_last_paid_time(
 def refresh_attribution(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    tagged = tagged_union(
-        {name: stream_table(spark, _landing(landing, name), name, max_files) for name in ("sessions", "leads")}
-    )
+    tagged = tagged_union({name: _stream(spark, landing, name, max_files) for name in ("sessions", "leads")})
     q = run_stream(tagged, AttributionMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 
@@ -90,9 +93,8 @@ def refresh_attribution(
 def refresh_daily_campaigns(
     spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    tagged = tagged_union(
-        {name: stream_table(spark, _landing(landing, name), name, max_files) for name in ("sessions", "leads", "vk_ads", "ya_ads")}
-    )
+    tables = ("sessions", "leads", "vk_ads", "ya_ads")
+    tagged = tagged_union({name: _stream(spark, landing, name, max_files) for name in tables})
     q = run_stream(tagged, DailyCampaignMaintainer(root), f"{root}/checkpoint", "append", until_caught_up)
     return _finish(q, until_caught_up)
 

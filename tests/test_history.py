@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickcredit import operators as ops
 from clickcredit.plans.jobs import resumable_attribution, run_id_of
 from clickcredit.sources.storage import list_files
-from clickcredit.streaming.maintained import add_batch, month_key, stored_batches
+from clickcredit.streaming.maintained import add_batch, month_key, rows_of, stored_batches, tagged_union
 from fixture_tables import inputs
 
 
@@ -40,6 +40,14 @@ def test_one_large_month_is_written_by_many_tasks(spark, scratch):
     assert len([f for f in list_files(spark, f"{scratch}/h/batch_id=0/part_key=2026-03") if "part-" in f]) > 3
 
 
+def test_arriving_rows_are_stored_where_they_are_read_in_the_columns_in_use(spark, scratch):
+    add_batch(visits(spark, 0, 80).repartition(8), f"{scratch}/h", month_key(F.col("visit_date")), 0)
+    assert len([f for f in list_files(spark, f"{scratch}/h/batch_id=0/part_key=2026-03") if "/part-" in f]) == 8
+    sessions, leads, *_ = inputs(spark)
+    stored = rows_of(tagged_union({"sessions": sessions, "leads": leads}), "sessions")
+    assert stored.columns == ["visitor_id", "visit_date", "source", "medium", "campaign"]
+
+
 def test_changed_files_never_return_the_old_table(spark, scratch):
     sessions, leads, *_ = inputs(spark)
     paths = [f"{scratch}/sessions", f"{scratch}/leads"]
